@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet folder, under ``schema`` when given."""
     reader = spark.read
@@ -75,27 +85,61 @@ def create_table_if_absent(df: DataFrame, path: str, schema: T.StructType | None
     return read_path(df.sparkSession, path, schema or df.schema)
 
 
+def partition_key(column: str) -> str:
+    """Name of the folder key that lays a copy out by ``column``."""
+    return f"{column}__part"
+
+
+def _encoded(column: str):
+    # A folder name cannot tell an empty string from NULL, so every non-NULL
+    # value gets a one-letter prefix; NULL stays NULL (its own folder).
+    return F.concat(F.lit("v"), F.col(column).cast("string"))
+
+
 def partitioned_write(
     df: DataFrame,
     path: str,
-    by: str | list[str],
+    by: str,
     max_records_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Overwrite a copy of ``df`` laid out in one folder per value of ``by``.
 
-    Rows are rebalanced on the partition columns: with adaptive execution a
-    value that holds a large share of the rows is split over several writer
-    tasks instead of landing in one, and files are capped in size.
+    Folders are keyed by ``'v' || value`` (NULL gets its own folder), so
+    values such as ``""``, ``" Female"`` or ``"MALE"`` each keep a folder of
+    their own; the column itself stays in the data files and reads back
+    exactly. Rows are rebalanced on the key: with adaptive execution a value
+    holding a large share of the rows is split over several writer tasks
+    instead of landing in one, and files are capped in size.
     """
-    cols = [by] if isinstance(by, str) else list(by)
+    key = partition_key(by)
     (
-        df.hint("rebalance", *cols)
+        df.withColumn(key, _encoded(by))
+        .hint("rebalance", key)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*cols)
+        .partitionBy(key)
         .parquet(path)
     )
-    return read_path(df.sparkSession, path, df.schema).select(df.columns)
+    return read_partitioned(df.sparkSession, path, df.schema)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A copy written by ``partitioned_write``, with its original columns."""
+    return spark.read.parquet(path).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_partition(spark: SparkSession, path: str, schema: T.StructType, by: str, value) -> DataFrame:
+    """Rows of one value of a partitioned copy, reading only that folder.
+
+    The folder-key predicate is a partition filter, so only the matching
+    folder is listed and scanned; NULL matches nothing.
+    """
+    stored = spark.read.parquet(path)
+    if value is None:
+        return read_partitioned(spark, path, schema).where(F.lit(False))
+    key_value = "v" + str(value)
+    kept = stored.where((F.col(partition_key(by)) == F.lit(key_value)) & (F.col(by) == F.lit(value)))
+    return kept.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def coalesce_partitions(df: DataFrame, n: int = 2) -> DataFrame:
