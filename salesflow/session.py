@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,3 +58,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized to the shared checkpoint folder, lineage cut.
+
+    Unlike a cache, a checkpoint survives the loss of the executors that
+    computed it, and its partitioning and row order are fixed from then on.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

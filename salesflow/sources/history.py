@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesflow import schemas
+from salesflow.session import checkpointed
 from salesflow.sources.tables import conform, table_exists
 
 
@@ -201,7 +202,7 @@ def restore_snapshot(spark: SparkSession, store: str, version: int) -> DataFrame
     snap = snapshot_as_of(rows, loads, version)
     latest = latest_load(loads)
     new_id = 0 if latest is None else latest + 1
-    frozen = snap.checkpoint(eager=True)
+    frozen = checkpointed(snap)
     return write_load(spark, store, frozen, new_id, operation="restore", source_path=f"restore of load {version}")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
+from salesflow.session import checkpointed
 from salesflow.operators.quality import latest_sale_versions
 from salesflow.sources.tables import table_exists
 
@@ -51,7 +52,7 @@ def upsert_load(
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
     both = stored.select(schemas.SALES_COLUMNS).unionByName(incoming.select(schemas.SALES_COLUMNS))
-    merged = _bucketed(latest_sale_versions(both), n_buckets).checkpoint(eager=True)
+    merged = checkpointed(_bucketed(latest_sale_versions(both), n_buckets))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
