@@ -186,3 +186,15 @@ WITH s AS (SELECT * FROM phone_sales WHERE sold_at IS NOT NULL AND customer_id I
 SELECT f.*, CAST(CASE WHEN a.later > 50000 AND NOT isnan(a.later) THEN 1 ELSE 0 END AS INTEGER) AS purchased
 FROM f LEFT JOIN a ON f.customer_id = a.customer_id
 """
+
+# Reference SQL: the feature vector of each labelled customer with complete features.
+ASSEMBLE_FEATURES_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL})
+SELECT customer_id,
+       [CAST(total_transactions AS DOUBLE), CAST(total_quantity AS DOUBLE), total_spent, avg_price,
+        CAST(unique_models_purchased AS DOUBLE)] AS features,
+       purchased
+FROM t
+WHERE total_transactions IS NOT NULL AND total_quantity IS NOT NULL AND total_spent IS NOT NULL
+  AND avg_price IS NOT NULL AND unique_models_purchased IS NOT NULL
+"""

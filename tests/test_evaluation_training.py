@@ -26,6 +26,7 @@ from tests.helpers import assert_matches_sql
         (training_jobs.training_set, training.TRAINING_SET_SQL),
         (training_jobs.label_distribution, training.LABEL_DISTRIBUTION_SQL),
         (training_jobs.propensity_training_set_cutoff, training.PROPENSITY_TRAINING_SET_CUTOFF_SQL),
+        (training_jobs.assemble_features, training.ASSEMBLE_FEATURES_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf001, duck, job, sql):
