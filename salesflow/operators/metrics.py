@@ -24,19 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesflow.functions.expressions import utc_month
+from salesflow.session import checkpointed
 
 SCORES_PER_RANGE = 2_000_000
 
 
-def _score_ranges(per_score: DataFrame, score: str, rows_per_range: int) -> DataFrame:
+def _score_ranges(per_score: DataFrame, score: str, rows_per_range: int) -> tuple[DataFrame, int]:
     n = per_score.count()
     n_ranges = max(1, math.ceil(n / rows_per_range))
     if n_ranges == 1:
-        return per_score.withColumn("_range", F.lit(0.0))
+        return per_score.withColumn("_range", F.lit(0.0)), 1
     probs = [i / n_ranges for i in range(1, n_ranges)]
     cuts = sorted({c for c in per_score.approxQuantile(score, probs, 1.0 / (4 * n_ranges)) if not math.isnan(c)})
     splits = [-math.inf, *cuts, math.inf]
-    return Bucketizer(splits=splits, inputCol=score, outputCol="_range", handleInvalid="keep").transform(per_score)
+    bucketizer = Bucketizer(splits=splits, inputCol=score, outputCol="_range", handleInvalid="keep")
+    return bucketizer.transform(per_score), len(splits)
 
 
 def exact_auc(
@@ -49,23 +51,30 @@ def exact_auc(
     """Exact AUC per group: columns ``*group_cols, positives, negatives, auc, mean_score``.
 
     Rows with a NULL score or label are ignored; duplicates count each
-    time. ``auc`` is NULL unless both classes occur in the group.
+    time. ``auc`` is NULL unless both classes occur in the group. The
+    per-score counts are checkpointed once, since sizing the ranges and the
+    final pass both read them.
     """
     groups = list(group_cols)
     counted = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    per_score = counted.groupBy(*groups, score).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"),
+    per_score = checkpointed(
+        counted.groupBy(*groups, score).agg(
+            F.count_if(F.col(label) == 1).alias("_pos"),
+            F.count_if(F.col(label) == 0).alias("_neg"),
+        )
     )
-    ranged = _score_ranges(per_score, score, rows_per_range)
+    ranged, n_ranges = _score_ranges(per_score, score, rows_per_range)
     in_range = Window.partitionBy(*groups, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(in_range), F.lit(0)))
-    per_range = ranged.groupBy(*groups, "_range").agg(F.sum("_neg").alias("_range_neg"))
-    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("_offset", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0))).drop(
-        "_range_neg"
-    )
-    joined = within.join(offsets, [*groups, "_range"])
+    if n_ranges == 1:
+        joined = within.withColumn("_offset", F.lit(0))
+    else:
+        per_range = ranged.groupBy(*groups, "_range").agg(F.sum("_neg").alias("_range_neg"))
+        earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_range.withColumn(
+            "_offset", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0))
+        ).drop("_range_neg")
+        joined = within.join(offsets, [*groups, "_range"])
     below = F.col("_offset") + F.col("_neg_before")
     summary = joined.groupBy(*groups).agg(
         F.sum("_pos").cast("bigint").alias("positives"),

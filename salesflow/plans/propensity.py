@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesflow.operators import features, metrics, models, tracking, training
-from salesflow.session import fresh_folder
+from salesflow.session import checkpointed, fresh_folder
 from salesflow.sources.tables import overwrite_table, read_table
 
 VALIDATION_SEED = 7
 
 
 def _labelled(spark: SparkSession, data_dir: str, threshold: float = 50000) -> DataFrame:
-    return training.training_set(read_table(spark, data_dir, "phone_sales"), threshold=threshold)
+    # Materialized once: the split, every fit and the scoring then read the
+    # checkpoint instead of aggregating all sales again.
+    return checkpointed(training.training_set(read_table(spark, data_dir, "phone_sales"), threshold=threshold))
 
 
 def _split(spark: SparkSession, data_dir: str, threshold: float = 50000, train: float = 0.8, seed: int = 42):
@@ -74,8 +76,8 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFr
 
 
 def _scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.customer_features(read_table(spark, data_dir, "phone_sales")).where(
-        F.col("customer_id").isNotNull()
+    return checkpointed(
+        features.customer_features(read_table(spark, data_dir, "phone_sales")).where(F.col("customer_id").isNotNull())
     )
 
 
