@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import reports
+from salesflow.operators import conformance, reports
 from salesflow.session import fresh_folder
 from salesflow.sources.tables import overwrite_table, read_table
 
@@ -81,3 +81,15 @@ def layer_inventory(
 def shared_scan_reports(spark: SparkSession, data_dir: str, key: str = "customer_gender") -> DataFrame:
     """Row count, price summary and revenue per key from one materialized read."""
     return reports.shared_scan_reports(read_table(spark, data_dir, "phone_sales"), key)
+
+
+def store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and transactions per store and region."""
+    return reports.store_revenue(read_table(spark, data_dir, "phone_sales"), read_table(spark, data_dir, "stores"))
+
+
+def canonical_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed model spelling mapped to its catalog entry (or flagged as unmatched)."""
+    return conformance.canonical_models(
+        read_table(spark, data_dir, "phone_sales"), read_table(spark, data_dir, "phone_models")
+    )

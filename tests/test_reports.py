@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow import schemas
-from salesflow.operators import features, quality, reports
+from salesflow.operators import conformance, features, quality, reports
 from salesflow.plans import reports as report_jobs
 from salesflow.plans import silver as silver_jobs
 from tests.helpers import assert_matches_sql, spark_rows
@@ -27,6 +27,8 @@ from tests.helpers import assert_matches_sql, spark_rows
         (silver_jobs.clean_sales, quality.CLEAN_SALES_SQL),
         (silver_jobs.latest_sale_versions, quality.LATEST_SALE_VERSIONS_SQL),
         (silver_jobs.silver_quality_checks, quality.SILVER_QUALITY_CHECKS_SQL),
+        (report_jobs.store_revenue, reports.STORE_REVENUE_SQL),
+        (report_jobs.canonical_models, conformance.CANONICAL_MODELS_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf001, duck, job, sql):
@@ -164,3 +166,11 @@ def test_approx_features_within_tolerance(spark, sf001):
         assert abs(est - true) <= round(0.05 * true)
         if true > 0:
             assert est >= 1
+
+
+def test_model_key_folds_case_and_spaces(spark):
+    # Made-up spellings of one catalog name.
+    typed = ["Tessane T10", "  tessane t10", "TESSANE\u00a0T10 ", "Tessane  T10", "Tessane T1"]
+    df = spark.createDataFrame([(t,) for t in typed], "m string")
+    keys = [r.k for r in df.select(conformance.model_key("m").alias("k")).collect()]
+    assert keys[:4] == ["tessane t10"] * 4 and keys[4] == "tessane t1"
