@@ -78,9 +78,12 @@ def layer_inventory(
     return reports.layer_inventory(tables)
 
 
-def shared_scan_reports(spark: SparkSession, data_dir: str, key: str = "customer_gender") -> DataFrame:
-    """Row count, price summary and revenue per key from one materialized read."""
-    return reports.shared_scan_reports(read_table(spark, data_dir, "phone_sales"), key)
+def shared_scan_reports(
+    spark: SparkSession, data_dir: str, key: str = "customer_gender", target: str | None = None
+) -> DataFrame:
+    """Row count, price summary and revenue per key from one materialized read of the sales."""
+    target = target or fresh_folder(spark, "sales_reports")
+    return reports.shared_scan_reports(read_table(spark, data_dir, "phone_sales"), target, key)
 
 
 def store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

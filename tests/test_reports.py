@@ -28,6 +28,7 @@ from tests.helpers import assert_matches_sql, spark_rows
         (silver_jobs.latest_sale_versions, quality.LATEST_SALE_VERSIONS_SQL),
         (silver_jobs.silver_quality_checks, quality.SILVER_QUALITY_CHECKS_SQL),
         (report_jobs.store_revenue, reports.STORE_REVENUE_SQL),
+        (report_jobs.shared_scan_reports, reports.SHARED_SCAN_REPORTS_SQL),
         (report_jobs.canonical_models, conformance.CANONICAL_MODELS_SQL),
     ],
 )
