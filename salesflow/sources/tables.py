@@ -57,6 +57,50 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def conform_schema(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename, cast and complete ``df`` to exactly ``schema``.
+
+    Columns are renamed by ``renames`` (old name to new name), cast to the
+    target types and put in the target order; target columns the input
+    lacks are NULL. A column that is neither in the target nor renamed into
+    it is an error rather than being dropped silently.
+    """
+    renames = renames or {}
+    renamed = df.withColumnsRenamed(renames) if renames else df
+    targets = {f.name for f in schema.fields}
+    unknown = [c for c in renamed.columns if c not in targets]
+    if unknown:
+        raise ValueError(f"columns not in the target schema: {unknown}")
+    return renamed.select(
+        [
+            (F.col(f.name) if f.name in renamed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def append_records(
+    spark: SparkSession,
+    records: list[dict],
+    path: str,
+    schema: T.StructType,
+    renames: dict[str, str] | None = None,
+) -> DataFrame:
+    """Turn literal records into rows of ``schema`` and append them to the table at ``path``."""
+    if not records:
+        raise ValueError("no records to append")
+    return append_table(conform_schema(spark.createDataFrame(records), schema, renames), path, schema)
+
+
+def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """At most ``n`` rows; with ``order_by`` the first ``n`` in that total order.
+
+    ``orderBy`` next to ``limit`` plans as a distributed top-n: each
+    partition keeps its own first ``n`` before one small merge.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back."""
     if schema is not None:

@@ -171,3 +171,37 @@ def test_features_as_of_latest_equals_features_of_snapshot(spark, sf0001):
     a = history_jobs.customer_features_as_of(spark, sf0001, 50)
     b = features.customer_features(history.snapshot_as_of(rows, loads, 50))
     assert_same_bag(spark_rows(a), spark_rows(b))
+
+
+def test_conform_and_append_records(spark, scratch):
+    from pyspark.sql import types as T
+
+    target = f"{scratch}/sales"
+    schema = T.StructType(
+        [
+            T.StructField("customer_gender", T.StringType()),
+            T.StructField("mobile_model", T.StringType()),
+            T.StructField("units_sold", T.LongType()),
+            T.StructField("price", T.DoubleType()),
+            T.StructField("notes", T.StringType()),
+        ]
+    )
+    # Made-up hand-keyed rows in the other column vocabulary.
+    records = [
+        {"customer_gender": "Male", "Mobile_Model": "iPhone 15", "Price": 90000, "Quantity": 1},
+        {"customer_gender": "Female", "Mobile_Model": "Samsung S23", "Price": 80000, "Quantity": 2},
+    ]
+    renames = {"Mobile_Model": "mobile_model", "Quantity": "units_sold", "Price": "price"}
+    out = tables.append_records(spark, records, target, schema, renames)
+    again = tables.append_records(spark, records, target, schema, renames)
+    rows = sorted((r.mobile_model, r.units_sold, r.price, r.notes) for r in again.collect())
+    assert rows == [("Samsung S23", 2, 80000.0, None)] * 2 + [("iPhone 15", 1, 90000.0, None)] * 2
+    assert out.schema == schema
+    with pytest.raises(ValueError):
+        tables.conform_schema(spark.createDataFrame([{"surprise": 1}]), schema)
+
+
+def test_limit_rows_total_order(spark):
+    df = spark.range(100).select((F.col("id") * 7 % 100).alias("v")).repartition(5)
+    assert [r.v for r in tables.limit_rows(df, 3, ["v"]).collect()] == [0, 1, 2]
+    assert tables.limit_rows(df, 3).count() == 3
