@@ -1,11 +1,14 @@
 """The de-duplicated silver sales table, kept current by upserting loads.
 
 One row per ``sale_id``: its latest version by (ingested_at, load_id). The
-table is laid out in hash buckets of ``sale_id``; merging a load rewrites
-only the buckets that load touches. Each touched bucket becomes the latest
-versions of its stored rows plus the incoming ones, which is idempotent:
-merging the same load again, or again after a stop part-way, gives the same
-table.
+table is laid out in ranges of ``sale_id`` (``sale_id div bucket_width``).
+Till transaction ids grow over time, so a daily load falls into the few
+newest ranges plus the ranges of the older sales it corrects, and merging
+rewrites only those; every range holds at most ``bucket_width`` sales, so a
+rewrite is bounded however large the table grows. Each touched range
+becomes the latest versions of its stored rows plus the incoming ones,
+which is idempotent: merging the same load again, or again after a stop
+part-way, gives the same table.
 """
 
 from __future__ import annotations
@@ -14,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow import schemas
-from salesflow.session import checkpointed
 from salesflow.operators.quality import latest_sale_versions
 from salesflow.sources.tables import table_exists
 
 BUCKET = "sale_bucket"
 
 
-def _bucketed(df: DataFrame, n_buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("sale_id"), F.lit(n_buckets)).cast("int"))
+def _bucketed(df: DataFrame, bucket_width: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.floor(F.col("sale_id") / F.lit(bucket_width)).cast("bigint"))
 
 
 def read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +38,7 @@ def upsert_load(
     path: str,
     rows: DataFrame,
     replace: bool = False,
-    n_buckets: int = 64,
+    bucket_width: int = 1_000_000,
 ) -> DataFrame:
     """Merge the rows of one load into the silver sales table by ``sale_id``.
 
@@ -44,15 +46,20 @@ def upsert_load(
     version is later. ``replace`` (an overwrite load) or a missing table
     starts the table afresh from the load. Returns the table after the
     merge.
+
+    The touched ranges are read and rewritten in one job: dynamic partition
+    overwrite stages the new files and swaps the range folders only when
+    the job commits, after every read, and a retried task still finds the
+    old files.
     """
-    incoming = _bucketed(latest_sale_versions(rows.select(schemas.SALES_COLUMNS)), n_buckets)
+    incoming = _bucketed(latest_sale_versions(rows.select(schemas.SALES_COLUMNS)), bucket_width)
     if replace or not table_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return read_silver_sales(spark, path)
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
     both = stored.select(schemas.SALES_COLUMNS).unionByName(incoming.select(schemas.SALES_COLUMNS))
-    merged = checkpointed(_bucketed(latest_sale_versions(both), n_buckets))
+    merged = _bucketed(latest_sale_versions(both), bucket_width)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

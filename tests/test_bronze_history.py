@@ -157,9 +157,10 @@ def test_restore_keeps_history(spark, sf0001, scratch):
 def test_upsert_merge_idempotent(spark, sf0001, scratch):
     rows = read_table(spark, sf0001, "phone_sales")
     path = f"{scratch}/silver_sales"
-    upsert.upsert_load(spark, path, rows.where("load_id between 36 and 40"), replace=True)
-    once = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41")))
-    twice = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41")))
+    upsert.upsert_load(spark, path, rows.where("load_id between 36 and 40"), replace=True, bucket_width=40)
+    once = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41"), bucket_width=40))
+    twice = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41"), bucket_width=40))
+    assert len([p for p in os.listdir(path) if p.startswith("sale_bucket=")]) > 3
     assert_same_bag(twice, once)
     from salesflow.operators.quality import latest_sale_versions
 
