@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesflow import schemas
-from salesflow.session import checkpointed
 from salesflow.sources.tables import conform, table_exists
 
 
@@ -194,16 +193,16 @@ def restore_snapshot(spark: SparkSession, store: str, version: int) -> DataFrame
     """Reload the snapshot of an earlier load as a new load; history is kept.
 
     The restore becomes load ``n`` = latest + 1 with operation ``restore``
-    and base ``n``. The snapshot is checkpointed before it is written back,
-    so the new folder is never written while the same table is being read.
-    An unknown version is an error and writes nothing.
+    and base ``n``. The snapshot's folders are read and the new folder is
+    written in one job: dynamic partition overwrite stages the new files and
+    moves them in at commit, after every read. An unknown version is an
+    error and writes nothing.
     """
     rows, loads = read_rows(spark, store), read_loads(spark, store)
     snap = snapshot_as_of(rows, loads, version)
     latest = latest_load(loads)
     new_id = 0 if latest is None else latest + 1
-    frozen = checkpointed(snap)
-    return write_load(spark, store, frozen, new_id, operation="restore", source_path=f"restore of load {version}")
+    return write_load(spark, store, snap, new_id, operation="restore", source_path=f"restore of load {version}")
 
 
 # Reference SQL: the sales table as of the latest load.
