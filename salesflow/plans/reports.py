@@ -96,3 +96,8 @@ def canonical_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.canonical_models(
         read_table(spark, data_dir, "phone_sales"), read_table(spark, data_dir, "phone_models")
     )
+
+
+def shopper_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopper register entries with their purchase totals, and unregistered buyers."""
+    return reports.shopper_spend(read_table(spark, data_dir, "phone_sales"), read_table(spark, data_dir, "shoppers"))

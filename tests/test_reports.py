@@ -29,6 +29,7 @@ from tests.helpers import assert_matches_sql, spark_rows
         (silver_jobs.silver_quality_checks, quality.SILVER_QUALITY_CHECKS_SQL),
         (report_jobs.store_revenue, reports.STORE_REVENUE_SQL),
         (report_jobs.shared_scan_reports, reports.SHARED_SCAN_REPORTS_SQL),
+        (report_jobs.shopper_spend, reports.SHOPPER_SPEND_SQL),
         (report_jobs.canonical_models, conformance.CANONICAL_MODELS_SQL),
     ],
 )
@@ -43,6 +44,7 @@ def test_matches_reference_sql(spark, sf001, duck, job, sql):
         (report_jobs.describe_columns, reports.DESCRIBE_COLUMNS_SQL),
         (silver_jobs.latest_sale_versions, quality.LATEST_SALE_VERSIONS_SQL),
         (report_jobs.null_counts, reports.NULL_COUNTS_SQL),
+        (report_jobs.shopper_spend, reports.SHOPPER_SPEND_SQL),
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
