@@ -206,3 +206,13 @@ def test_limit_rows_total_order(spark):
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("v")).repartition(5)
     assert [r.v for r in tables.limit_rows(df, 3, ["v"]).collect()] == [0, 1, 2]
     assert tables.limit_rows(df, 3).count() == 3
+
+
+def test_store_snapshot_prunes_load_folders(spark, sf0001, scratch):
+    rows, loads = read_table(spark, sf0001, "phone_sales"), read_table(spark, sf0001, "sales_loads")
+    store = f"{scratch}/store"
+    history.write_loads(spark, store, rows, loads)
+    snap = history.snapshot_as_of(history.read_rows(spark, store), history.read_loads(spark, store), 40)
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_id" in plan and "(load_id#" in plan and ">= 36)" in plan
+    assert snap.count() == rows.where("load_id between 36 and 40").count()
