@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.operators import features
+from salesflow.operators.quality import enforce_unique_keys
 from salesflow.session import fresh_folder
 from salesflow.sources import bronze as bronze_table
 from salesflow.sources import history, tables
@@ -71,6 +72,7 @@ def layer_refresh(
             raise ValueError("bronze does not exist yet; refresh the bronze layer first")
         built = features.customer_features(bronze_table.read_bronze(spark, bronze_path))
         written = tables.overwrite_table(built, f"{warehouse}/{SILVER_NAME}")
+        enforce_unique_keys(written)
         name = SILVER_NAME
     return written.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesflow.operators import features, metrics, models, tracking, training
+from salesflow.operators.quality import enforce_unique_keys
 from salesflow.session import checkpointed, fresh_folder
 from salesflow.sources.tables import overwrite_table, read_table
 
@@ -154,6 +155,7 @@ def propensity_end_to_end(
     warehouse = (warehouse or fresh_folder(spark, "warehouse")).rstrip("/")
     sales = read_table(spark, data_dir, "phone_sales")
     silver = overwrite_table(features.customer_features(sales), f"{warehouse}/silver_customer_features")
+    enforce_unique_keys(silver)
     labels = training.spend_label(sales, threshold=threshold)
     labelled = training.join_labels(silver, labels)
     train, test = models.split(labelled)
@@ -182,6 +184,7 @@ def weekly_retrain_job(
     warehouse = (warehouse or fresh_folder(spark, "warehouse")).rstrip("/")
     sales = read_table(spark, data_dir, "phone_sales")
     silver = overwrite_table(features.customer_features(sales), f"{warehouse}/silver_customer_features")
+    enforce_unique_keys(silver)
     labelled = training.join_labels(silver, training.spend_label(sales, threshold=threshold))
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())

@@ -12,10 +12,15 @@ from salesflow.sources.tables import overwrite_table, read_table
 def customer_features(
     spark: SparkSession, data_dir: str, key: str = "customer_id", target: str | None = None
 ) -> DataFrame:
-    """Build the silver customer feature table, overwrite it and return it read back."""
+    """Build the silver customer feature table, overwrite it and return it read back.
+
+    The refresh fails when a key repeats in the written table.
+    """
     target = target or fresh_folder(spark, "silver_customer_features")
     built = features.customer_features(read_table(spark, data_dir, "phone_sales"), key)
-    return overwrite_table(built, target)
+    written = overwrite_table(built, target)
+    quality.enforce_unique_keys(written, key)
+    return written
 
 
 def gender_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,12 @@ def test_model_key_folds_case_and_spaces(spark):
     df = spark.createDataFrame([(t,) for t in typed], "m string")
     keys = [r.k for r in df.select(conformance.model_key("m").alias("k")).collect()]
     assert keys[:4] == ["tessane t10"] * 4 and keys[4] == "tessane t1"
+
+
+def test_enforce_unique_keys_fails_on_repeats(spark):
+    good = spark.createDataFrame([(1, 1, 1, 1.0, 1.0, 1), (None, 1, 1, 1.0, 1.0, 1)],
+                                 "customer_id long, total_transactions long, total_quantity long, total_spent double, "
+                                 "avg_price double, unique_models_purchased long")
+    assert quality.enforce_unique_keys(good).first().total_rows == 2
+    with pytest.raises(ValueError):
+        quality.enforce_unique_keys(good.unionByName(good.limit(1)))
