@@ -211,3 +211,41 @@ def test_stream_jobs_on_data_folder(spark, sf001, duck):
     assert_matches_sql(streams.stream_sales_copy(spark, sf001), duck, "SELECT * FROM phone_sales")
     assert_matches_sql(streams.stream_clean_ingest(spark, sf001), duck, quality.CLEAN_SALES_SQL)
     assert_matches_sql(streams.stream_model_revenue(spark, sf001), duck, reports.PRODUCT_REVENUE_SQL)
+
+
+def _forget_last_commit(checkpoint):
+    # Simulates a stop after the batch's output was written but before the
+    # checkpoint recorded the batch as committed.
+    commits = sorted((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    return commits[-1]
+
+
+def test_copy_survives_stop_before_commit(spark, sf0001, scratch):
+    sales = read_table(spark, sf0001, "phone_sales")
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    source = f"{landing}/*/*.parquet"
+    _land(sales, landing, range(0, 12))
+    jobs.stream_table_copy(spark, source, sink, ckpt, max_files_per_trigger=5)
+    _forget_last_commit(ckpt)
+    _land(sales, landing, range(12, 20))
+    jobs.stream_table_copy(spark, source, sink, ckpt, max_files_per_trigger=5)
+    got = read_path(spark, sink, schemas.SALES).select(schemas.SALES_COLUMNS)
+    assert_same_bag(spark_rows(got), spark_rows(sales.where("load_id < 20")))
+
+
+def test_split_sinks_survive_stop_before_commit(spark, sf0001, scratch):
+    sales = read_table(spark, sf0001, "phone_sales")
+    landing = f"{scratch}/landing"
+    source = f"{landing}/*/*.parquet"
+    args = (f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ckpt")
+    _land(sales, landing, range(0, 15))
+    jobs.stream_validated_ingest(spark, source, *args, max_files_per_trigger=4)
+    _forget_last_commit(args[2])
+    jobs.stream_validated_ingest(spark, source, *args, max_files_per_trigger=4)
+    clean = jobs.read_batched(spark, args[0], schemas.SALES)
+    bad = jobs.read_batched(spark, args[1], schemas.SALES)
+    assert_same_bag(spark_rows(clean.unionByName(bad)), spark_rows(sales.where("load_id < 15")))
