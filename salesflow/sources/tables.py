@@ -206,20 +206,19 @@ def repartition_by_key(df: DataFrame, n: int, cols: list[str]) -> DataFrame:
 def compact_table(df: DataFrame, target: str, rows_per_file: int) -> DataFrame:
     """Copy a table made of many small files into few large ones.
 
-    The number of output files is the least that keeps each under
-    ``rows_per_file`` rows; a round-robin repartition balances them, and
-    ``maxRecordsPerFile`` enforces the cap. The source is never modified.
+    ``n`` = the least number of files that keeps each under
+    ``rows_per_file`` rows; ``maxRecordsPerFile`` enforces the cap. When the
+    scan already has at least ``2n`` read partitions, they are merged into
+    ``n`` with ``coalesce``, which needs no shuffle and writes at most ``2n``
+    files (never more than the source has); otherwise a round-robin
+    repartition balances exactly ``n`` files. The source is never modified.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     total = df.count()
     n_files = max(1, math.ceil(total / rows_per_file))
-    (
-        df.repartition(n_files)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(target)
-    )
+    merged = df.coalesce(n_files) if df.rdd.getNumPartitions() >= 2 * n_files else df.repartition(n_files)
+    merged.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target)
     return read_path(df.sparkSession, target, df.schema)
 
 

@@ -114,7 +114,22 @@ def test_compact_many_small_files(spark, sf001, duck, scratch):
     counts = [r["count"] for r in tables.data_file_row_counts(spark, f"{scratch}/big").collect()]
     assert max(counts) <= 10_000
     assert len(counts) <= n_src
-    assert len(counts) == -(-sum(counts) // 10_000)
+    assert len(counts) <= 2 * -(-sum(counts) // 10_000)
+
+
+def test_compact_without_shuffle_when_many_partitions(spark, sf001, duck, scratch):
+    src = f"{scratch}/small"
+    read_table(spark, sf001, "phone_sales").repartition(64).write.parquet(src)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        df = tables.read_path(spark, src, schemas.SALES)
+        assert df.rdd.getNumPartitions() >= 8
+        out = tables.compact_table(df, f"{scratch}/big", rows_per_file=10_000)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert_matches_sql(out.select(schemas.SALES_COLUMNS), duck, RAW)
+    counts = [r["count"] for r in tables.data_file_row_counts(spark, f"{scratch}/big").collect()]
+    assert max(counts) <= 10_000 and len(counts) <= 64
 
 
 def test_snapshot_queries_match_sql(spark, sf001, duck):
