@@ -112,3 +112,32 @@ def test_end_to_end_top_buyers_match_gold(spark, sf0001):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     probs = [r.buy_probability for r in top]
     assert probs == sorted(probs, reverse=True)
+
+
+def test_weekly_retrain_report(spark, sf0001, scratch):
+    row = propensity.weekly_retrain_job(spark, sf0001, threshold=2_000_000, warehouse=f"{scratch}/wh").first()
+    runs = tracking.read_runs(spark, f"{scratch}/wh/run_metrics").collect()
+    assert [r.run_id for r in runs] == [row.run_id]
+    assert 0.0 <= row.test_auc <= 1.0 and row.model_path
+    customers = read_table(spark, sf0001, "phone_sales").select("customer_id").distinct()
+    assert row.silver_rows == customers.count()
+    assert row.gold_rows == customers.where("customer_id IS NOT NULL").count()
+    assert PipelineModel.load(row.model_path) is not None
+
+
+def test_score_with_best_model_uses_loadable_run(spark, sf0001, scratch):
+    scored = propensity.score_with_best_model(spark, sf0001, warehouse=f"{scratch}/wh")
+    rows = scored.collect()
+    runs = {r.run_id for r in tracking.read_runs(spark, f"{scratch}/wh/run_metrics").collect()}
+    assert {r.run_id for r in rows} <= runs
+    _check_probabilities(rows)
+    assert len(rows) == read_table(spark, sf0001, "phone_sales").where("customer_id IS NOT NULL").select(
+        "customer_id").distinct().count()
+
+
+def test_held_out_accuracy(spark, sf001):
+    rows = {r.model_name: r.auc for r in propensity.compare_models(spark, sf001).collect()}
+    assert set(rows) == {"logistic_regression", "random_forest"}
+    # The spend label is a threshold on total_spent, itself a feature, so both
+    # models separate the held-out customers almost perfectly.
+    assert rows["random_forest"] > 0.95 and rows["logistic_regression"] > 0.9
