@@ -14,11 +14,12 @@ silver grouping) the five features are:
 NULL keys form one group. A NaN price makes ``total_spent`` and ``avg_price``
 NaN.
 
-The exact distinct count is computed in two aggregation levels: first per
-(key, model), which map-side combines every row of a hot key (the walk-in
-account holds a tenth of the sales) down to one row per model and
-partition, then per key. This is one shuffle on (key, model) of
-pre-aggregated rows plus a small one on key, with no row expansion.
+All five features are one aggregate with a single distinct count, which
+Catalyst plans without row expansion: a partial aggregate per (key, model)
+combines every row of a hot key (the walk-in account holds a tenth of the
+sales) down to one row per model and partition before the shuffle, then
+the rows are merged per key. Measured against a hand-written two-level
+aggregation the plan is the same and slightly faster.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.schemas import FEATURE_COLUMNS
-
 
 def purchase_features(
     sales: DataFrame,
@@ -37,19 +36,13 @@ def purchase_features(
     model: str = "mobile_model",
 ) -> DataFrame:
     """The five purchase features per value of ``key`` (exact distinct models)."""
-    per_model = sales.groupBy(key, model).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(units).alias("_units"),
-        F.sum(price).alias("_spent"),
-        F.count(price).alias("_priced"),
+    return sales.groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum(units).alias("total_quantity"),
+        F.sum(price).alias("total_spent"),
+        F.avg(price).alias("avg_price"),
+        F.count_distinct(F.col(model)).alias("unique_models_purchased"),
     )
-    return per_model.groupBy(key).agg(
-        F.sum("_rows").alias("total_transactions"),
-        F.sum("_units").alias("total_quantity"),
-        F.sum("_spent").alias("total_spent"),
-        F.try_divide(F.sum("_spent"), F.sum("_priced")).alias("avg_price"),
-        F.count(model).alias("unique_models_purchased"),
-    ).select(key, *FEATURE_COLUMNS)
 
 
 def customer_features(sales: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -113,35 +113,27 @@ def training_set_with_cutoff(
 
     Rows with a NULL sale time or key are ignored. One row per customer
     with a sale before the cutoff. Both sides come from one scan and one
-    two-level aggregation: per (customer, model) the before/after sums, then
-    per customer.
+    aggregate of conditional sums and a conditional distinct count.
     """
     ts = F.col("sold_at")
     before = ts < F.lit(cutoff)
     after = ts >= F.lit(cutoff)
     rows = sales.where(ts.isNotNull() & F.col(key).isNotNull())
-    per_model = rows.groupBy(key, "mobile_model").agg(
-        F.count_if(before).alias("_rows"),
-        F.sum(F.when(before, F.col("units_sold"))).alias("_units"),
-        F.sum(F.when(before, F.col("price"))).alias("_spent"),
-        F.count(F.when(before, F.col("price"))).alias("_priced"),
-        F.sum(F.when(after, F.col("price"))).alias("_later"),
-    )
-    per_customer = per_model.groupBy(key).agg(
-        F.sum("_rows").alias("total_transactions"),
-        F.sum("_units").alias("total_quantity"),
-        F.sum("_spent").alias("total_spent"),
-        F.try_divide(F.sum("_spent"), F.sum("_priced")).alias("avg_price"),
-        F.count_if((F.col("_rows") > 0) & F.col("mobile_model").isNotNull()).alias("unique_models_purchased"),
-        F.sum("_later").alias("_later_spent"),
+    per_customer = rows.groupBy(key).agg(
+        F.count_if(before).alias("total_transactions"),
+        F.sum(F.when(before, F.col("units_sold"))).alias("total_quantity"),
+        F.sum(F.when(before, F.col("price"))).alias("total_spent"),
+        F.avg(F.when(before, F.col("price"))).alias("avg_price"),
+        F.count_distinct(F.when(before, F.col("mobile_model"))).alias("unique_models_purchased"),
+        F.sum(F.when(after, F.col("price"))).alias("_later_spent"),
     )
     return per_customer.where(F.col("total_transactions") > 0).select(
         key,
-        F.col("total_transactions").cast("bigint").alias("total_transactions"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
+        "total_transactions",
+        "total_quantity",
         "total_spent",
         "avg_price",
-        F.col("unique_models_purchased").cast("bigint").alias("unique_models_purchased"),
+        "unique_models_purchased",
         strictly_above(F.col("_later_spent"), threshold).cast("int").alias("purchased"),
     )
 
