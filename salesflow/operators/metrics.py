@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from salesflow.functions.expressions import utc_month
 from salesflow.session import checkpointed
 
-SCORES_PER_RANGE = 2_000_000
+SCORES_PER_RANGE = 250_000
 
 
 def _score_ranges(per_score: DataFrame, score: str, rows_per_range: int) -> tuple[DataFrame, int]:
