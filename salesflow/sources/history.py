@@ -96,27 +96,25 @@ def snapshot_row_delta(rows: DataFrame, loads: DataFrame, old: int, new: int) ->
 
 
 def rows_path(store: str) -> str:
+    """Folder of a store's rows, one sub-folder per load."""
     return f"{store.rstrip('/')}/rows"
 
 
 def audit_path(store: str) -> str:
+    """Folder of a store's audit rows, one sub-folder per load."""
     return f"{store.rstrip('/')}/loads"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return table_exists(spark, path)
-
-
 def read_rows(spark: SparkSession, store: str) -> DataFrame:
     """All stored rows of every load, in the sales column order."""
-    if not _exists(spark, rows_path(store)):
+    if not table_exists(spark, rows_path(store)):
         return spark.createDataFrame([], schemas.SALES)
     return spark.read.schema(schemas.SALES).parquet(rows_path(store)).select(schemas.SALES_COLUMNS)
 
 
 def read_loads(spark: SparkSession, store: str) -> DataFrame:
     """The audit table of the store (empty when nothing was loaded yet)."""
-    if not _exists(spark, audit_path(store)):
+    if not table_exists(spark, audit_path(store)):
         return spark.createDataFrame([], schemas.SALES_LOADS)
     return spark.read.schema(schemas.SALES_LOADS).parquet(audit_path(store)).select(
         [f.name for f in schemas.SALES_LOADS.fields]
