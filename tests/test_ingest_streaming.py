@@ -249,3 +249,19 @@ def test_split_sinks_survive_stop_before_commit(spark, sf0001, scratch):
     clean = jobs.read_batched(spark, args[0], schemas.SALES)
     bad = jobs.read_batched(spark, args[1], schemas.SALES)
     assert_same_bag(spark_rows(clean.unionByName(bad)), spark_rows(sales.where("load_id < 15")))
+
+
+def test_daily_ingest_rerun_adds_nothing(spark, sf0001, scratch):
+    import datetime as dt
+
+    from salesflow.sources import bronze as bronze_table
+
+    wh = f"{scratch}/wh"
+    at = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    first = {r.source: r.rows_landed for r in ingest.daily_ingest_job(spark, sf0001, warehouse=wh, run_at=at).collect()}
+    before = spark_rows(bronze_table.read_bronze(spark, f"{wh}/bronze_sales"))
+    again = {r.source: r.rows_landed for r in ingest.daily_ingest_job(spark, sf0001, warehouse=wh, run_at=at).collect()}
+    assert first == again
+    assert_same_bag(spark_rows(bronze_table.read_bronze(spark, f"{wh}/bronze_sales")), before)
+    audit = bronze_table.read_audit(spark, f"{wh}/bronze_sales_loads")
+    assert audit.count() == audit.select("load_id").distinct().count() == 3
