@@ -40,15 +40,20 @@ def join_labels(features: DataFrame, labels: DataFrame, key: str = "customer_id"
     return features.join(labels.select(key, "purchased"), key, "inner")
 
 
-def training_set(sales: DataFrame, key: str = "customer_id", threshold: float = 50000) -> DataFrame:
-    """One labelled row per non-NULL customer: the five features and ``purchased``.
+def label_features(features: DataFrame, key: str = "customer_id", threshold: float = 50000) -> DataFrame:
+    """Feature rows of known customers with the spend label attached.
 
-    The spend label is a function of ``total_spent`` (the same sum of
-    non-NULL prices), so features and label come from one aggregation and
-    need no second pass or join.
+    The label is a function of ``total_spent`` (the same sum of non-NULL
+    prices that ``spend_label`` thresholds), so it needs no second pass over
+    the sales and no join.
     """
-    feats = customer_features(sales, key).where(F.col(key).isNotNull())
-    return feats.withColumn("purchased", strictly_above(F.col("total_spent"), threshold).cast("int"))
+    known = features.where(F.col(key).isNotNull())
+    return known.withColumn("purchased", strictly_above(F.col("total_spent"), threshold).cast("int"))
+
+
+def training_set(sales: DataFrame, key: str = "customer_id", threshold: float = 50000) -> DataFrame:
+    """One labelled row per non-NULL customer: the five features and ``purchased``."""
+    return label_features(customer_features(sales, key), key, threshold)
 
 
 def label_distribution(labelled: DataFrame, label: str = "purchased") -> DataFrame:

@@ -156,8 +156,7 @@ def propensity_end_to_end(
     sales = read_table(spark, data_dir, "phone_sales")
     silver = overwrite_table(features.customer_features(sales), f"{warehouse}/silver_customer_features")
     enforce_unique_keys(silver)
-    labels = training.spend_label(sales, threshold=threshold)
-    labelled = training.join_labels(silver, labels)
+    labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
     _track_forest(spark, model, test, f"{warehouse}/run_metrics", "random_forest_100x5", "numTrees=100;maxDepth=5")
@@ -185,7 +184,7 @@ def weekly_retrain_job(
     sales = read_table(spark, data_dir, "phone_sales")
     silver = overwrite_table(features.customer_features(sales), f"{warehouse}/silver_customer_features")
     enforce_unique_keys(silver)
-    labelled = training.join_labels(silver, training.spend_label(sales, threshold=threshold))
+    labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
     run = _track_forest(spark, model, test, f"{warehouse}/run_metrics", "weekly_retrain", "numTrees=100;maxDepth=5")

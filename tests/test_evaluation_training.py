@@ -172,3 +172,13 @@ def test_best_run_ties_go_to_earlier_run(spark):
                                      "model_path string, logged_at timestamp, params string")
     got = metrics.best_run_per_experiment(df).first()
     assert (got.run_id, got.runs, got.model_path) == ("a", 2, "p")
+
+
+def test_label_from_features_equals_joined_spend_label(spark, sf001):
+    from salesflow.operators import features
+    from tests.helpers import assert_same_bag, spark_rows
+
+    sales = read_table(spark, sf001, "phone_sales")
+    feats = features.customer_features(sales)
+    joined = training.join_labels(feats, training.spend_label(sales))
+    assert_same_bag(spark_rows(training.label_features(feats)), spark_rows(joined))
