@@ -35,7 +35,10 @@ FIELD_NAMES = HEADER.split(",")
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-_SPLIT = rf"(?:^|,)({_FIELD})"
+# Each field is matched with the comma before it (the line gets a leading
+# comma), so every match consumes a separator and an empty first field
+# cannot produce an empty match that skips the next field.
+_SPLIT = rf",({_FIELD})"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -60,7 +63,7 @@ def _parse_columns(lines: DataFrame) -> DataFrame:
     # later stages refer to the columns instead of repeating the expressions.
     text = _clean_line(F.col("line"))
     staged = lines.select("*", text.alias("_text"))
-    fields = F.regexp_extract_all(F.col("_text"), F.lit(_SPLIT), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_SPLIT), 1)
     staged = staged.select("*", F.when(F.col("_text").rlike(_LINE), fields).alias("_fields"))
     staged = staged.select(
         "*", *[_unquote(F.get(F.col("_fields"), i)).alias(f"_r_{name}") for i, name in enumerate(FIELD_NAMES)]

@@ -116,15 +116,20 @@ def test_csv_edge_lines(spark):
         (7, "f", 7, '4,2025-01-02 03:04:05,1,1,a"b,b,c,1,1.5,x'),
         (8, "f", 8, "5,2025-01-02 03:04:05,x,1,a,b,c,1,1.5,x"),
         (9, "f", 9, "\r"),
+        (10, "f", 10, ",2025-01-02 03:04:05,1,1,a,b,c,1,1.5,x"),
+        (11, "f", 11, "6,2025-01-02 03:04:05,1,1,,,,1,1.5,"),
     ]
     df = spark.createDataFrame(rows, schemas.SALE_CSV_LINES)
     good, bad = csv_lines.parse_sale_lines(df)
     g = good.collect()
-    assert len(g) == 1
-    assert g[0].customer_name == 'Doe, "J"' and g[0].store_id is None and g[0].price == 10.5
+    assert len(g) == 2
+    first = next(r for r in g if r.line_id == 2)
+    assert first.customer_name == 'Doe, "J"' and first.store_id is None and first.price == 10.5
+    empties = next(r for r in g if r.line_id == 11)
+    assert (empties.customer_name, empties.gender, empties.mobile_model, empties.payment) == (None,) * 4
     reasons = {r.line_id: r.reason for r in bad.collect()}
-    assert set(reasons) == {5, 6, 7, 8}
-    assert "store_id" in reasons[8] and "sold_at" in reasons[5]
+    assert set(reasons) == {5, 6, 7, 8, 10}
+    assert "store_id" in reasons[8] and "sold_at" in reasons[5] and "sale_ref" in reasons[10]
 
 
 def test_csv_ingest_job_writes_both_tables(spark, sf001, scratch):
