@@ -156,3 +156,42 @@ def as_bronze_rows(good: DataFrame, load_id: int, ingested_at) -> DataFrame:
         F.col("payment").alias("payment_method"),
         F.lit(None).cast("string").alias("notes"),
     ).select([F.col(f.name).cast(f.dataType) for f in schemas.SALES.fields])
+
+
+def _sql_field(i: int) -> str:
+    raw = f"fields[{i}]"
+    unquoted = f"""CASE WHEN starts_with({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"') ELSE {raw} END"""
+    return f"nullif({unquoted}, '')"
+
+
+# Reference SQL: the good rows parsed from the store CSV export lines.
+CSV_SALES_INGEST_SQL = f"""
+WITH l AS (
+  SELECT line_id, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r+$', '') AS t
+  FROM sale_csv_lines),
+k AS (SELECT * FROM l WHERE t <> '' AND t <> '{HEADER}'),
+f AS (SELECT line_id,
+             CASE WHEN regexp_full_match(t, '{_FIELD}(?:,{_FIELD})*')
+                  THEN regexp_extract_all(',' || t, '{_SPLIT}', 1) END AS fields
+      FROM k),
+v AS (SELECT line_id, len(fields) AS n,
+             {", ".join(f"{_sql_field(i + 1)} AS {name}" for i, name in enumerate(FIELD_NAMES))}
+      FROM f WHERE fields IS NOT NULL),
+p AS (SELECT line_id, n,
+             CASE WHEN regexp_full_match(sale_ref, '[+-]?[0-9]+') THEN TRY_CAST(sale_ref AS BIGINT) END AS p_ref,
+             CASE WHEN regexp_full_match(sold_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(replace(sold_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS p_sold,
+             store_id, CASE WHEN regexp_full_match(store_id, '[+-]?[0-9]+') THEN TRY_CAST(store_id AS BIGINT) END AS p_store,
+             customer_id,
+             CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS p_cust,
+             customer_name, gender, mobile_model,
+             CASE WHEN regexp_full_match(units, '[+-]?[0-9]+') THEN TRY_CAST(units AS BIGINT) END AS p_units,
+             CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END AS p_price,
+             payment
+      FROM v)
+SELECT line_id, p_ref AS sale_ref, p_sold AS sold_at, p_store AS store_id, p_cust AS customer_id,
+       customer_name, gender, mobile_model, p_units AS units, p_price AS price, payment
+FROM p
+WHERE n = 10 AND p_ref IS NOT NULL AND p_sold IS NOT NULL AND (store_id IS NULL OR p_store IS NOT NULL)
+  AND (customer_id IS NULL OR p_cust IS NOT NULL) AND p_units IS NOT NULL AND p_price IS NOT NULL
+"""

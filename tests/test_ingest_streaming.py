@@ -270,3 +270,11 @@ def test_daily_ingest_rerun_adds_nothing(spark, sf0001, scratch):
     assert_same_bag(spark_rows(bronze_table.read_bronze(spark, f"{wh}/bronze_sales")), before)
     audit = bronze_table.read_audit(spark, f"{wh}/bronze_sales_loads")
     assert audit.count() == audit.select("load_id").distinct().count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_ingest_matches_reference_sql(spark, data_root, duck, duck_odd, folder):
+    con = duck if folder == "sf0.01" else duck_odd
+    good = ingest.csv_sales_ingest(spark, f"{data_root}/{folder}")
+    assert_matches_sql(good, con, csv_lines.CSV_SALES_INGEST_SQL)
+    assert_matches_sql(streams.stream_csv_ingest(spark, f"{data_root}/{folder}"), con, csv_lines.CSV_SALES_INGEST_SQL)
