@@ -117,3 +117,23 @@ SELECT entity, current_count, new_count,
        coalesce(CASE WHEN current_count > 0 THEN new_count / current_count END > 0.2, false) AS flagged
 FROM e
 """
+
+
+def _retraining_signals_sql() -> str:
+    from salesflow.operators.metrics import AUC_DROP_TRIGGER_SQL
+
+    return f"""
+WITH a AS ({AUC_DROP_TRIGGER_SQL}),
+     e AS ({NEW_ENTITY_TRIGGER_SQL}),
+     r AS (SELECT *, row_number() OVER (ORDER BY period DESC) AS recency FROM a)
+SELECT CAST((SELECT count(*) FROM a WHERE flagged) AS BIGINT) AS flagged_periods,
+       (SELECT auc FROM a WHERE auc IS NOT NULL ORDER BY period DESC LIMIT 1) AS latest_auc,
+       (SELECT new_share FROM e WHERE entity = 'customer') AS new_customer_share,
+       (SELECT new_share FROM e WHERE entity = 'product') AS new_product_share,
+       coalesce((SELECT bool_or(flagged) FROM r WHERE recency <= 3), false)
+         OR coalesce((SELECT bool_or(flagged) FROM e), false) AS retrain
+"""
+
+
+# Reference SQL: the combined retraining decision at the default settings.
+RETRAINING_SIGNALS_SQL = _retraining_signals_sql()

@@ -22,6 +22,7 @@ from tests.helpers import assert_matches_sql
         (eval_jobs.best_run_per_experiment, metrics.BEST_RUN_PER_EXPERIMENT_SQL),
         (eval_jobs.top_buyers, metrics.TOP_BUYERS_SQL),
         (eval_jobs.new_entity_trigger, monitoring.NEW_ENTITY_TRIGGER_SQL),
+        (eval_jobs.retraining_signals, monitoring.RETRAINING_SIGNALS_SQL),
         (training_jobs.spend_label, training.SPEND_LABEL_SQL),
         (training_jobs.training_set, training.TRAINING_SET_SQL),
         (training_jobs.label_distribution, training.LABEL_DISTRIBUTION_SQL),
