@@ -93,3 +93,39 @@ def daily_ingest_job(
             ),
         )
     )
+
+
+def _daily_ingest_sql() -> str:
+    good = csv_lines.CSV_SALES_INGEST_SQL
+    rule = (
+        "customer_id IS NOT NULL AND mobile_model IS NOT NULL AND {units} IS NOT NULL AND price IS NOT NULL "
+        "AND {units} > 0 AND price > 0 AND NOT isnan(price)"
+    )
+    kept = (
+        "regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r+$', '') NOT IN ('', "
+        f"'{csv_lines.HEADER}')"
+    )
+    return f"""
+WITH k AS (SELECT max(load_id) AS k FROM sales_loads),
+     g AS ({good})
+SELECT 'till' AS source, k.k AS load_id,
+       CAST((SELECT count(*) FROM phone_sales WHERE load_id = k.k) AS BIGINT) AS rows_landed,
+       CAST((SELECT count(*) FROM phone_sales WHERE load_id = k.k AND NOT ({rule.format(units='units_sold')}))
+            AS BIGINT) AS rows_failing_rules,
+       CAST(0 AS BIGINT) AS rows_quarantined
+FROM k
+UNION ALL
+SELECT 'store_csv', k.k + 1,
+       CAST((SELECT count(*) FROM g) AS BIGINT),
+       CAST((SELECT count(*) FROM g WHERE NOT coalesce({rule.format(units='units')}, false)) AS BIGINT),
+       CAST((SELECT count(*) FROM sale_csv_lines WHERE {kept}) - (SELECT count(*) FROM g) AS BIGINT)
+FROM k
+UNION ALL
+SELECT 'manual_entries', k.k + 2, CAST((SELECT count(*) FROM manual_entries) AS BIGINT),
+       CAST((SELECT count(*) FROM manual_entries) AS BIGINT), CAST(0 AS BIGINT)
+FROM k
+"""
+
+
+# Reference SQL: the daily ingest report for the latest till load.
+DAILY_INGEST_JOB_SQL = _daily_ingest_sql()

@@ -278,3 +278,7 @@ def test_csv_ingest_matches_reference_sql(spark, data_root, duck, duck_odd, fold
     good = ingest.csv_sales_ingest(spark, f"{data_root}/{folder}")
     assert_matches_sql(good, con, csv_lines.CSV_SALES_INGEST_SQL)
     assert_matches_sql(streams.stream_csv_ingest(spark, f"{data_root}/{folder}"), con, csv_lines.CSV_SALES_INGEST_SQL)
+
+
+def test_daily_ingest_matches_reference_sql(spark, sf001, duck, scratch):
+    assert_matches_sql(ingest.daily_ingest_job(spark, sf001, warehouse=f"{scratch}/wh"), duck, ingest.DAILY_INGEST_JOB_SQL)
