@@ -2,8 +2,9 @@
 
 Two texts are equal when they are identical after deleting all ASCII white
 space. The normalised texts are range-partitioned by splitters that Spark
-samples, sorted externally within each range, and compared in full with their
-neighbours, so equal texts form one run. Each text is sorted together with a
+samples (from the first characters only, so that splitters stay short), sorted
+externally within each range, and compared in full with their neighbours, so equal
+texts form one run. Each text is sorted together with a
 small salt taken from its id: a text that a third of all rows share is then
 spread over ``salts`` runs in different ranges instead of one task. A run
 leaves the sort as a single short row, and runs are joined by their digest.
@@ -21,8 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.text import WHITE_SPACE, ids_and_texts, whole_text
+from salesflow.session import checkpointed
 
 SALTS = 64
+SPLITTER_CHARS = 48
 
 
 def normalised(text: Column) -> Column:
@@ -47,8 +50,9 @@ def equal_text_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         F.struct((-F.length("text")).alias("order"), F.col("doc_id").isNull().alias("no_id"), "doc_id").alias("best"),
     )
     runs = (
-        rows.repartitionByRange("content", "salt")
-        .groupBy("content", "salt")
+        rows.withColumn("head", F.substring("content", 1, SPLITTER_CHARS))
+        .repartitionByRange("head", "salt")
+        .groupBy("head", "salt", "content")
         .agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("members"))
         .select(digest(F.col("content")).alias("text_sha256"), "best", "members")
     )
@@ -59,7 +63,8 @@ def equal_text_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 def duplicate_report(docs: DataFrame) -> DataFrame:
     """One row per document: its group, the row that stays and whether it is that row."""
     members = ids_and_texts(docs).select("doc_id", digest(normalised(F.col("text"))).alias("text_sha256"))
-    return members.join(equal_text_groups(docs), "text_sha256").select(
+    groups = checkpointed(equal_text_groups(docs))  # with both sides plain tables, a hot digest's rows can be split
+    return members.join(groups, "text_sha256").select(
         "doc_id",
         "keep_id",
         "group_size",
