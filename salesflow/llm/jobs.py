@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import exact_dedup, language, mixing, pieces, quality, scoring, secrets, simhash, substrings
-from salesflow.session import checkpointed
+from salesflow.llm import exact_dedup, language, mixing, pieces, quality, scoring, secrets, simhash, substrings, token_files
+from salesflow.session import checkpointed, fresh_folder
 from salesflow.sources.tables import read_table
 
 
@@ -47,6 +47,15 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
     return pieces.encode_documents(documents(spark, data_dir), model_path or tokenizer_file("piece_bpe_32k.model"))
 
 
+def token_file_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files and report what the files hold."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_token_files(
+        documents(spark, data_dir), folder, tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    )
+    return token_files.read_token_files(spark, folder, with_ids=False)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of each document, and the one that stays."""
     return exact_dedup.duplicate_report(documents(spark, data_dir))
