@@ -226,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         "asked array<long>, asked_at array<int>, gone array<int>"
     )
     folder = fresh_folder(spark, "windows")
-    texts.mapInPandas(_windows_to_settle(repeated), schema).write.parquet(folder)
+    texts.mapInPandas(_windows_to_settle(repeated), schema).write.option("compression", "zstd").parquet(folder)
     marked = spark.read.schema(schema).parquet(folder)
     asked = marked.where(F.size("asked") > 0).select("doc_id", F.inline(F.arrays_zip("asked", "asked_at")))
     place = F.struct("doc_id", "asked_at")
