@@ -42,8 +42,8 @@ def daily_ingest_job(
     Each source becomes its own numbered load of bronze: the till rows of
     ``load_id`` (the latest load in the sales load log by default, with its
     logged operation), then the parsed CSV rows and the conformed manual
-    entries as the two following loads. Every load is restart-safe and
-    audited. Malformed CSV lines go to a quarantine table. Output: one
+    entries as the two following loads; of these, only rows that no earlier run
+    has landed. Every load is restart-safe and audited. Malformed CSV lines go to a quarantine table. Output: one
     report row per source with its load id, rows landed, rows that fail the
     cleaning rule (kept in bronze, flagged for silver) and rows quarantined.
     """
@@ -63,17 +63,20 @@ def daily_ingest_job(
     )
     good, bad = csv_lines.parse_sale_lines(read_table(spark, data_dir, "sale_csv_lines"))
     bad_table = overwrite_table(bad, f"{warehouse}/csv_quarantine", schemas.CSV_QUARANTINE)
+    exported = bronze_table.not_landed(csv_lines.as_bronze_rows(good, k + 1, run_at), bronze, k + 1, "store_csv")
     bronze_table.append_load(
-        spark, bronze, csv_lines.as_bronze_rows(good, k + 1, run_at), k + 1, "append", source_path="sale_csv_lines"
+        spark, bronze, exported, k + 1, "append", source_path="sale_csv_lines", source="store_csv"
     )
     entries = read_table(spark, data_dir, "manual_entries")
+    keyed = bronze_table.not_landed(
+        bronze_table.conform_manual_entries(entries, k + 2), bronze, k + 2, "manual_entries"
+    )
     bronze_table.append_load(
-        spark, bronze, bronze_table.conform_manual_entries(entries, k + 2), k + 2, "append",
-        source_path="manual_entries",
+        spark, bronze, keyed, k + 2, "append", source_path="manual_entries", source="manual_entries"
     )
 
-    landed = bronze_table.read_bronze(spark, bronze).where(F.col("load_id").between(F.lit(k), F.lit(k + 2)))
-    per_load = landed.groupBy("load_id").agg(
+    landed = bronze_table.read_landed(spark, bronze).where(F.col("load_id").between(F.lit(k), F.lit(k + 2)))
+    per_load = landed.withColumnRenamed(bronze_table.SOURCE, "source").groupBy("source", "load_id").agg(
         F.count(F.lit(1)).alias("rows_landed"),
         F.count_if(~valid_sale()).alias("rows_failing_rules"),
     )
@@ -82,7 +85,7 @@ def daily_ingest_job(
     )
     quarantined = bad_table.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     return (
-        sources.join(per_load, "load_id", "left")
+        sources.join(per_load, ["source", "load_id"], "left")
         .select(
             "source",
             "load_id",

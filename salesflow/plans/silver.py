@@ -34,9 +34,8 @@ def approx_customer_features(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of the customer feature table built from the sales."""
-    built = features.customer_features(read_table(spark, data_dir, "phone_sales"))
-    return quality.feature_quality_checks(built)
+    """Refresh the silver customer features and check the table as written; repeated keys are an error."""
+    return quality.enforce_unique_keys(customer_features(spark, data_dir))
 
 
 def clean_sales(

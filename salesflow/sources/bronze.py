@@ -12,9 +12,11 @@ source_path)``, written after the rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow import schemas
 from salesflow.sources.tables import conform, table_exists
@@ -38,13 +40,44 @@ def read_audit(spark: SparkSession, audit: str) -> DataFrame:
     )
 
 
-def _by_load(df: DataFrame):
-    return df.write.partitionBy("load_id")
+# Folder key beside the load: the source that the rows of a load came from.
+SOURCE = "landed_from"
+TILL = "till"
+
+
+def _by_load(df: DataFrame, source: str = TILL):
+    """Writer that lays rows out by load and source, so that sources sharing a load number keep apart."""
+    return df.withColumn(SOURCE, F.lit(source)).write.partitionBy("load_id", SOURCE)
+
+
+def read_landed(spark: SparkSession, bronze: str) -> DataFrame:
+    """The bronze table with the source of each row."""
+    stored = T.StructType([*schemas.SALES.fields, T.StructField(SOURCE, T.StringType())])
+    return spark.read.schema(stored).parquet(bronze).select(*schemas.SALES_COLUMNS, SOURCE)
+
+
+def not_landed(rows: DataFrame, bronze: str, load_id: int, source: str) -> DataFrame:
+    """The rows that no other load of the same source has brought into bronze yet.
+
+    Rows are compared by everything but their load and arrival time; a row
+    that the source holds twice is landed twice. Rows of ``load_id`` itself do
+    not count, since landing it again replaces them.
+    """
+    spark = rows.sparkSession
+    if not table_exists(spark, bronze):
+        return rows
+    compared = [c for c in schemas.SALES_COLUMNS if c not in ("load_id", "ingested_at")]
+    there = read_landed(spark, bronze).where((F.col(SOURCE) == source) & (F.col("load_id") != F.lit(load_id)))
+    counted = there.groupBy(compared).agg(F.count(F.lit(1)).alias("_there")).toDF(*[f"_{c}" for c in compared], "_there")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in compared])
+    copy = F.row_number().over(Window.partitionBy(compared).orderBy("ingested_at"))
+    numbered = rows.withColumn("_copy", copy)
+    return numbered.join(counted, same, "left").where(F.col("_copy") > F.coalesce("_there", F.lit(0))).select(rows.columns)
 
 
 def load_bronze(raw: DataFrame, bronze: str) -> DataFrame:
     """Replace bronze with every raw row, unchanged, under the raw schema."""
-    _by_load(conform(raw, schemas.SALES)).mode("overwrite").parquet(bronze)
+    _by_load(conform(raw, schemas.SALES)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(bronze)
     return read_bronze(raw.sparkSession, bronze)
 
 
@@ -68,11 +101,12 @@ def append_load(
     audit: str | None = None,
     source_path: str = "",
     loaded_at: dt.datetime | None = None,
+    source: str = TILL,
 ) -> DataFrame:
     """Land the rows of one load in bronze and record it; restart-safe.
 
-    ``append`` replaces only folder ``load_id``; ``overwrite`` replaces the
-    whole table. ``base_load_id`` defaults to the load itself for an
+    ``append`` replaces only what ``source`` brought in under ``load_id``;
+    ``overwrite`` replaces the whole table. ``base_load_id`` defaults to the load itself for an
     overwrite and to the base of the latest earlier audited load for an
     append. The audit row is written last, so a load without one did not
     complete. Returns bronze after the load.
@@ -88,10 +122,8 @@ def append_load(
             prev = earlier.orderBy(F.col("load_id").desc()).select("base_load_id").first()
             base_load_id = load_id if prev is None else int(prev[0])
     stamped = conform(rows.withColumn("load_id", F.lit(load_id).cast("bigint")), schemas.SALES)
-    writer = _by_load(stamped).mode("overwrite")
-    if operation == "append":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(bronze)
+    replaced = "dynamic" if operation == "append" else "static"
+    _by_load(stamped, source).mode("overwrite").option("partitionOverwriteMode", replaced).parquet(bronze)
     record = spark.createDataFrame(
         [(load_id, operation, base_load_id, loaded_at or dt.datetime.now(dt.timezone.utc), source_path)],
         schemas.SALES_LOADS,
@@ -153,8 +185,9 @@ def append_manual_entries(
     stored.
     """
     rows = conform_manual_entries(entries, load_id)
-    append_load(spark, bronze, rows, load_id, "append", audit=audit, source_path="manual_entries")
-    return read_bronze(spark, bronze).where(F.col("load_id") == F.lit(load_id))
+    append_load(spark, bronze, rows, load_id, "append", audit=audit, source_path="manual_entries", source="manual_entries")
+    landed = read_landed(spark, bronze).where((F.col("load_id") == F.lit(load_id)) & (F.col(SOURCE) == "manual_entries"))
+    return landed.drop(SOURCE)
 
 
 # Reference SQL: hand-keyed entries conformed to bronze as the load after the latest.

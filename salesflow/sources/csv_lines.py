@@ -33,8 +33,8 @@ from salesflow import schemas
 HEADER = "sale_ref,sold_at,store_id,customer_id,customer_name,gender,mobile_model,units,price,payment"
 FIELD_NAMES = HEADER.split(",")
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive runs: fields of any length match without a step on the stack per character.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # Each field is matched with the comma before it (the line gets a leading
 # comma), so every match consumes a separator and an empty first field
 # cannot produce an empty match that skips the next field.
@@ -50,7 +50,7 @@ def _clean_line(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -64,7 +64,10 @@ def _parse_columns(lines: DataFrame) -> DataFrame:
     text = _clean_line(F.col("line"))
     staged = lines.select("*", text.alias("_text"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_SPLIT), 1)
-    staged = staged.select("*", F.when(F.col("_text").rlike(_LINE), fields).alias("_fields"))
+    staged = staged.select("*", fields.alias("_found"))
+    # A line is well formed when its fields and their commas are all there is.
+    whole = F.array_join("_found", ",") == F.col("_text")
+    staged = staged.select("*", F.when(whole, F.col("_found")).alias("_fields"))
     staged = staged.select(
         "*", *[_unquote(F.get(F.col("_fields"), i)).alias(f"_r_{name}") for i, name in enumerate(FIELD_NAMES)]
     )
@@ -158,6 +161,11 @@ def as_bronze_rows(good: DataFrame, load_id: int, ingested_at) -> DataFrame:
     ).select([F.col(f.name).cast(f.dataType) for f in schemas.SALES.fields])
 
 
+# The same field for DuckDB, whose matcher knows no possessive runs and needs none.
+_SQL_FIELD = _FIELD.replace("*+", "*")
+_SQL_SPLIT = rf",({_SQL_FIELD})"
+
+
 def _sql_field(i: int) -> str:
     raw = f"fields[{i}]"
     unquoted = f"""CASE WHEN starts_with({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"') ELSE {raw} END"""
@@ -171,8 +179,8 @@ WITH l AS (
   FROM sale_csv_lines),
 k AS (SELECT * FROM l WHERE t <> '' AND t <> '{HEADER}'),
 f AS (SELECT line_id,
-             CASE WHEN regexp_full_match(t, '{_FIELD}(?:,{_FIELD})*')
-                  THEN regexp_extract_all(',' || t, '{_SPLIT}', 1) END AS fields
+             CASE WHEN regexp_full_match(t, '{_SQL_FIELD}(?:,{_SQL_FIELD})*')
+                  THEN regexp_extract_all(',' || t, '{_SQL_SPLIT}', 1) END AS fields
       FROM k),
 v AS (SELECT line_id, len(fields) AS n,
              {", ".join(f"{_sql_field(i + 1)} AS {name}" for i, name in enumerate(FIELD_NAMES))}

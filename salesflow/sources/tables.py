@@ -39,8 +39,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table is stored at ``path``."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
     return True
 
 
@@ -160,6 +162,7 @@ def partitioned_write(
         df.withColumn(key, _encoded(by))
         .hint("rebalance", key)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(key)
         .parquet(path)
@@ -181,8 +184,8 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, by: str
     stored = spark.read.parquet(path)
     if value is None:
         return read_partitioned(spark, path, schema).where(F.lit(False))
-    key_value = "v" + str(value)
-    kept = stored.where((F.col(partition_key(by)) == F.lit(key_value)) & (F.col(by) == F.lit(value)))
+    wanted = F.lit(value).cast(schema[by].dataType)
+    kept = stored.where((F.col(partition_key(by)) == F.concat(F.lit("v"), wanted.cast("string"))) & (F.col(by) == wanted))
     return kept.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -206,18 +209,25 @@ def repartition_by_key(df: DataFrame, n: int, cols: list[str]) -> DataFrame:
 def compact_table(df: DataFrame, target: str, rows_per_file: int) -> DataFrame:
     """Copy a table made of many small files into few large ones.
 
-    ``n`` = the least number of files that keeps each under
-    ``rows_per_file`` rows; ``maxRecordsPerFile`` enforces the cap. When the
-    scan already has at least ``2n`` read partitions, they are merged into
-    ``n`` with ``coalesce``, which needs no shuffle and writes at most ``2n``
-    files (never more than the source has); otherwise a round-robin
-    repartition balances exactly ``n`` files. The source is never modified.
+    Rows are numbered in the order in which they are read, and every
+    ``rows_per_file`` of them go to one file, so the copy has the least number
+    of files that the cap allows. The source is never modified.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
-    total = df.count()
-    n_files = max(1, math.ceil(total / rows_per_file))
-    merged = df.coalesce(n_files) if df.rdd.getNumPartitions() >= 2 * n_files else df.repartition(n_files)
+    part, nth = "_compact_part", "_compact_nth"
+    placed = df.withColumn(part, F.spark_partition_id()).withColumn(
+        nth, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    )
+    sizes = placed.groupBy(part).count().orderBy(part).collect()  # one row per read partition
+    n_files = max(1, math.ceil(sum(r["count"] for r in sizes) / rows_per_file))
+    offsets, before = [], 0
+    for row in sizes:
+        offsets.append((row[part], before))
+        before += row["count"]
+    starts = df.sparkSession.createDataFrame(offsets, f"{part} int, _compact_before long")
+    file_number = F.floor((F.col("_compact_before") + F.col(nth)) / rows_per_file)
+    merged = placed.join(F.broadcast(starts), part).repartition(n_files, file_number).select(df.columns)
     merged.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target)
     return read_path(df.sparkSession, target, df.schema)
 

@@ -54,7 +54,7 @@ def upsert_load(
     """
     incoming = _bucketed(latest_sale_versions(rows.select(schemas.SALES_COLUMNS)), bucket_width)
     if replace or not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        incoming.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
         return read_silver_sales(spark, path)
     touched = incoming.select(BUCKET).distinct()
     stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")

@@ -58,7 +58,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a batch-partitioned sink, in ``schema``'s columns."""
-    return spark.read.parquet(path).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
 
 
 def stream_table_copy(

@@ -117,7 +117,7 @@ def test_compact_many_small_files(spark, sf001, duck, scratch):
     assert len(counts) <= 2 * -(-sum(counts) // 10_000)
 
 
-def test_compact_without_shuffle_when_many_partitions(spark, sf001, duck, scratch):
+def test_compact_with_many_read_partitions(spark, sf001, duck, scratch):
     src = f"{scratch}/small"
     read_table(spark, sf001, "phone_sales").repartition(64).write.parquet(src)
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
@@ -129,7 +129,7 @@ def test_compact_without_shuffle_when_many_partitions(spark, sf001, duck, scratc
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert_matches_sql(out.select(schemas.SALES_COLUMNS), duck, RAW)
     counts = [r["count"] for r in tables.data_file_row_counts(spark, f"{scratch}/big").collect()]
-    assert max(counts) <= 10_000 and len(counts) <= 64
+    assert max(counts) <= 10_000 and len(counts) == -(-sum(counts) // 10_000)
 
 
 def test_snapshot_queries_match_sql(spark, sf001, duck):
@@ -204,14 +204,14 @@ def test_conform_and_append_records(spark, scratch):
     )
     # Made-up hand-keyed rows in the other column vocabulary.
     records = [
-        {"customer_gender": "Male", "Mobile_Model": "iPhone 15", "Price": 90000, "Quantity": 1},
-        {"customer_gender": "Female", "Mobile_Model": "Samsung S23", "Price": 80000, "Quantity": 2},
+        {"customer_gender": "other", "Mobile_Model": "Nimbus 4 Lite", "Price": 7450, "Quantity": 3},
+        {"customer_gender": None, "Mobile_Model": "Arbor Fold", "Price": 51999, "Quantity": 5},
     ]
     renames = {"Mobile_Model": "mobile_model", "Quantity": "units_sold", "Price": "price"}
     out = tables.append_records(spark, records, target, schema, renames)
     again = tables.append_records(spark, records, target, schema, renames)
     rows = sorted((r.mobile_model, r.units_sold, r.price, r.notes) for r in again.collect())
-    assert rows == [("Samsung S23", 2, 80000.0, None)] * 2 + [("iPhone 15", 1, 90000.0, None)] * 2
+    assert rows == [("Arbor Fold", 5, 51999.0, None)] * 2 + [("Nimbus 4 Lite", 3, 7450.0, None)] * 2
     assert out.schema == schema
     with pytest.raises(ValueError):
         tables.conform_schema(spark.createDataFrame([{"surprise": 1}]), schema)
@@ -231,3 +231,36 @@ def test_store_snapshot_prunes_load_folders(spark, sf0001, scratch):
     plan = snap._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(load_id" in plan and "(load_id#" in plan and ">= 36)" in plan
     assert snap.count() == rows.where("load_id between 36 and 40").count()
+
+
+def test_full_overwrites_replace_everything_in_a_dynamic_session(spark, sf0001, scratch):
+    rows = read_table(spark, sf0001, "phone_sales")
+    few = rows.where("load_id = 3")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        bronze_table.load_bronze(rows, f"{scratch}/bronze")
+        assert bronze_table.load_bronze(few, f"{scratch}/bronze").count() == few.count()
+        bronze_table.load_bronze(rows, f"{scratch}/bronze")
+        assert bronze_table.append_load(spark, f"{scratch}/bronze", few, 3, "overwrite").count() == few.count()
+        tables.partitioned_write(rows, f"{scratch}/copy", "customer_gender")
+        males = rows.where("customer_gender = 'Male'")
+        assert tables.partitioned_write(males, f"{scratch}/copy", "customer_gender").count() == males.count()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_pruned_read_of_boolean_and_double_values(spark, scratch):
+    # Made-up values that Python and Spark write differently.
+    rows = spark.createDataFrame([(True, 1e20), (False, 0.5), (None, None)], "flag boolean, amount double")
+    for column, value in (("flag", True), ("amount", 1e20)):
+        tables.partitioned_write(rows, f"{scratch}/{column}", column)
+        found = tables.read_partition(spark, f"{scratch}/{column}", rows.schema, column, value)
+        assert [r[column] for r in found.collect()] == [value]
+
+
+def test_manual_entries_leave_rows_of_the_same_load(spark, sf0001, scratch):
+    rows, entries = read_table(spark, sf0001, "phone_sales"), read_table(spark, sf0001, "manual_entries")
+    before = bronze_table.load_bronze(rows, f"{scratch}/bronze").count()
+    added = bronze_table.append_manual_entries(spark, f"{scratch}/bronze", entries, 5).count()
+    assert added == entries.count()
+    assert bronze_table.read_bronze(spark, f"{scratch}/bronze").count() == before + added

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesflow import schemas
 from salesflow.operators import quality, reports
 from salesflow.plans import ingest, streams
+from salesflow.sources import bronze as bronze_table
 from salesflow.sources import csv_lines
 from salesflow.sources.tables import read_path, read_table
 from salesflow.streaming import jobs
@@ -259,7 +260,6 @@ def test_split_sinks_survive_stop_before_commit(spark, sf0001, scratch):
 def test_daily_ingest_rerun_adds_nothing(spark, sf0001, scratch):
     import datetime as dt
 
-    from salesflow.sources import bronze as bronze_table
 
     wh = f"{scratch}/wh"
     at = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
@@ -282,3 +282,26 @@ def test_csv_ingest_matches_reference_sql(spark, data_root, duck, duck_odd, fold
 
 def test_daily_ingest_matches_reference_sql(spark, sf001, duck, scratch):
     assert_matches_sql(ingest.daily_ingest_job(spark, sf001, warehouse=f"{scratch}/wh"), duck, ingest.DAILY_INGEST_JOB_SQL)
+
+
+def test_daily_runs_land_every_row_once(spark, sf0001, scratch):
+    wh = f"{scratch}/warehouse"
+    for load_id in (57, 58, 59, 58):
+        ingest.daily_ingest_job(spark, sf0001, load_id=load_id, warehouse=wh)
+    landed = bronze_table.read_landed(spark, f"{wh}/bronze_sales").groupBy("landed_from").count()
+    counts = {r["landed_from"]: r["count"] for r in landed.collect()}
+    good, _ = csv_lines.parse_sale_lines(read_table(spark, sf0001, "sale_csv_lines"))
+    assert counts["till"] == read_table(spark, sf0001, "phone_sales").where("load_id in (57, 58, 59)").count()
+    assert counts["store_csv"] == good.count()
+    assert counts["manual_entries"] == read_table(spark, sf0001, "manual_entries").count()
+
+
+def test_csv_fields_of_any_length_and_line_breaks(spark):
+    # Made-up export lines: very long fields, many commas and line-break characters inside quotes.
+    name = "a\u2028b\rc\u0085d" + "x" * 100_000 + '""' * 20_000
+    good_line = f'9001,2024-05-01T10:00:00,1,2,"{name}",F,M1,1,10.5,card'
+    lines = [(1, "f", 1, csv_lines.HEADER), (2, "f", 2, good_line), (3, "f", 3, "," * 100_000)]
+    table = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string")
+    good, bad = csv_lines.parse_sale_lines(table)
+    assert [r["customer_name"] for r in good.collect()] == [name.replace('""', '"')]
+    assert bad.count() == 1
