@@ -101,7 +101,7 @@ class Parser:
             tables.append(np.where(table >= 0, 2 * WIDTH * (table + root), 2 * WIDTH * (fresh + root) + 1))
             roots.append(WIDTH * root)
             self.bits.append(np.log2(len(symbols) + 2))
-        self.steps = np.concatenate(tables).astype(np.int32).ravel()
+        self.steps = np.concatenate([np.zeros((0, WIDTH)), *tables]).astype(np.int32).ravel()
         self.roots = np.array(roots, dtype=np.int32)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:

@@ -98,8 +98,9 @@ class _Decoder:
             low, span = self.low[at], self.range[at]
             crosses = (low ^ (low + span)) >= UNIT
             span = np.where(crosses, -low & (UNIT - 1), span)
-            nth = self.read[at]
-            following = (self.units[at, nth] & 255) << 8 | self.units[at, np.minimum(nth + 1, self.units.shape[1] - 1)] >> 8
+            last = self.units.shape[1] - 1  # a damaged block may ask for more than it has
+            nth, then = np.minimum(self.read[at], last), np.minimum(self.read[at] + 1, last)
+            following = (self.units[at, nth] & 255) << 8 | self.units[at, then] >> 8
             self.read[at] += 1
             self.ahead[at] = (self.ahead[at] << 16) & MASK | following
             self.low[at], self.range[at] = (low << 16) & MASK, span << 16
