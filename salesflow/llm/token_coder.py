@@ -2,10 +2,11 @@
 
 Every block starts with an empty model and ends with its own state written out, so
 any block can be decoded alone. The model mixes three orders. The ids that last
-followed the previous two ids (order 2) and the previous one (order 1) make a guess,
-and the chance that it is right is learned for each way in which the two agree. An
-id that was not guessed is coded by order 0: its magnitude and leading bits have
-learned probabilities, the remaining bits are written as they are.
+followed the previous two ids (order 2) and the previous one (order 1) make a guess.
+Order 0 counts which kinds of ids occur, where a kind is an id's magnitude with its two
+next bits, and one more kind stands for a right guess. These counts are kept for each
+way in which the two guesses can agree, and a step's chances mix those of its own case
+with those of all cases. The bits that a kind leaves open are written as they are.
 
 Blocks are coded side by side: each numpy operation handles one step of all blocks.
 Encoder and decoder share :func:`_run`, so their models cannot drift apart.
@@ -22,135 +23,142 @@ import numpy as np
 
 BLOCK_IDS = 4096
 LARGEST_ID = 2**16 - 2
-MAGIC = b"TIB1"
+MAGIC = b"TIB2"
 HEADER = struct.Struct("<4sII")
 MASK, UNIT = 2**56 - 1, 2**40
 SLOTS = 1024
-LEARNING_SHIFT = 5
+CASES, KINDS = 4, 60
+SHARE_BITS = 14
+COUNT_STEP = 24
+STEPS_PER_MIX = 256
 
+_VALUES = np.arange(2**16)
+_SPARE = np.maximum(np.frexp(_VALUES)[1] - 3, 0)
+KIND_OF = _SPARE * 4 + (_VALUES >> _SPARE)
+OPEN_BITS = np.maximum(np.arange(KINDS) // 4 - 1, 0)
+FIRST_OF = (np.arange(KINDS) - 4 * OPEN_BITS) << OPEN_BITS
 
-class _Encoder:
-    """Narrows an interval per block and writes 16 bits once they are settled."""
+
+class _Interval:
+    """One interval per block, narrowed by each coded part; 16 bits leave it once they are settled."""
 
     def __init__(self, blocks: int):
         self.low, self.range = np.zeros(blocks, dtype=np.int64), np.full(blocks, MASK, dtype=np.int64)
-        self.units, self.written = np.zeros((blocks, BLOCK_IDS), dtype="<u2"), np.zeros(blocks, dtype=np.int64)
 
-    def bit(self, chance: np.ndarray, bit: np.ndarray, open_: np.ndarray) -> np.ndarray:
-        """Code ``bit`` where ``open_``; elsewhere both sides know it already."""
-        part = (self.range >> 12) * chance
-        self.low += np.where(bit, 0, part) * open_
-        self.range = np.where(open_, np.where(bit, part, self.range - part), self.range)
-        return bit
-
-    def plain(self, value: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        self.range >>= bits
-        self.low += self.range * value
-        return value
+    def narrow(self, bounds: np.ndarray, place: np.ndarray) -> None:
+        start = bounds[place].astype(np.int64)
+        part = self.range >> SHARE_BITS
+        self.low += part * start
+        self.range = part * (bounds[place + 1] - start)
 
     def settle(self) -> None:
         while len(at := np.flatnonzero(self.range < UNIT)):
             low, span = self.low[at], self.range[at]
             crosses = (low ^ (low + span)) >= UNIT
             span = np.where(crosses, -low & (UNIT - 1), span)
-            self._write(at, low >> 40)
+            self.shift(at, low)
             self.low[at], self.range[at] = (low << 16) & MASK, span << 16
 
-    def _write(self, at: np.ndarray, unit: np.ndarray) -> None:
+
+class _Encoder(_Interval):
+    def __init__(self, blocks: int):
+        super().__init__(blocks)
+        self.units, self.written = np.zeros((blocks, BLOCK_IDS), dtype="<u2"), np.zeros(blocks, dtype=np.int64)
+
+    def kind(self, bounds: np.ndarray, row: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        self.narrow(bounds.reshape(-1), row * (KINDS + 1) + kind)
+        return kind
+
+    def plain(self, value: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        self.range >>= bits
+        self.low += self.range * value
+        return value
+
+    def shift(self, at: np.ndarray, low: np.ndarray) -> None:
         if self.written.max() + 1 >= self.units.shape[1]:
             self.units = np.pad(self.units, ((0, 0), (0, self.units.shape[1])))
-        self.units[at, self.written[at]] = unit
+        self.units[at, self.written[at]] = low >> 40
         self.written[at] += 1
 
     def finish(self) -> list[bytes]:
         for _ in range(4):
-            self._write(np.arange(len(self.low)), self.low >> 40)
+            self.shift(np.arange(len(self.low)), self.low)
             self.low = (self.low << 16) & MASK
         return [row[:n].tobytes() for row, n in zip(self.units, self.written)]
 
 
-class _Decoder:
+class _Decoder(_Interval):
     def __init__(self, blocks: list[bytes]):
+        super().__init__(len(blocks))
         width = max(map(len, blocks)) // 2 + 4
         self.units = np.zeros((len(blocks), width), dtype=np.int64)
         for row, data in zip(self.units, blocks):
-            row[: len(data) // 2] = np.frombuffer(data, dtype="<u2")
+            row[: len(data) // 2] = np.frombuffer(data[: len(data) // 2 * 2], dtype="<u2")
         self.read = np.full(len(blocks), 3)
         first = self.units[:, 0] << 40 | self.units[:, 1] << 24 | self.units[:, 2] << 8
         self.ahead = first | self.units[:, 3] >> 8  # 56 bits are seen; the last unit is read in two parts
-        self.low, self.range = np.zeros(len(blocks), dtype=np.int64), np.full(len(blocks), MASK, dtype=np.int64)
 
-    def bit(self, chance: np.ndarray, bit: np.ndarray, open_: np.ndarray) -> np.ndarray:
-        part = (self.range >> 12) * chance
-        bit = np.where(open_, self.ahead - self.low < part, bit)
-        self.low += np.where(bit, 0, part) * open_
-        self.range = np.where(open_, np.where(bit, part, self.range - part), self.range)
-        return bit
+    def kind(self, bounds: np.ndarray, row: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        share = (self.ahead - self.low) // (self.range >> SHARE_BITS)
+        share = np.clip(share, 0, 2**SHARE_BITS - 1).astype(np.uint16)
+        kind = (bounds[row, 1:] > share[:, None]).argmax(axis=1)
+        self.narrow(bounds.reshape(-1), row * (KINDS + 1) + kind)
+        return kind
 
     def plain(self, value: np.ndarray, bits: np.ndarray) -> np.ndarray:
         self.range >>= bits
-        value = np.minimum((self.ahead - self.low) // self.range, (1 << bits) - 1)
+        value = np.clip((self.ahead - self.low) // self.range, 0, (1 << bits) - 1)
         self.low += self.range * value
         return value
 
-    def settle(self) -> None:
-        while len(at := np.flatnonzero(self.range < UNIT)):
-            low, span = self.low[at], self.range[at]
-            crosses = (low ^ (low + span)) >= UNIT
-            span = np.where(crosses, -low & (UNIT - 1), span)
-            last = self.units.shape[1] - 1  # a damaged block may ask for more than it has
-            nth, then = np.minimum(self.read[at], last), np.minimum(self.read[at] + 1, last)
-            following = (self.units[at, nth] & 255) << 8 | self.units[at, then] >> 8
-            self.read[at] += 1
-            self.ahead[at] = (self.ahead[at] << 16) & MASK | following
-            self.low[at], self.range[at] = (low << 16) & MASK, span << 16
+    def shift(self, at: np.ndarray, low: np.ndarray) -> None:
+        last = self.units.shape[1] - 1  # a damaged block may ask for more than it has
+        nth, then = np.minimum(self.read[at], last), np.minimum(self.read[at] + 1, last)
+        following = (self.units[at, nth] & 255) << 8 | self.units[at, then] >> 8
+        self.read[at] += 1
+        self.ahead[at] = (self.ahead[at] << 16) & MASK | following
+
+
+def _mixed_bounds(seen: np.ndarray) -> np.ndarray:
+    """Where each kind's share of ``2**SHARE_BITS`` begins and ends, a row for each block and case."""
+    total = (seen * 4 + seen.sum(axis=1, keepdims=True)).cumsum(axis=2, dtype=np.float64)
+    total *= (2**SHARE_BITS - KINDS) / total[:, :, -1:]
+    bounds = np.zeros((*seen.shape[:2], KINDS + 1), dtype=np.uint16)
+    bounds[:, :, 1:] = total
+    bounds += np.arange(KINDS + 1, dtype=np.uint16)  # every kind keeps a share
+    bounds[:, :, -1] = 2**SHARE_BITS
+    return bounds.reshape(-1, KINDS + 1)
 
 
 def _run(coder, blocks: int, steps: int, given: np.ndarray | None) -> np.ndarray:
     """Code ``given`` (steps x blocks) or, where it is None, decode as many ids."""
     lane = np.arange(blocks)
-    after_one, after_two = np.zeros(blocks * SLOTS, dtype=np.int64), np.zeros(blocks * SLOTS, dtype=np.int64)
-    guessed = np.full(blocks * 8, 1024)
-    magnitude, leading = np.full(blocks * 16, 2048), np.full(blocks * 64, 2048)
-    one = two = np.zeros(blocks, dtype=np.int64)
-    result = np.empty((steps, blocks), dtype=np.int64)
-    every = np.ones(blocks, dtype=bool)
-    unknown = np.zeros(blocks, dtype=np.int64)
-
-    def learned(table: np.ndarray, place: np.ndarray, bit: np.ndarray, open_: np.ndarray) -> np.ndarray:
-        chance = table[place]
-        bit = coder.bit(chance, bit, open_)
-        target = np.where(bit, 4064, 32)  # no chance out of 4096 may reach 0 or 1
-        table[place] = chance + ((target - chance) >> LEARNING_SHIFT)
-        return bit
-
+    slots, rows = lane * SLOTS, lane * CASES
+    after_one, after_two = np.zeros(blocks * SLOTS, dtype=np.uint16), np.zeros(blocks * SLOTS, dtype=np.uint16)
+    seen = np.ones((blocks, CASES, KINDS), dtype=np.int32)
+    counts = seen.reshape(-1)
+    one = two = kind = rest = np.zeros(blocks, dtype=np.int64)
+    result = np.empty((steps, blocks), dtype=np.int32)
     for step in range(steps):
-        slot_one = lane * SLOTS + (one * 0x9E35 >> 5 & SLOTS - 1)
-        slot_two = lane * SLOTS + ((one * 0x9E35 + two * 0x3C6F1) >> 5 & SLOTS - 1)
+        if step % STEPS_PER_MIX == 0 or step & (step - 1) == 0:
+            bounds = _mixed_bounds(seen)
+        mark = one * 0x9E35
+        slot_one = slots + (mark >> 5 & SLOTS - 1)
+        slot_two = slots + (mark + two * 0x3C6F1 >> 5 & SLOTS - 1)
         first, second = after_one[slot_one], after_two[slot_two]
-        guess = np.where(second > 0, second, first)
-        agreement = (first > 0) + 2 * (second > 0) + 4 * (first == second)
-        value = given[step] + 1 if given is not None else unknown
-        right = learned(guessed, lane * 8 + agreement, value == guess, every)
-        value = np.where(right, guess, value)
-        left = ~right
-        size = np.frexp(value.astype(np.float64))[1].astype(np.int64) - 1
-        node = np.ones(blocks, dtype=np.int64)
-        for nth in (3, 2, 1):
-            node = node * 2 + learned(magnitude, lane * 16 + node, (size >> nth & 1).astype(bool), left)
-        coder.settle()
-        node = node * 2 + learned(magnitude, lane * 16 + node, (size & 1).astype(bool), left)
-        size = node & 15
-        top = np.ones(blocks, dtype=np.int64)
-        for nth in (1, 2):
-            bit = (value >> np.maximum(size - nth, 0) & 1).astype(bool) & (size >= nth)
-            top = top * 2 + learned(leading, lane * 64 + size * 4 + top, bit, left & (size >= nth))
-        rest = np.maximum(size - 2, 0)
-        free = np.where(left, rest, 0)
-        low_bits = coder.plain(value & (1 << free) - 1, free)
-        known = np.where(size >= 2, top << rest, np.where(size == 1, top >> 1, 1))
-        value = np.where(left, known | low_bits, value)
+        known = second > 0
+        guess = np.where(known, second, first)
+        row = rows + 2 * known + (first == second)
+        if given is not None:
+            value = given[step] + 1
+            kind = np.where(value == guess, 0, KIND_OF[value])
+            rest = value - FIRST_OF[kind]
+        kind = coder.kind(bounds, row, kind)
+        free = OPEN_BITS[kind]
+        rest = coder.plain(np.where(kind > 0, rest, 0), free)
         coder.settle()
+        value = np.where(kind > 0, FIRST_OF[kind] + rest, guess)
+        counts[row * KINDS + kind] += COUNT_STEP
         after_one[slot_one] = after_two[slot_two] = value
         two, one = one, value
         result[step] = value - 1

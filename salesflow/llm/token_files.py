@@ -43,33 +43,50 @@ class WordTokenizer:
 
     Its split pattern never lets a token reach over a single space between two
     words, so a text's ids are those of its words, each with the space before it.
-    Texts with white space next to white space are encoded whole.
+    New words are encoded together, a line each: a line feed before a space is always
+    a token of its own, so its id parts them again. Words that hold a line feed are
+    encoded alone, and texts with white space next to white space whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         split = json.loads(definition).get("pre_tokenizer") or {}
-        self._by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        line_feed = self._ids("\n")
+        self._by_word = (
+            split.get("type") == "ByteLevel"
+            and split.get("use_regex", True)
+            and not split.get("add_prefix_space")
+            and len(line_feed) == 1
+        )
+        self._line_feed = line_feed[0] if self._by_word else None
         self._uneven = re.compile(r"\s\s|^\s|\s$")
         self._words: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        lines = [w for w in words if "\n" not in w]
+        ids = self._ids("".join(f" {w}\n" for w in lines) + " ")
+        ends = np.flatnonzero(ids == self._line_feed)
+        data, start = ids.tobytes(), 0
+        for word, end in zip(lines, (ends * 4).tolist(), strict=True):
+            self._words[word] = data[start:end]
+            start = end + 4
+        self._words.update((w, self._ids(f" {w}").tobytes()) for w in words if "\n" in w)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         if not self._by_word or self._uneven.search(text):
-            return self._ids([text])[0]
+            return self._ids(text).tobytes()
         first, *words = text.split(" ")
-        known = self._words
-        missing = list({w for w in words if w not in known})
-        if len(known) + len(missing) > REMEMBERED_WORDS:
-            known.clear()
-            missing = list(set(words))
-        start, *found = self._ids([first, *(f" {w}" for w in missing)])
-        known.update(zip(missing, found))
-        return start + b"".join(map(known.__getitem__, words))
+        missing = set(words).difference(self._words)
+        if len(self._words) + len(missing) > REMEMBERED_WORDS:
+            self._words.clear()
+            missing = set(words)
+        if missing:
+            self._learn(list(missing))
+        return self._ids(first).tobytes() + b"".join(map(self._words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
