@@ -55,23 +55,19 @@ def gender_features(sales: DataFrame, key: str = "customer_gender") -> DataFrame
     return purchase_features(sales, key=key)
 
 
-def approx_customer_features(
-    sales: DataFrame,
-    key: str = "customer_id",
-    rsd: float = 0.01,
-) -> DataFrame:
-    """Customer features with the distinct-model count estimated by HyperLogLog++.
+def approx_customer_features(sales: DataFrame, key: str = "customer_id", log_buckets: int = 14) -> DataFrame:
+    """Customer features with the distinct-model count estimated by a HyperLogLog sketch.
 
-    The four other features stay exact. With one aggregation level this plan
-    shuffles only fixed-size partial sketches per key and partition, which
-    suits very large key sets.
+    The four other features stay exact. A sketch starts as a short list of
+    hashes, exact for customers with few models, and never grows beyond
+    ``2**log_buckets`` buckets, for a standard error of about 0.8%.
     """
     return sales.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("units_sold").alias("total_quantity"),
         F.sum("price").alias("total_spent"),
         F.avg("price").alias("avg_price"),
-        F.approx_count_distinct("mobile_model", rsd).alias("unique_models_purchased"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("mobile_model", log_buckets)).alias("unique_models_purchased"),
     )
 
 

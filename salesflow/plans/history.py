@@ -43,6 +43,12 @@ def customer_features_as_of(spark: SparkSession, data_dir: str, version: int | N
     return features.customer_features(history.snapshot_as_of(rows, loads, version))
 
 
+def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales inserted, updated and deleted by each load."""
+    rows, loads = _history(spark, data_dir)
+    return history.load_change_feed(rows, loads)
+
+
 # Reference SQL: customer features over the latest snapshot.
 CUSTOMER_FEATURES_AS_OF_SQL = """
 WITH l AS (SELECT load_id AS v, base_load_id AS b FROM sales_loads

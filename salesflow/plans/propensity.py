@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from salesflow.operators import features, metrics, models, tracking, training
 from salesflow.operators.quality import enforce_unique_keys
 from salesflow.session import checkpointed, fresh_folder
-from salesflow.sources.tables import overwrite_table, read_table
+from salesflow.sources.tables import overwrite_table, read_table, table_exists
 
 VALIDATION_SEED = 7
 
@@ -54,11 +54,19 @@ def random_forest_fit(
     return models.score(model, test)
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation AUC per forest grid point, tuned on a slice of the training customers."""
+def forest_grid_search(spark: SparkSession, data_dir: str, runs: str | None = None) -> DataFrame:
+    """Validation AUC per forest grid point, tuned on a slice of the training customers.
+
+    The best model is saved and tracked in the run-metrics table ``runs``, from
+    where ``score_with_best_model`` can load it.
+    """
     train, _ = _split(spark, data_dir)
     fit_rows, valid_rows = models.split(train, 0.75, VALIDATION_SEED)
-    return models.forest_grid_search(fit_rows, valid_rows).table
+    result = models.forest_grid_search(fit_rows, valid_rows)
+    trees, depth = result.best_params
+    table = _runs_table(spark, data_dir, runs)
+    _track_model(result.best_model, valid_rows, table, "forest_grid_search", f"numTrees={trees};maxDepth={depth}")
+    return result.table
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +110,14 @@ def gold_predictions(
     return overwrite_table(models.gold_predictions(scored), target)
 
 
+def _runs_table(spark: SparkSession, data_dir: str, table: str | None) -> str:
+    """Location of a run-metrics table; one that does not exist starts as a copy of ``model_runs``."""
+    table = table or fresh_folder(spark, "run_metrics")
+    if not table_exists(spark, table):
+        overwrite_table(read_table(spark, data_dir, "model_runs"), table)
+    return table
+
+
 def record_run_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -109,36 +125,84 @@ def record_run_metrics(
     run_name: str = "logged_predictions",
     table: str | None = None,
     params: str = "",
+    model: PipelineModel | None = None,
 ) -> DataFrame:
-    """Track the logged predictions as a run: append their AUC to the run-metrics table."""
-    table = table or fresh_folder(spark, "run_metrics")
+    """Track the logged predictions as a run: append their AUC to the run-metrics table.
+
+    The model that served them is saved with the run when it is given.
+    """
+    table = _runs_table(spark, data_dir, table)
     scored = read_table(spark, data_dir, "prediction_log")
-    return tracking.record_run_metrics(scored, experiment, run_name, table, params=params)
+    return tracking.record_run_metrics(scored, experiment, run_name, table, model=model, params=params)
 
 
-def _track_forest(
-    spark: SparkSession, model: PipelineModel, test: DataFrame, table: str, run_name: str, params: str
+def _track_model(
+    model: PipelineModel,
+    test: DataFrame,
+    table: str,
+    run_name: str,
+    params: str,
+    experiment: str = "propensity/forest",
 ) -> DataFrame:
+    """Save a model and append its AUC on the labelled rows ``test`` to the run-metrics table."""
     scored = models.score(model, test).join(test.select("customer_id", "purchased"), "customer_id")
     scored = scored.withColumn("_p1", F.get("probability", 1))
     return tracking.record_run_metrics(
-        scored, "propensity/forest", run_name, table, score="_p1", label="purchased", model=model, params=params
+        scored, experiment, run_name, table, score="_p1", label="purchased", model=model, params=params
     )
 
 
-def score_with_best_model(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Batch inference with the best tracked run that has a saved model.
+def track_classifier_runs(
+    spark: SparkSession, data_dir: str, experiment: str = "propensity/classifiers", table: str | None = None
+) -> DataFrame:
+    """Fit both classifiers on the same customers and track each as a run with its saved model."""
+    table = _runs_table(spark, data_dir, table)
+    train, test = _split(spark, data_dir)
+    logistic = models.fit(train, models.logistic_regression())
+    forest = models.fit(train, models.random_forest())
+    first = _track_model(logistic, test, table, "Logistic_Regression", "maxIter=100;regParam=0.0", experiment)
+    second = _track_model(forest, test, table, "Random_Forest", "numTrees=100;maxDepth=5;seed=42", experiment)
+    return first.unionByName(second)
+
 
-    The leaderboard is the tracked runs of the data folder plus a run
-    trained and tracked now; runs whose saved model is not reachable are
-    passed over. Output: the scored customers with the chosen run's id.
+def monthly_tuning_job(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    trees: tuple[int, ...] = (50, 100),
+    depths: tuple[int, ...] = (5, 10),
+) -> DataFrame:
+    """Tune the forest, track the winner and score every customer with the saved model.
+
+    Cross-validation on the training customers alone chooses the settings; the
+    test customers only give the AUC that is logged.
     """
-    warehouse = (warehouse or fresh_folder(spark, "warehouse")).rstrip("/")
-    runs_table = f"{warehouse}/run_metrics"
-    model, _, test = fit_forest(spark, data_dir)
-    _track_forest(spark, model, test, runs_table, "random_forest_100x5", "numTrees=100;maxDepth=5")
-    runs = read_table(spark, data_dir, "model_runs").unionByName(tracking.read_runs(spark, runs_table))
-    run_id, best = tracking.load_best_model(runs)
+    table = _runs_table(spark, data_dir, table)
+    train, test = _split(spark, data_dir)
+    best = models.cross_validate(train, trees=trees, depths=depths).where("is_best").first()
+    num_trees, max_depth = best["num_trees"], best["max_depth"]
+    model = models.fit(train, models.random_forest(num_trees, max_depth))
+    params = f"numTrees={num_trees};maxDepth={max_depth};seed=42"
+    run = _track_model(model, test, table, "monthly_tuning", params).first()
+    scored = models.score(PipelineModel.load(run["model_path"]), _scoring_rows(spark, data_dir))
+    return scored.select(
+        "customer_id",
+        F.lit(num_trees).cast("int").alias("num_trees"),
+        F.lit(max_depth).cast("int").alias("max_depth"),
+        "probability",
+        "prediction",
+    )
+
+
+def score_with_best_model(spark: SparkSession, data_dir: str, runs: str | None = None) -> DataFrame:
+    """Batch inference with the best tracked run whose saved model can be loaded.
+
+    ``runs`` is a run-metrics table, ``model_runs`` of the data folder unless
+    given. Nothing is trained; better runs without a reachable model are logged as
+    a warning. Output: the scored customers with the chosen run's id.
+    """
+    tracked = read_table(spark, data_dir, "model_runs") if runs is None else tracking.read_runs(spark, runs)
+    run_id, best = tracking.load_best_model(tracked)
     return models.score(best, _scoring_rows(spark, data_dir)).withColumn("run_id", F.lit(run_id))
 
 
@@ -159,7 +223,7 @@ def propensity_end_to_end(
     labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
-    _track_forest(spark, model, test, f"{warehouse}/run_metrics", "random_forest_100x5", "numTrees=100;maxDepth=5")
+    _track_model(model, test, f"{warehouse}/run_metrics", "random_forest_100x5", "numTrees=100;maxDepth=5")
     scored = models.score(model, silver.where(F.col("customer_id").isNotNull()))
     gold = overwrite_table(models.gold_predictions(scored), f"{warehouse}/gold_customer_predictions")
     return top_by_probability(gold, k)
@@ -187,7 +251,7 @@ def weekly_retrain_job(
     labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
-    run = _track_forest(spark, model, test, f"{warehouse}/run_metrics", "weekly_retrain", "numTrees=100;maxDepth=5")
+    run = _track_model(model, test, f"{warehouse}/run_metrics", "weekly_retrain", "numTrees=100;maxDepth=5")
     scored = models.score(model, silver.where(F.col("customer_id").isNotNull()))
     gold = overwrite_table(models.gold_predictions(scored), f"{warehouse}/gold_customer_predictions")
     previous = metrics.best_run_per_experiment(read_table(spark, data_dir, "model_runs")).agg(F.max("auc")).first()[0]

@@ -28,9 +28,9 @@ def gender_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.gender_features(read_table(spark, data_dir, "phone_sales"))
 
 
-def approx_customer_features(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_customer_features(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
     """Customer features with an estimated distinct-model count."""
-    return features.approx_customer_features(read_table(spark, data_dir, "phone_sales"), rsd=rsd)
+    return features.approx_customer_features(read_table(spark, data_dir, "phone_sales"), log_buckets=log_buckets)
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

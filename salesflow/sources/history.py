@@ -237,3 +237,67 @@ SELECT CAST(old_v AS BIGINT) AS old_version, CAST(new_v AS BIGINT) AS new_versio
        CAST(new_rows - old_rows AS BIGINT) AS row_delta
 FROM c
 """
+
+
+def load_change_feed(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Which sales each load inserted, updated or deleted.
+
+    A sale's version in a snapshot is its greatest (ingested_at, load_id). Loads
+    that share a base load build on each other, so within them a running maximum
+    per sale finds the changes in one pass. A load that starts a new base is
+    compared with the last versions under the base before it.
+    """
+    version = F.struct("ingested_at", "load_id")
+    per_load = (
+        rows.select("load_id", "sale_id", "ingested_at")
+        .join(loads.select("load_id", "base_load_id"), "load_id")
+        .groupBy("base_load_id", "sale_id", "load_id")
+        .agg(F.max("ingested_at").alias("ingested_at"))
+    )
+    so_far = Window.partitionBy("base_load_id", "sale_id").orderBy("load_id")
+    stepped = per_load.withColumn("version", F.max(version).over(so_far)).withColumn(
+        "before", F.lag("version").over(so_far)
+    )
+    changed = stepped.where(F.col("before").isNull() | (F.col("version") != F.col("before")))
+    starts = F.col("load_id") == F.col("base_load_id")
+    later = changed.where(~starts).select(
+        "load_id",
+        "sale_id",
+        F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("version.ingested_at").alias("ingested_at"),
+    )
+
+    bases = loads.select("base_load_id").distinct()  # one row per overwrite of the table
+    following = bases.withColumn("next_base", F.lead("base_load_id").over(Window.orderBy("base_load_id")))
+    replaced = (
+        per_load.groupBy("base_load_id", "sale_id")
+        .agg(F.max(version).alias("replaced"))
+        .join(following.where("next_base IS NOT NULL"), "base_load_id")
+        .select(F.col("next_base").alias("load_id"), "sale_id", "replaced")
+    )
+    opening = changed.where(starts).select("load_id", "sale_id", "version").join(
+        replaced, ["load_id", "sale_id"], "full"
+    )
+    change = (
+        F.when(F.col("version").isNull(), "delete")
+        .when(F.col("replaced").isNull(), "insert")
+        .when(F.col("version") != F.col("replaced"), "update")
+    )
+    opening = opening.select(
+        "load_id", "sale_id", change.alias("change"), F.col("version.ingested_at").alias("ingested_at")
+    )
+    return later.unionByName(opening.where("change IS NOT NULL"))
+
+
+# Reference SQL: the versions of each pair of neighbouring snapshots, compared.
+LOAD_CHANGE_FEED_SQL = """
+WITH l AS (SELECT load_id AS k, base_load_id AS b, lag(load_id) OVER (ORDER BY load_id) AS before FROM sales_loads),
+     v AS (SELECT l.k, p.sale_id, max({'at': p.ingested_at, 'load': p.load_id}) AS version
+           FROM l JOIN phone_sales p ON p.load_id BETWEEN l.b AND l.k GROUP BY l.k, p.sale_id),
+     o AS (SELECT l.k, v.sale_id, v.version FROM v JOIN l ON v.k = l.before)
+SELECT coalesce(v.k, o.k) AS load_id, coalesce(v.sale_id, o.sale_id) AS sale_id,
+       CASE WHEN v.k IS NULL THEN 'delete' WHEN o.k IS NULL THEN 'insert' ELSE 'update' END AS change,
+       v.version['at'] AS ingested_at
+FROM v FULL JOIN o ON v.k = o.k AND v.sale_id = o.sale_id
+WHERE v.version IS DISTINCT FROM o.version
+"""

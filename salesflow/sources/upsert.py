@@ -5,32 +5,69 @@ table is laid out in ranges of ``sale_id`` (``sale_id div bucket_width``).
 Till transaction ids grow over time, so a daily load falls into the few
 newest ranges plus the ranges of the older sales it corrects, and merging
 rewrites only those; every range holds at most ``bucket_width`` sales, so a
-rewrite is bounded however large the table grows. Each touched range
-becomes the latest versions of its stored rows plus the incoming ones,
-which is idempotent: merging the same load again, or again after a stop
-part-way, gives the same table.
+rewrite is bounded however large the table grows.
+
+A merge writes the touched ranges to a folder of its own under ``rows`` and
+then appends to the log ``merges`` which ranges it holds. Readers take each
+range from the last logged merge that has it. A merge that stops before its
+log entry is therefore invisible, and merging the load again gives the table
+that an undisturbed merge gives. One merge may run at a time. Superseded
+folders stay; a merge with ``replace`` into a new path starts without them.
+
+Sales without a ``sale_id`` (hand-keyed entries) have no versions: each row
+stays, and merging a load again replaces the rows which that load brought.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow import schemas
 from salesflow.operators.quality import latest_sale_versions
 from salesflow.sources.tables import table_exists
 
 BUCKET = "sale_bucket"
+NO_ID = -1
+LOG_SCHEMA = f"version bigint, merge string, starts_table boolean, {BUCKET} bigint"
+
+
+def _with_bucket(df: DataFrame, bucket_width: int) -> DataFrame:
+    bucket = F.floor(F.col("sale_id") / F.lit(bucket_width)).cast("bigint")
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(NO_ID)))
+
 
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/merges")
 
-def _bucketed(df: DataFrame, bucket_width: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.col("sale_id") / F.lit(bucket_width)).cast("bigint"))
+
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows with their range, each range from the last merge that wrote it."""
+    log = _log(spark, path)
+    start = log.where("starts_table").agg(F.max("version")).first()[0]
+    owners = log.where(F.col("version") >= start).groupBy(BUCKET).agg(F.max_by("merge", "version").alias("merge"))
+    places = [T.StructField("merge", T.StringType()), T.StructField(BUCKET, T.LongType())]
+    stored = T.StructType([*schemas.SALES.fields, *places])
+    return spark.read.schema(stored).parquet(f"{path}/rows").join(owners, ["merge", BUCKET], "left_semi")
 
 
 def read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        [F.col(f.name).cast(f.dataType) for f in schemas.SALES.fields]
+    return _current(spark, path.rstrip("/")).select(schemas.SALES_COLUMNS)
+
+
+def _log_merge(spark: SparkSession, path: str, merge: str, ranges: DataFrame, starts_table: bool) -> None:
+    last = _log(spark, path).agg(F.max("version")).first()[0] if table_exists(spark, f"{path}/merges") else 0
+    # The row without a range records a merge that brought no rows at all.
+    entries = ranges.unionByName(spark.createDataFrame([(None,)], f"{BUCKET} bigint")).select(
+        F.lit(last + 1).cast("bigint").alias("version"),
+        F.lit(merge).alias("merge"),
+        F.lit(starts_table).alias("starts_table"),
+        BUCKET,
     )
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/merges")  # one file, so it appears as a whole
 
 
 def upsert_load(
@@ -46,24 +83,23 @@ def upsert_load(
     version is later. ``replace`` (an overwrite load) or a missing table
     starts the table afresh from the load. Returns the table after the
     merge.
-
-    The touched ranges are read and rewritten in one job: dynamic partition
-    overwrite stages the new files and swaps the range folders only when
-    the job commits, after every read, and a retried task still finds the
-    old files.
     """
-    incoming = _bucketed(latest_sale_versions(rows.select(schemas.SALES_COLUMNS)), bucket_width)
-    if replace or not table_exists(spark, path):
-        incoming.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
-        return read_silver_sales(spark, path)
-    touched = incoming.select(BUCKET).distinct()
-    stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-    both = stored.select(schemas.SALES_COLUMNS).unionByName(incoming.select(schemas.SALES_COLUMNS))
-    merged = _bucketed(latest_sale_versions(both), bucket_width)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    path = path.rstrip("/")
+    incoming = _with_bucket(rows.select(schemas.SALES_COLUMNS), bucket_width)
+    starts_table = replace or not table_exists(spark, f"{path}/merges")
+    if not starts_table:
+        stored = _current(spark, path).join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+        brought = incoming.where("sale_id IS NULL").select("load_id").distinct()
+        kept = stored.where("sale_id IS NULL").join(brought, "load_id", "left_anti")
+        incoming = incoming.unionByName(stored.where("sale_id IS NOT NULL").select(incoming.columns)).unionByName(
+            kept.select(incoming.columns)
+        )
+    sales = latest_sale_versions(incoming.where("sale_id IS NOT NULL").select(schemas.SALES_COLUMNS))
+    merged = sales.unionByName(incoming.where("sale_id IS NULL").select(schemas.SALES_COLUMNS))
+
+    merge = f"m{uuid.uuid4().hex}"
+    folder = f"{path}/rows/merge={merge}"
+    _with_bucket(merged, bucket_width).write.partitionBy(BUCKET).parquet(folder)
+    written = spark.read.schema(f"sale_id bigint, {BUCKET} bigint").parquet(folder).select(BUCKET).distinct()
+    _log_merge(spark, path, merge, written, starts_table)
     return read_silver_sales(spark, path)

@@ -19,6 +19,7 @@ A file source tracks files, not rows: the source must be append-only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,9 +98,12 @@ def stream_validated_ingest(
     Every row lands, unchanged, in exactly one of the two sinks.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_ok", valid_sale())
-        _write_batch(flagged.where("_ok").drop("_ok"), clean_sink, batch_id)
-        _write_batch(flagged.where("NOT _ok").drop("_ok"), quarantine_sink, batch_id)
+        flagged = batch.withColumn("_ok", valid_sale()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write_batch(flagged.where("_ok").drop("_ok"), clean_sink, batch_id)
+            _write_batch(flagged.where("NOT _ok").drop("_ok"), quarantine_sink, batch_id)
+        finally:
+            flagged.unpersist()
 
     query = (
         _source(spark, source, schemas.SALES, max_files_per_trigger)

@@ -71,6 +71,13 @@ def duck(sf001):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def duck_small(sf0001):
+    con = _duck_for(sf0001)
+    yield con
+    con.close()
+
+
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     con = _duck_for(odd_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesflow import schemas
 from salesflow.operators import features
+from salesflow.operators.quality import latest_sale_versions
 from salesflow.plans import bronze as bronze_jobs
 from salesflow.plans import history as history_jobs
 from salesflow.sources import bronze as bronze_table
@@ -175,13 +176,45 @@ def test_upsert_merge_idempotent(spark, sf0001, scratch):
     upsert.upsert_load(spark, path, rows.where("load_id between 36 and 40"), replace=True, bucket_width=40)
     once = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41"), bucket_width=40))
     twice = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id = 41"), bucket_width=40))
-    assert len([p for p in os.listdir(path) if p.startswith("sale_bucket=")]) > 3
+    ranges = [p for merge in os.listdir(f"{path}/rows") for p in os.listdir(f"{path}/rows/{merge}")]
+    assert len({p for p in ranges if p.startswith("sale_bucket=")}) > 3
     assert_same_bag(twice, once)
-    from salesflow.operators.quality import latest_sale_versions
-
     assert_same_bag(once, spark_rows(latest_sale_versions(rows.where("load_id between 36 and 41"))))
 
 
+def test_upsert_survives_a_stop_before_its_log_entry(spark, sf0001, scratch, monkeypatch):
+    rows = read_table(spark, sf0001, "phone_sales")
+    path, load = f"{scratch}/silver_sales", rows.where("load_id = 41")
+    before = spark_rows(upsert.upsert_load(spark, path, rows.where("load_id between 36 and 40"), bucket_width=40))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(upsert, "_log_merge", stop)
+        upsert.upsert_load(spark, path, load, bucket_width=40)
+    assert_same_bag(spark_rows(upsert.read_silver_sales(spark, path)), before)
+    merged = spark_rows(upsert.upsert_load(spark, path, load, bucket_width=40))
+    assert_same_bag(merged, spark_rows(latest_sale_versions(rows.where("load_id between 36 and 41"))))
+    assert_same_bag(spark_rows(upsert.upsert_load(spark, path, load.limit(0))), merged)
+
+
+def test_upsert_keeps_every_row_without_a_sale_id(spark, sf0001, scratch):
+    sales = read_table(spark, sf0001, "phone_sales")
+    entries = bronze_table.conform_manual_entries(read_table(spark, sf0001, "manual_entries"), 61)
+    path = f"{scratch}/silver_sales"
+    upsert.upsert_load(spark, path, sales.where("load_id = 36"))
+    for _ in range(2):
+        table = upsert.upsert_load(spark, path, entries)
+        assert table.where("sale_id IS NULL").count() == entries.count() > 1
+    upsert.upsert_load(spark, path, entries.withColumn("load_id", F.lit(62).cast("bigint")))
+    assert upsert.read_silver_sales(spark, path).where("sale_id IS NULL").count() == 2 * entries.count()
+
+
+def test_load_change_feed(spark, sf0001, duck_small):
+    assert_matches_sql(history_jobs.load_change_feed(spark, sf0001), duck_small, history.LOAD_CHANGE_FEED_SQL)
+
+
 def test_features_as_of_latest_equals_features_of_snapshot(spark, sf0001):
     rows, loads = read_table(spark, sf0001, "phone_sales"), read_table(spark, sf0001, "sales_loads")
     a = history_jobs.customer_features_as_of(spark, sf0001, 50)

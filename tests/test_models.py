@@ -125,14 +125,33 @@ def test_weekly_retrain_report(spark, sf0001, scratch):
     assert PipelineModel.load(row.model_path) is not None
 
 
-def test_score_with_best_model_uses_loadable_run(spark, sf0001, scratch):
-    scored = propensity.score_with_best_model(spark, sf0001, warehouse=f"{scratch}/wh")
-    rows = scored.collect()
-    runs = {r.run_id for r in tracking.read_runs(spark, f"{scratch}/wh/run_metrics").collect()}
-    assert {r.run_id for r in rows} <= runs
+def test_classifier_runs_are_tracked_and_the_best_one_scores(spark, sf0001, scratch):
+    table, logged = f"{scratch}/runs", read_table(spark, sf0001, "model_runs")
+    new = propensity.track_classifier_runs(spark, sf0001, "exp", table).collect()
+    assert {(r.experiment, r.run_name) for r in new} == {("exp", "Logistic_Regression"), ("exp", "Random_Forest")}
+    earlier = tracking.read_runs(spark, table).where(~F.col("run_id").isin([r.run_id for r in new]))
+    assert_same_bag(spark_rows(earlier), spark_rows(logged))
+    labelled = training.training_set(read_table(spark, sf0001, "phone_sales"), threshold=50000)
+    for run in new:
+        auc = models.holdout_auc(PipelineModel.load(run.model_path), models.split(labelled)[1])
+        assert auc == pytest.approx(run.value)
+
+    rows = propensity.score_with_best_model(spark, sf0001, table).collect()
+    assert {r.run_id for r in rows} == {min(new, key=lambda r: (-r.value, r.logged_at)).run_id}
     _check_probabilities(rows)
-    assert len(rows) == read_table(spark, sf0001, "phone_sales").where("customer_id IS NOT NULL").select(
-        "customer_id").distinct().count()
+    customers = read_table(spark, sf0001, "phone_sales").where("customer_id IS NOT NULL").select("customer_id")
+    assert len(rows) == customers.distinct().count()
+    with pytest.raises(ValueError):
+        propensity.score_with_best_model(spark, sf0001)
+
+
+def test_monthly_tuning_scores_with_the_tracked_winner(spark, sf0001, scratch):
+    table = f"{scratch}/runs"
+    rows = propensity.monthly_tuning_job(spark, sf0001, table, trees=(5,), depths=(2, 3)).collect()
+    _check_probabilities(rows)
+    run = tracking.read_runs(spark, table).where("run_name = 'monthly_tuning'").first()
+    settings = {f"numTrees={r.num_trees};maxDepth={r.max_depth};seed=42" for r in rows}
+    assert settings == {run.params} and run.model_path
 
 
 def test_held_out_accuracy(spark, sf001):
