@@ -47,16 +47,17 @@ def canonical_models(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _key_sql(column: str) -> str:
+def key_sql(column: str) -> str:
+    """``model_key`` as DuckDB SQL."""
     collapsed = f"regexp_replace({column}, '[\\s\\x{{00A0}}\\x{{2007}}\\x{{202F}}]+', ' ', 'g')"
     return f"lower(regexp_replace({collapsed}, '^ | $', '', 'g'))"
 
 
 # Reference SQL: every typed model spelling with its catalog entry.
 CANONICAL_MODELS_SQL = f"""
-WITH t AS (SELECT mobile_model, count(*) AS sale_rows, {_key_sql('mobile_model')} AS k
+WITH t AS (SELECT mobile_model, count(*) AS sale_rows, {key_sql('mobile_model')} AS k
            FROM phone_sales WHERE mobile_model IS NOT NULL GROUP BY mobile_model),
-     c AS (SELECT {_key_sql('model_name')} AS k, min(model_name) AS model_name FROM phone_models GROUP BY 1),
+     c AS (SELECT {key_sql('model_name')} AS k, min(model_name) AS model_name FROM phone_models GROUP BY 1),
      c2 AS (SELECT c.k, c.model_name, p.brand, p.tier FROM c JOIN phone_models p ON p.model_name = c.model_name)
 SELECT t.mobile_model, c2.model_name, c2.brand, c2.tier, c2.model_name IS NOT NULL AS matched,
        CAST(t.sale_rows AS BIGINT) AS sale_rows

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import features, quality
+from salesflow import schemas
+from salesflow.operators import features, quality, unified
 from salesflow.session import fresh_folder
+from salesflow.sources import csv_lines
 from salesflow.sources.tables import overwrite_table, read_table
 
 
@@ -51,3 +53,17 @@ def clean_sales(
 def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale_id, its most recently ingested version."""
     return quality.latest_sale_versions(read_table(spark, data_dir, "phone_sales"))
+
+
+def unified_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the silver sales table, every sale of all three sources once; malformed export lines go to a quarantine."""
+    target = target or fresh_folder(spark, "silver_sales")
+    good, bad = csv_lines.parse_sale_lines(read_table(spark, data_dir, "sale_csv_lines"))
+    overwrite_table(bad, f"{target.rstrip('/')}_quarantine", schemas.CSV_QUARANTINE)
+    till, entries, catalog = (read_table(spark, data_dir, t) for t in ("phone_sales", "manual_entries", "phone_models"))
+    return overwrite_table(unified.unified_sales(till, good, entries, catalog), target)
+
+
+def monthly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales report per phone brand over the silver sales table."""
+    return unified.monthly_brand_sales(unified_sales(spark, data_dir), read_table(spark, data_dir, "phone_models"))

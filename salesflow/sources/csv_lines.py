@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow import schemas
+from salesflow.session import checkpointed
 
 # The header line of every export, as the stores write it.
 HEADER = "sale_ref,sold_at,store_id,customer_id,customer_name,gender,mobile_model,units,price,payment"
@@ -111,7 +112,8 @@ def parse_sale_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The parsed row leaves the projections through ``inline``; a generator is
     a barrier that keeps the good/bad filters from being pushed below the
-    parsing, which would inline every field expression into the filter.
+    parsing, which would inline every field expression into the filter. The
+    parsed rows are checkpointed, so both results come from one parse.
     """
     staged = _parse_columns(lines).where(~F.col("_skip"))
     parsed = staged.select(
@@ -137,6 +139,7 @@ def parse_sale_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
         )
     )
+    parsed = checkpointed(parsed)
     good = parsed.where(F.col("reason").isNull()).select([f.name for f in schemas.CSV_SALES.fields])
     bad = parsed.where(F.col("reason").isNotNull()).select([f.name for f in schemas.CSV_QUARANTINE.fields])
     return good, bad

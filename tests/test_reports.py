@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow import schemas
-from salesflow.operators import conformance, features, quality, reports
+from salesflow.operators import conformance, features, quality, reports, unified
 from salesflow.plans import reports as report_jobs
 from salesflow.plans import silver as silver_jobs
 from tests.helpers import assert_matches_sql, spark_rows
@@ -31,6 +31,8 @@ from tests.helpers import assert_matches_sql, spark_rows
         (report_jobs.shared_scan_reports, reports.SHARED_SCAN_REPORTS_SQL),
         (report_jobs.shopper_spend, reports.SHOPPER_SPEND_SQL),
         (report_jobs.canonical_models, conformance.CANONICAL_MODELS_SQL),
+        (silver_jobs.unified_sales, unified.UNIFIED_SALES_SQL),
+        (silver_jobs.monthly_brand_sales, unified.MONTHLY_BRAND_SALES_SQL),
     ],
 )
 def test_matches_reference_sql(spark, sf001, duck, job, sql):
@@ -45,6 +47,8 @@ def test_matches_reference_sql(spark, sf001, duck, job, sql):
         (silver_jobs.latest_sale_versions, quality.LATEST_SALE_VERSIONS_SQL),
         (report_jobs.null_counts, reports.NULL_COUNTS_SQL),
         (report_jobs.shopper_spend, reports.SHOPPER_SPEND_SQL),
+        (silver_jobs.unified_sales, unified.UNIFIED_SALES_SQL),
+        (silver_jobs.monthly_brand_sales, unified.MONTHLY_BRAND_SALES_SQL),
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
