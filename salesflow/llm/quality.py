@@ -20,6 +20,7 @@ result. Repeated rows are judged alike, each on its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +67,25 @@ def _covered_length(starts: Column) -> Column:
 
 def text_measures(text: Column) -> Column:
     """Counts over one whole text, as a struct."""
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+    def measures(parts: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
+        length = F.aggregate(words, F.lit(0).cast("long"), lambda total, w: total + F.length(w))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            length.alias("word_chars"),
+            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            F.size(lines).cast("long").alias("n_lines"),
+            F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+            F.regexp_count(text, F.lit(r"\p{L}")).cast("long").alias("n_letters"),
+            F.regexp_count(text, F.lit(r"[.!?,;:]{2}")).cast("long").alias("n_mark_runs"),
+            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
+        )
+
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    length = F.aggregate(F.transform(words, lambda w: F.length(w).cast("long")), F.lit(0).cast("long"), lambda a, x: a + x)
-    return F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        length.alias("word_chars"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        F.regexp_count(text, F.lit(r"\p{L}")).cast("long").alias("n_letters"),
-        F.regexp_count(text, F.lit(r"[.!?,;:]{2}")).cast("long").alias("n_mark_runs"),
-        _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
-    )
+    return _let(F.struct(words.alias("words"), lines.alias("lines")), measures)
 
 
 def _vote(good: Column, poor: Column) -> Column:
@@ -141,15 +147,14 @@ def estimate_posteriors(patterns: dict[tuple[int, ...], int], rounds: int = 50)
     return posterior
 
 
-def quality_probability(judged: DataFrame, votes: str = "votes") -> Column:
-    """Posterior probability of being good, as an expression over the vote column of ``judged``."""
+def quality_probability(judged: DataFrame, votes: str = "votes") -> Callable[[Column], Column]:
+    """Posterior probability of being good, as a function of a vote pattern that ``judged`` holds."""
     counted = judged.groupBy(votes).count().collect()  # at most 3**rules rows
     posterior = estimate_posteriors({tuple(r[0]): r[1] for r in counted})
     if not posterior:
-        return F.lit(None).cast("double")
-    key = F.array_join(F.col(votes).cast("array<string>"), ",")
+        return lambda pattern: F.lit(None).cast("double")
     pairs = [F.lit(x) for p, q in sorted(posterior.items()) for x in (",".join(map(str, p)), q)]
-    return F.try_element_at(F.create_map(*pairs), key)
+    return lambda pattern: F.try_element_at(F.create_map(*pairs), F.array_join(pattern.cast("array<string>"), ","))
 
 
 def quality_report(docs: DataFrame, checkpoint) -> DataFrame:
@@ -159,7 +164,7 @@ def quality_report(docs: DataFrame, checkpoint) -> DataFrame:
     """
     judged = checkpoint(with_votes(docs.select("doc_id", "text")).select("row.doc_id", "measures", "votes"))
     failed = base_failed(F.col("measures"))
-    good = quality_probability(judged)
+    good = quality_probability(judged)(F.col("votes"))
     return judged.select(
         "doc_id",
         *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
@@ -174,5 +179,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 
     The vote counts and the filter each read the texts once; nothing is shuffled but the counts.
     """
-    judged = with_votes(docs)
-    return judged.where(~base_failed(F.col("measures")) & (quality_probability(judged) >= 0.5)).select("row.*")
+    probability = quality_probability(with_votes(docs))
+
+    def stays(m: Column) -> Column:
+        return ~base_failed(m) & (probability(F.array(*rule_votes(m))) >= 0.5)
+
+    return docs.where(_let(text_measures(whole_text()), stays))
