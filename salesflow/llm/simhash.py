@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.text import ids_and_texts
+from salesflow.llm.text import ids_and_texts, whole_text
 from salesflow.session import checkpointed
 
 SHINGLE_WORDS = 3
@@ -55,15 +55,15 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its fingerprint as a signed long, one row per row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *others: Column) -> DataFrame:
+    """``doc_id``, its fingerprint as a signed long and ``others``, one row per row of ``docs``."""
 
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return ids_and_texts(docs).select("doc_id", simhash("text").alias("fingerprint"))
+    return ids_and_texts(docs).select("doc_id", simhash("text").alias("fingerprint"), *others)
 
 
 def _segment_counts(bits: Column) -> Column:
@@ -133,17 +133,22 @@ def components(edges: DataFrame) -> DataFrame:
     return roots.union(links.select("a", "a").distinct().toDF("node", "root"))
 
 
+def _rooted(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with the ``root`` of its component and the smallest ``first`` of its rows."""
+    prints = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    roots = components(near_pairs(prints, max_bits))
+    return prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+        F.coalesce("root", "fingerprint").alias("root"), "fingerprint", "first"
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id linked to it."""
     marked = checkpointed(fingerprints(docs, shingle_words))
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_pairs(prints, max_bits))
-    rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        F.coalesce("root", "fingerprint").alias("root"), "fingerprint", "first_id"
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(marked, F.col("doc_id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -153,10 +158,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id of each component, columns unchanged; a repeated id stays once."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    stay = rows.join(kept, rows["id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return stay.withColumn("nth", first).where("nth = 1").select("row.*")
+    """``docs`` with one row of each component, columns unchanged.
+
+    The row with the smallest id stays; rows without an id come last, and those of
+    equal id are ordered by fingerprint and text. Ids may repeat or be missing: a row
+    is found again by a digest of its id and text together.
+    """
+    digest = lambda doc_id, text: F.sha2(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(" "), text), 256)
+    marked = checkpointed(fingerprints(docs, shingle_words, digest(F.col("doc_id"), F.col("text")).alias("digest")))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "digest")
+    kept = _rooted(marked, place, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.digest")
+    rows = docs.select(F.struct("*").alias("row"), digest(F.col("doc_id").cast("long"), whole_text()).alias("digest"))
+    # Rows equal in id and text are thinned out before they are dealt by digest, so many of them do not meet in one task.
+    nth = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
+    single = rows.withColumn("nth", nth).where("nth = 1")
+    return single.join(kept, "digest", "left_semi").select("row.*")
