@@ -20,8 +20,9 @@ windows are grouped exactly; none is ever lost.
 
 Edge cases: a NULL text has no words, and neither has an empty one. A text
 shorter than a window is never changed. Rows with a NULL id come after all
-others. Rows that repeat an id are one document read twice and do not remove each
-other's words. An empty table gives an empty result. Only ``doc_id`` and
+others and are a document each. Rows equal in id and text are one document read
+twice and do not remove each other's words; different texts under one id are
+different documents. An empty table gives an empty result. Only ``doc_id`` and
 ``text`` are read.
 """
 
@@ -151,7 +152,7 @@ def _windows_to_settle(repeated) -> callable:
         bits = np.frombuffer(repeated.value, dtype=np.uint8)
         is_set = lambda cell: (bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1
         for batch in batches:
-            batch = batch.sort_values("doc_id", kind="stable", ignore_index=True)
+            batch = batch.sort_values(["doc_id", "version"], ignore_index=True)
             done = 0
             for block in blocks_of_words(batch["text"]):
                 part = batch.iloc[done : done + block.documents]
@@ -165,24 +166,30 @@ def _windows_to_settle(repeated) -> callable:
                 lead_of = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
                 doc = np.searchsorted(block.firsts, starts, side="right") - 1
                 offset = starts - block.firsts[doc]
-                ids = part["doc_id"].to_numpy()
+                ids, versions = part["doc_id"].to_numpy(), part["version"].to_numpy()
+                same = np.cumsum((np.diff(ids, prepend=ids[0]) != 0) | (np.diff(versions, prepend=versions[0]) != 0))
                 asks = np.zeros(len(starts), dtype=bool)
                 asks[order] = leads
                 gone = np.zeros(len(starts), dtype=bool)
-                gone[order] = (ids[doc[order]] != ids[doc[lead_of]]) | (offset[order] > offset[lead_of])
+                gone[order] = (same[doc[order]] != same[doc[lead_of]]) | (offset[order] > offset[lead_of])
                 cuts = np.searchsorted(doc, np.arange(block.documents + 1))
                 rows = []
-                for k, (doc_id, text) in enumerate(zip(ids, part["text"])):
+                for k, (doc_id, version, text) in enumerate(zip(ids, versions, part["text"])):
                     a, b = cuts[k], cuts[k + 1]
                     n_words = block.firsts[k + 1] - block.firsts[k]
                     if a == b:
-                        rows.append((doc_id, n_words, _digest(text.encode("utf-8", "surrogatepass").split()), None, [], [], []))
+                        digest = _digest(text.encode("utf-8", "surrogatepass").split())
+                        rows.append((doc_id, version, n_words, digest, None, [], [], []))
                         continue
                     ask, lost = asks[a:b], gone[a:b]
                     rows.append(
-                        (doc_id, n_words, None, text, hashes[a:b][ask].view(np.int64), offset[a:b][ask], offset[a:b][lost])
+                        (
+                            doc_id, version, n_words, None, text,
+                            hashes[a:b][ask].view(np.int64), offset[a:b][ask], offset[a:b][lost],
+                        )
                     )
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "kept_sha256", "text", "asked", "asked_at", "gone"])
+                names = ["doc_id", "version", "n_words", "kept_sha256", "text", "asked", "asked_at", "gone"]
+                yield pd.DataFrame(rows, columns=names)
 
     return run
 
@@ -219,28 +226,30 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     where nothing was removed, as the document then stays as it is.
     """
     spark = docs.sparkSession
-    texts = ids_and_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)))
+    # A document is known by its id and version together: its text's hash, or the row's own number where there is no id.
+    version = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
+    texts = ids_and_texts(docs).select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text", version.alias("version"))
     repeated = spark.sparkContext.broadcast(repeated_cells(texts))
     schema = (
-        "doc_id long, n_words long, kept_sha256 string, text string, "
+        "doc_id long, version long, n_words long, kept_sha256 string, text string, "
         "asked array<long>, asked_at array<int>, gone array<int>"
     )
     folder = fresh_folder(spark, "windows")
     texts.mapInPandas(_windows_to_settle(repeated), schema).write.option("compression", "zstd").parquet(folder)
     marked = spark.read.schema(schema).parquet(folder)
-    asked = marked.where(F.size("asked") > 0).select("doc_id", F.inline(F.arrays_zip("asked", "asked_at")))
-    place = F.struct("doc_id", "asked_at")
+    asked = marked.where(F.size("asked") > 0).select("doc_id", "version", F.inline(F.arrays_zip("asked", "asked_at")))
+    place = F.struct("doc_id", "version", "asked_at")
     earliest = F.min(place).over(Window.partitionBy("asked"))
     found = (
         asked.withColumn("earliest", earliest)
         .where(place > F.col("earliest"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("asked_at").alias("found"))
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("asked_at").alias("found"))
     )
     rebuilt = (
         marked.where("text IS NOT NULL")
-        .select("doc_id", "n_words", "text", "gone")
-        .join(found, "doc_id", "left")
+        .select("doc_id", "version", "n_words", "text", "gone")
+        .join(found, ["doc_id", "version"], "left")
         .mapInPandas(
             _without_repeats, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
         )
