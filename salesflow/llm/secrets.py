@@ -1,7 +1,7 @@
 """Secret scan: fixed patterns, and strings that compression finds novel.
 
-Patterns find credentials of a known form. Beyond them, a long unbroken string
-that stands near a word such as ``key`` or ``bearer`` is measured by compression:
+Patterns find credentials of a known form. Beyond them, every long unbroken string
+that stands near a word such as ``token`` or ``bearer`` is measured by compression:
 zstandard, primed with a dictionary of usual identifiers, compresses the text
 around the candidate with and without it. The bytes that the candidate adds, per
 character, tell how new it is. Names, paths and words that the context repeats
@@ -33,12 +33,18 @@ HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 NAMES = ("passw", "secret", "token", "api_key", "apikey")
 
 #: Words near which a novel string is suspicious.
-SENSITIVE = re.compile(
-    r"(?:credential|private[ _-]?key|access[ _-]?key|client[ _-]?key|bearer|authorization|auth|signature|passphrase)[^\n]{0,24}?"
-    r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,200})(?![A-Za-z0-9+/_=-])",
-    re.ASCII | re.IGNORECASE,
+SENSITIVE = (
+    r"(?:credential|private[ _-]?key|access[ _-]?key|client[ _-]?key|api[ _-]?key|bearer|authorization|auth|signature"
+    r"|passphrase|password|passwd|secret|token)"
 )
-SENSITIVE_NAMES = ("credential", "key", "bearer", "auth", "signature", "passphrase")
+SENSITIVE_NAMES = ("credential", "key", "bearer", "auth", "signature", "passphrase", "passw", "secret", "token")
+NAMED = re.compile(SENSITIVE, re.ASCII | re.IGNORECASE)
+REACH = 24
+LONGEST_NAME = 13
+NAMED_BEFORE = re.compile(rf"{SENSITIVE}.{{0,{REACH}}}\Z", re.ASCII | re.IGNORECASE | re.DOTALL)
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: The last line of a wrapped key may be short.
+LAST_LINE = re.compile(r"(?:\s|\\[rn])+[A-Za-z0-9+/]{1,19}={0,2}(?=(?:\s|\\[rn])+-----END)")
 
 #: Usual identifiers and code, for the compressor to know beforehand.
 IDENTIFIERS = (
@@ -79,17 +85,31 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, str, int]], novelty: Novelty) -> list[tuple[int, str, int]]:
-    """Incompressible strings in a sensitive context that no span of ``known`` touches."""
+    """Incompressible strings in a sensitive context that no span of ``known`` touches.
+
+    The context is a sensitive word shortly before the string, or in the name that it
+    is assigned to. A secret found is context for what follows it, so all
+    lines of a wrapped key and all parts of a dotted token are looked at.
+    """
     folded = text.lower()
     if not any(name in folded for name in SENSITIVE_NAMES):
         return []
-    found = []
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
+    found, last = [], -REACH - 1
+    for m in UNBROKEN.finditer(text):
+        start, end = m.span()
+        near = start - last <= REACH or NAMED_BEFORE.search(text, max(0, start - REACH - LONGEST_NAME), start)
+        name, _, value = m[0].partition("=")
+        if len(value) >= 20 and NAMED.search(name):
+            start, near = end - len(value), True
+        if not near:
+            continue
         if any(s < end and start < e for s, _, e in known):
+            last = end
             continue
-        if novelty(text[max(0, start - CONTEXT) : start], m[1], text[end : end + CONTEXT]) >= MIN_BYTES_PER_CHAR:
-            found.append((start, "novel", end))
+        if novelty(text[max(0, start - CONTEXT) : start], text[start:end], text[end : end + CONTEXT]) >= MIN_BYTES_PER_CHAR:
+            tail = LAST_LINE.match(text, end)
+            last = tail.end() if tail else end
+            found.append((start, "novel", last))
     return found
 
 
