@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import exact_dedup, language, mixing, pieces, quality, scoring, secrets, simhash, substrings, token_files
+from salesflow.llm import (
+    collocations, exact_dedup, language, mixing, personal, pieces, quality, scoring, secrets, simhash, substrings, token_files,
+)
 from salesflow.session import checkpointed, fresh_folder
 from salesflow.sources.tables import read_table
 
@@ -80,3 +82,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document and whether it stays."""
     return quality.quality_report(documents(spark, data_dir), checkpointed)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two or three words in each language."""
+    return collocations.mine_collocations(documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return personal.scan_personal_data(documents(spark, data_dir))
