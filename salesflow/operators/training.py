@@ -85,22 +85,12 @@ def assemble_features(
 ) -> DataFrame:
     """Pack the feature columns, in order, into one ML vector column.
 
-    A NULL feature raises an error when the rows are computed; NaN is
-    carried into the vector as NaN.
+    A NULL feature becomes NaN, never 0, so every row stays and can be imputed later.
     """
-    cols = list(cols)
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    # The guard sits inside every assembled input, so the optimizer cannot
-    # prune it while the vector is used.
-    guard = F.raise_error(F.lit("NULL feature value in assemble_features"))
     inputs = [f"_in_{i}" for i in range(len(cols))]
-    guarded = labelled.select(
-        "*", *[F.when(any_null, guard).otherwise(F.col(c).cast("double")).alias(n) for c, n in zip(cols, inputs)]
-    )
+    present = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(n) for c, n in zip(cols, inputs)]
     assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
-    return assembler.transform(guarded).drop(*inputs)
+    return assembler.transform(labelled.select("*", *present)).drop(*inputs)
 
 
 def features_as_array(assembled: DataFrame, column: str = "features") -> DataFrame:
@@ -184,14 +174,12 @@ SELECT f.*, CAST(CASE WHEN a.later > 50000 AND NOT isnan(a.later) THEN 1 ELSE 0
 FROM f LEFT JOIN a ON f.customer_id = a.customer_id
 """
 
-# Reference SQL: the feature vector of each labelled customer with complete features.
+# Reference SQL: the feature vector of each labelled customer, NaN where a feature is missing.
 ASSEMBLE_FEATURES_SQL = f"""
 WITH t AS ({TRAINING_SET_SQL})
 SELECT customer_id,
-       [CAST(total_transactions AS DOUBLE), CAST(total_quantity AS DOUBLE), total_spent, avg_price,
-        CAST(unique_models_purchased AS DOUBLE)] AS features,
+       [coalesce(CAST(f AS DOUBLE), 'nan'::DOUBLE) FOR f IN
+        [total_transactions, total_quantity, total_spent, avg_price, unique_models_purchased]] AS features,
        purchased
 FROM t
-WHERE total_transactions IS NOT NULL AND total_quantity IS NOT NULL AND total_spent IS NOT NULL
-  AND avg_price IS NOT NULL AND unique_models_purchased IS NOT NULL
 """

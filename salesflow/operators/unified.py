@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.expressions import utc_wall_clock
 from salesflow.operators.conformance import key_sql, model_key
 from salesflow.operators.quality import LATEST_SALE_VERSIONS_SQL, latest_sale_versions
 from salesflow.sources.csv_lines import CSV_SALES_INGEST_SQL
@@ -50,7 +51,7 @@ def monthly_brand_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     Sales are summed per month and model before the catalog is joined. Revenue is
     summed in decimals, so it is exact to the cent; NULL and NaN prices are left out.
     """
-    month = F.trunc("sold_at", "month")
+    month = F.trunc(utc_wall_clock(sales, "sold_at"), "month")
     per_model = sales.where(F.col("sold_at").isNotNull()).groupBy(month.alias("first_day"), "model_id").agg(
         F.sum(F.col("price").try_cast("decimal(18,2)")).alias("revenue"), F.sum("units").alias("units")
     )

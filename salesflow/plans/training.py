@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.operators import monitoring, training
-from salesflow.schemas import FEATURE_COLUMNS
 from salesflow.sources.tables import read_table
 
 
@@ -40,17 +38,9 @@ def train_test_split(
 
 
 def assemble_features(spark: SparkSession, data_dir: str, threshold: float = 50000) -> DataFrame:
-    """The five features of each labelled customer as one numeric vector.
-
-    Customers whose prices or units are all missing have a NULL feature,
-    which the assembler rejects; they are left out of its input here (the
-    model pipelines impute them instead).
-    """
+    """The five features of each labelled customer as one numeric vector; a missing feature is NaN."""
     labelled = training.training_set(_sales(spark, data_dir), threshold=threshold)
-    complete = F.lit(True)
-    for c in FEATURE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    assembled = training.assemble_features(labelled.where(complete))
+    assembled = training.assemble_features(labelled)
     return training.features_as_array(assembled).select("customer_id", "features", "purchased")
 
 

@@ -5,7 +5,7 @@ per ``load_id`` so that one load can be replaced on its own: appending load
 ``k`` overwrites only folder ``k`` (dynamic partition overwrite), which makes
 a rerun, or a resume after a failure part-way, leave every row exactly once.
 An ``overwrite`` load replaces the whole table. Each completed load leaves
-one audit row ``(load_id, operation, base_load_id, loaded_at,
+one audit row per source ``(load_id, operation, base_load_id, loaded_at,
 source_path)``, written after the rows.
 """
 
@@ -128,12 +128,7 @@ def append_load(
         [(load_id, operation, base_load_id, loaded_at or dt.datetime.now(dt.timezone.utc), source_path)],
         schemas.SALES_LOADS,
     )
-    (
-        record.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(audit)
-    )
+    _by_load(record, source).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(audit)
     return read_bronze(spark, bronze)
 
 

@@ -40,9 +40,10 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # comma), so every match consumes a separator and an empty first field
 # cannot produce an empty match that skips the next field.
 _SPLIT = rf",({_FIELD})"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# \z is the very end of the text; $ would also match before a last line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _clean_line(line: Column) -> Column:

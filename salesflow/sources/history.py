@@ -239,6 +239,21 @@ FROM c
 """
 
 
+def first_load_holding(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each load number found in ``rows``: the first logged load whose snapshot holds its rows.
+
+    Columns: load_id, appears_in, base_load_id. A load missing from the log shows up in
+    the next logged one. Numbers that no snapshot holds are left out. There is one row per
+    load, so the running search over them is small.
+    """
+    logged = loads.select("load_id", F.struct(F.col("load_id").alias("appears_in"), "base_load_id").alias("logged"))
+    found = rows.select("load_id").distinct().withColumn("logged", F.lit(None).cast(logged.schema["logged"].dataType))
+    numbers = found.union(logged).groupBy("load_id").agg(F.max("logged").alias("logged"))
+    next_logged = F.last("logged", ignorenulls=True).over(Window.orderBy(F.col("load_id").desc()))
+    held = numbers.select("load_id", next_logged.alias("logged")).select("load_id", "logged.*")
+    return held.where(F.col("base_load_id") <= F.col("load_id"))
+
+
 def load_change_feed(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Which sales each load inserted, updated or deleted.
 
@@ -247,35 +262,34 @@ def load_change_feed(rows: DataFrame, loads: DataFrame) -> DataFrame:
     per sale finds the changes in one pass. A load that starts a new base is
     compared with the last versions under the base before it.
     """
-    version = F.struct("ingested_at", "load_id")
     per_load = (
         rows.select("load_id", "sale_id", "ingested_at")
-        .join(loads.select("load_id", "base_load_id"), "load_id")
-        .groupBy("base_load_id", "sale_id", "load_id")
-        .agg(F.max("ingested_at").alias("ingested_at"))
-    )
-    so_far = Window.partitionBy("base_load_id", "sale_id").orderBy("load_id")
-    stepped = per_load.withColumn("version", F.max(version).over(so_far)).withColumn(
-        "before", F.lag("version").over(so_far)
+        .join(first_load_holding(rows, loads), "load_id")
+        .groupBy("base_load_id", "sale_id", "appears_in")
+        .agg(F.max(F.struct("ingested_at", "load_id")).alias("own"))
     )
-    changed = stepped.where(F.col("before").isNull() | (F.col("version") != F.col("before")))
-    starts = F.col("load_id") == F.col("base_load_id")
+    so_far = Window.partitionBy("base_load_id", "sale_id").orderBy("appears_in")
+    stepped = per_load.withColumn("version", F.max("own").over(so_far)).withColumn("before", F.lag("version").over(so_far))
+
+    # One row per overwrite of the table: the load that starts it and the one that ends it.
+    openings = loads.groupBy("base_load_id").agg(F.min("load_id").alias("opening"))
+    openings = openings.withColumn("next_opening", F.lead("opening").over(Window.orderBy("opening")))
+    changed = stepped.where(F.col("before").isNull() | (F.col("version") != F.col("before"))).join(openings, "base_load_id")
+    starts = F.col("appears_in") == F.col("opening")
     later = changed.where(~starts).select(
-        "load_id",
+        F.col("appears_in").alias("load_id"),
         "sale_id",
         F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
         F.col("version.ingested_at").alias("ingested_at"),
     )
 
-    bases = loads.select("base_load_id").distinct()  # one row per overwrite of the table
-    following = bases.withColumn("next_base", F.lead("base_load_id").over(Window.orderBy("base_load_id")))
     replaced = (
         per_load.groupBy("base_load_id", "sale_id")
-        .agg(F.max(version).alias("replaced"))
-        .join(following.where("next_base IS NOT NULL"), "base_load_id")
-        .select(F.col("next_base").alias("load_id"), "sale_id", "replaced")
+        .agg(F.max("own").alias("replaced"))
+        .join(openings.where("next_opening IS NOT NULL"), "base_load_id")
+        .select(F.col("next_opening").alias("load_id"), "sale_id", "replaced")
     )
-    opening = changed.where(starts).select("load_id", "sale_id", "version").join(
+    opening = changed.where(starts).select(F.col("appears_in").alias("load_id"), "sale_id", "version").join(
         replaced, ["load_id", "sale_id"], "full"
     )
     change = (

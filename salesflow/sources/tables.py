@@ -170,9 +170,15 @@ def partitioned_write(
     return read_partitioned(df.sparkSession, path, df.schema)
 
 
+def _stored_copy(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # An empty copy has no file to take a schema from, so it is declared, the folder key included.
+    keys = [T.StructField(partition_key(f.name), T.StringType()) for f in schema.fields]
+    return spark.read.schema(T.StructType([*schema.fields, *keys])).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A copy written by ``partitioned_write``, with its original columns."""
-    return spark.read.parquet(path).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _stored_copy(spark, path, schema).select(schema.names)
 
 
 def read_partition(spark: SparkSession, path: str, schema: T.StructType, by: str, value) -> DataFrame:
@@ -181,12 +187,12 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, by: str
     The folder-key predicate is a partition filter, so only the matching
     folder is listed and scanned; NULL matches nothing.
     """
-    stored = spark.read.parquet(path)
+    stored = _stored_copy(spark, path, schema)
     if value is None:
         return read_partitioned(spark, path, schema).where(F.lit(False))
     wanted = F.lit(value).cast(schema[by].dataType)
     kept = stored.where((F.col(partition_key(by)) == F.concat(F.lit("v"), wanted.cast("string"))) & (F.col(by) == wanted))
-    return kept.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return kept.select(schema.names)
 
 
 def coalesce_partitions(df: DataFrame, n: int = 2) -> DataFrame:

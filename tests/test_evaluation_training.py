@@ -108,18 +108,13 @@ def test_split_laws(spark, sf001):
     assert all(a[r.customer_id] == r.is_train for r in alone)
 
 
-def test_assemble_rejects_null_and_keeps_nan(spark):
-    from pyspark.errors import PySparkException
-    from py4j.protocol import Py4JJavaError
-
-    ok = spark.createDataFrame([(1, 1, 2, float("nan"), 4.0, 5, 1)], "customer_id long, total_transactions long, "
-                               "total_quantity long, total_spent double, avg_price double, "
-                               "unique_models_purchased long, purchased int")
-    row = training.features_as_array(training.assemble_features(ok)).first()
-    assert row.features[0] == 1.0 and math.isnan(row.features[2])
-    bad = ok.withColumn("total_quantity", F.lit(None).cast("long"))
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        training.assemble_features(bad).collect()
+def test_assemble_keeps_missing_features_as_nan(spark):
+    columns = "customer_id long, total_transactions long, total_quantity long, total_spent double, avg_price double, "
+    rows = [(1, 1, 2, float("nan"), 4.0, 5, 1), (2, 1, None, None, None, 5, 0)]
+    labelled = spark.createDataFrame(rows, columns + "unique_models_purchased long, purchased int")
+    found = {r.customer_id: r.features for r in training.features_as_array(training.assemble_features(labelled)).collect()}
+    assert found[1][0] == 1.0 and [math.isnan(x) for x in found[1]] == [False, False, True, False, False]
+    assert [math.isnan(x) for x in found[2]] == [False, True, True, True, False]
 
 
 def test_label_edges(spark):
