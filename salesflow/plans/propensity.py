@@ -65,7 +65,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, runs: str | None = No
     result = models.forest_grid_search(fit_rows, valid_rows)
     trees, depth = result.best_params
     table = _runs_table(spark, data_dir, runs)
-    _track_model(result.best_model, valid_rows, table, "forest_grid_search", f"numTrees={trees};maxDepth={depth}")
+    track_model(result.best_model, valid_rows, table, "forest_grid_search", f"numTrees={trees};maxDepth={depth}")
     return result.table
 
 
@@ -136,7 +136,7 @@ def record_run_metrics(
     return tracking.record_run_metrics(scored, experiment, run_name, table, model=model, params=params)
 
 
-def _track_model(
+def track_model(
     model: PipelineModel,
     test: DataFrame,
     table: str,
@@ -160,8 +160,8 @@ def track_classifier_runs(
     train, test = _split(spark, data_dir)
     logistic = models.fit(train, models.logistic_regression())
     forest = models.fit(train, models.random_forest())
-    first = _track_model(logistic, test, table, "Logistic_Regression", "maxIter=100;regParam=0.0", experiment)
-    second = _track_model(forest, test, table, "Random_Forest", "numTrees=100;maxDepth=5;seed=42", experiment)
+    first = track_model(logistic, test, table, "Logistic_Regression", "maxIter=100;regParam=0.0", experiment)
+    second = track_model(forest, test, table, "Random_Forest", "numTrees=100;maxDepth=5;seed=42", experiment)
     return first.unionByName(second)
 
 
@@ -183,7 +183,7 @@ def monthly_tuning_job(
     num_trees, max_depth = best["num_trees"], best["max_depth"]
     model = models.fit(train, models.random_forest(num_trees, max_depth))
     params = f"numTrees={num_trees};maxDepth={max_depth};seed=42"
-    run = _track_model(model, test, table, "monthly_tuning", params).first()
+    run = track_model(model, test, table, "monthly_tuning", params).first()
     scored = models.score(PipelineModel.load(run["model_path"]), _scoring_rows(spark, data_dir))
     return scored.select(
         "customer_id",
@@ -223,7 +223,7 @@ def propensity_end_to_end(
     labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
-    _track_model(model, test, f"{warehouse}/run_metrics", "random_forest_100x5", "numTrees=100;maxDepth=5")
+    track_model(model, test, f"{warehouse}/run_metrics", "random_forest_100x5", "numTrees=100;maxDepth=5")
     scored = models.score(model, silver.where(F.col("customer_id").isNotNull()))
     gold = overwrite_table(models.gold_predictions(scored), f"{warehouse}/gold_customer_predictions")
     return top_by_probability(gold, k)
@@ -251,7 +251,7 @@ def weekly_retrain_job(
     labelled = training.label_features(silver, threshold=threshold)
     train, test = models.split(labelled)
     model = models.fit(train, models.random_forest())
-    run = _track_model(model, test, f"{warehouse}/run_metrics", "weekly_retrain", "numTrees=100;maxDepth=5")
+    run = track_model(model, test, f"{warehouse}/run_metrics", "weekly_retrain", "numTrees=100;maxDepth=5")
     scored = models.score(model, silver.where(F.col("customer_id").isNotNull()))
     gold = overwrite_table(models.gold_predictions(scored), f"{warehouse}/gold_customer_predictions")
     previous = metrics.best_run_per_experiment(read_table(spark, data_dir, "model_runs")).agg(F.max("auc")).first()[0]
