@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow import schemas
 from salesflow.session import fresh_folder
 from salesflow.sources.tables import read_path
-from salesflow.streaming import jobs
+from salesflow.streaming import jobs, stateful
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -54,3 +54,24 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, workspace: str | None
         f"{workspace}/checkpoint",
     )
     return jobs.read_batched(spark, f"{workspace}/good", schemas.CSV_SALES)
+
+
+def stream_store_daily_revenue(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, grace_days: int = 2
+) -> DataFrame:
+    """Daily revenue per store from the sales stream; rows after the grace period are kept aside."""
+    workspace = (workspace or fresh_folder(spark, "stream_store_daily_revenue")).rstrip("/")
+    stateful.stream_store_daily_revenue(
+        spark, table_glob(data_dir, "phone_sales"), f"{workspace}/days", f"{workspace}/late", f"{workspace}/checkpoint",
+        grace_days,
+    )
+    return stateful.read_daily_revenue(spark, f"{workspace}/days")
+
+
+def stream_sale_changes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """New sales and corrections from the sales stream, each once."""
+    workspace = (workspace or fresh_folder(spark, "stream_sale_changes")).rstrip("/")
+    stateful.stream_sale_changes(
+        spark, table_glob(data_dir, "phone_sales"), f"{workspace}/changes", f"{workspace}/checkpoint"
+    )
+    return stateful.read_sale_changes(spark, f"{workspace}/changes")
