@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow import schemas
-from salesflow.operators import features, quality, unified
+from salesflow.operators import features, names, quality, subtotals, summaries, unified
 from salesflow.session import fresh_folder
 from salesflow.sources import csv_lines
 from salesflow.sources.tables import overwrite_table, read_table
@@ -67,3 +67,29 @@ def unified_sales(spark: SparkSession, data_dir: str, target: str | None = None)
 def monthly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales report per phone brand over the silver sales table."""
     return unified.monthly_brand_sales(unified_sales(spark, data_dir), read_table(spark, data_dir, "phone_models"))
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and customers by region, brand and month of the silver sales table, with all subtotals."""
+    stores, catalog = read_table(spark, data_dir, "stores"), read_table(spark, data_dir, "phone_models")
+    return subtotals.sales_subtotals(unified_sales(spark, data_dir), stores, catalog)
+
+
+def load_range_profile(
+    spark: SparkSession, data_dir: str, ranges: DataFrame | None = None, stored: str | None = None
+) -> DataFrame:
+    """Distinct customers and price quantiles per range of loads, from one stored summary per load.
+
+    Ranges are those of ``ranges`` (first_load_id, last_load_id), by default each load's snapshot.
+    Loads that the folder ``stored`` has no summary of are summarized first.
+    """
+    sales, loads = read_table(spark, data_dir, "phone_sales"), read_table(spark, data_dir, "sales_loads")
+    held = summaries.add_summaries(sales, loads, stored or fresh_folder(spark, "load_summaries"))
+    if ranges is None:
+        ranges = loads.selectExpr("base_load_id AS first_load_id", "load_id AS last_load_id")
+    return summaries.profile_ranges(held, ranges)
+
+
+def match_shopper_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-keyed entries linked to the registered shopper whose name was typed."""
+    return names.match_shopper_names(read_table(spark, data_dir, "manual_entries"), read_table(spark, data_dir, "shoppers"))
