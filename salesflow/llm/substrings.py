@@ -4,19 +4,19 @@ Every run of ``WINDOW`` words that also starts earlier (in a document with a
 smaller id, or further up in the same one) is removed. Most windows occur once,
 so a count-min sketch first finds those that may repeat:
 
-1. Each task adds its part of the corpus to a sketch. What is counted is one
-   short shingle per window, the one with the smallest hash, which neighbouring
-   windows mostly share; equal windows choose equal shingles. The partial
-   sketches are merged slice by slice. Counts are never too low.
-2. Only windows whose estimate is two or more are grouped exactly, by a 64-bit
-   hash of all their words. A task settles repeats within a block of documents
-   itself and asks about the first occurrence only, so a passage found in a third
-   of all documents gives one row per block.
-3. Documents with repeated windows are rebuilt without them.
-
-The sketch has a fixed size, ``2**SKETCH_BITS`` cells, which bounds what is sent
-to every executor. A corpus too large for it makes estimates higher, so more
-windows are grouped exactly; none is ever lost.
+1. Documents are packed into compressed blocks of about a million words. Each block adds
+   its windows to the sketch. What is counted is one short shingle per window, the one
+   with the smallest hash, which neighbouring windows mostly share; equal windows choose
+   equal shingles. The sketch is as large as the corpus needs and merged slice by slice, each in
+   a task of its own; the slice then tells each block which of the block's own cells count two or more.
+   Counts are never too low, so no repeat is lost, and nothing is broadcast.
+2. Only windows whose estimate is two or more are grouped, by two 64-bit hashes of all
+   their words. A block settles its own repeats and asks about the first occurrence only, so a
+   passage found in a third of all documents gives one row per block.
+3. Blocks with repeated windows are unpacked without them.
+
+Two hashes together are taken for the words themselves: among 10^13 different windows, the chance that
+any two agree in both is below 10^-11.
 
 Edge cases: a NULL text has no words, and neither has an empty one. A text
 shorter than a window is never changed. Rows with a NULL id come after all
@@ -33,17 +33,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.text import blocks_of_words, ids_and_texts
+from salesflow.llm.text import WordBlock, blocks_of_words, ids_and_texts
 from salesflow.session import fresh_folder
 
 WINDOW = 20
 SHINGLE = 8
-SKETCH_BITS = 28
-SLICE_BITS = 22
+BLOCK_CHARS = 6_000_000
 LAST_ID = 2**63 - 1
 
 
@@ -95,128 +96,189 @@ def window_anchors(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return starts, lowest[starts], chosen
 
 
-def sketch_cells(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells that count an anchor, one in each half of the sketch."""
-    half = np.uint64(2 ** (SKETCH_BITS - 1))
-    mixed = anchors * np.uint64(0x94D049BB133111EB)
-    return (mixed >> np.uint64(8)) % half, (mixed >> np.uint64(36)) % half + half
+def sketch_cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two cells that count an anchor, one in each half of a sketch of ``2**bits`` cells."""
+    low = np.uint64(65 - bits)
+    first, second = (anchors * np.uint64(c) >> low for c in (0x94D049BB133111EB, 0xD6E8FEB86659FD93))
+    return first, second + np.uint64(2 ** (bits - 1))
 
 
-def _partial_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    packer = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        for block in blocks_of_words(batch["text"]):
-            _, _, anchors = window_anchors(block.hashes, block.ends)
-            cells = np.sort(np.concatenate(sketch_cells(anchors)))
-            slices = (cells >> np.uint64(SLICE_BITS)).astype(np.int64)
-            cuts = np.searchsorted(slices, np.arange(2 ** (SKETCH_BITS - SLICE_BITS) + 1))
-            rows = [
-                (nth, packer.compress(np.diff(cells[a:b], prepend=np.uint64(nth << SLICE_BITS)).astype("<u4").tobytes()))
-                for nth, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-                if b > a
-            ]
-            yield pd.DataFrame(rows, columns=["slice", "cells"])
-
-
-def _merged_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    unpacker, counts = zstandard.ZstdDecompressor(), {}
+def sketch_shape(chars: int) -> tuple[int, int]:
+    """Address bits of a sketch for a corpus of ``chars`` characters, and of one slice of it.
+
+    About one word in seven is an anchor, so at half a cell per character some 3 % of the cells are in use.
+    Slices stay within 2**27 cells, a byte each while they are merged.
+    """
+    bits = max(22, (chars // 2).bit_length())
+    return bits, min(27, max(22, bits - 10))
+
+
+def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents in the order of their ids, packed into one compressed value per block."""
+
+    def packed() -> pd.DataFrame:
+        docs = pd.concat(parts).sort_values(["doc_id", "version"], ignore_index=True)
+        batch = pa.RecordBatch.from_pandas(docs[["doc_id", "version", "text"]], preserve_index=False)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        number = (TaskContext.get().partitionId() << 33) + done
+        return pd.DataFrame({"block": [number], "chars": [held], "docs": [sink.getvalue().to_pybytes()]})
+
+    parts, held, done = [], 0, 0
     for batch in batches:
-        for nth, packed in zip(batch["slice"], batch["cells"]):
-            held = counts.setdefault(nth, np.zeros(2**SLICE_BITS, dtype=np.uint8))
-            cells = np.cumsum(np.frombuffer(unpacker.decompress(packed), dtype="<u4"))
-            again = np.diff(cells, prepend=-1) == 0
-            for some in (cells[~again], cells[again]):
-                held[some] = np.minimum(held[some] + 1, 2)
-    rows = [(nth, np.packbits(held >= 2).tobytes()) for nth, held in counts.items()]
-    yield pd.DataFrame(rows, columns=["slice", "repeated"])
-
-
-def repeated_cells(texts: DataFrame) -> bytes:
-    """One bit per cell of the merged sketch: whether it counts two or more."""
-    schema = "slice int, cells binary"
-    slices = 2 ** (SKETCH_BITS - SLICE_BITS)
-    parts = texts.select("text").mapInPandas(_partial_sketches, schema)
-    merged = parts.repartition(slices, "slice").mapInPandas(_merged_slices, "slice int, repeated binary")
-    held = {r["slice"]: r["repeated"] for r in merged.collect()}  # a fixed number of bytes in all
-    return b"".join(held.get(nth, bytes(2**SLICE_BITS // 8)) for nth in range(slices))
+        sizes = batch["text"].str.len().to_numpy()
+        while len(batch):
+            fits = max(1, int(np.searchsorted(np.cumsum(sizes), BLOCK_CHARS - held, side="right")))
+            parts.append(batch.iloc[:fits])
+            held += int(sizes[:fits].sum())
+            batch, sizes = batch.iloc[fits:], sizes[fits:]
+            if len(batch) or held >= BLOCK_CHARS:
+                yield packed()
+                parts, held, done = [], 0, done + 1
+    if parts:
+        yield packed()
 
 
-def _digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+def _unpacked(docs: bytes) -> tuple[pd.DataFrame, WordBlock]:
+    frame = pa.ipc.open_stream(docs).read_pandas()
+    return frame, next(blocks_of_words(frame["text"], most_words=2**62))
+
 
+def _cells_of_block(block: WordBlock, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sketch cells of a block, and whether it counts each more than once itself."""
+    _, _, anchors = window_anchors(block.hashes, block.ends)
+    cells, n = np.unique(np.concatenate(sketch_cells(anchors, bits)), return_counts=True)
+    return cells, n > 1
 
-def _windows_to_settle(repeated) -> callable:
-    """Task that finishes documents without repeats and lists the possible repeats of the others."""
 
+def _partial_sketches(bits: int, slice_bits: int) -> callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.frombuffer(repeated.value, dtype=np.uint8)
-        is_set = lambda cell: (bits[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1
+        packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            batch = batch.sort_values(["doc_id", "version"], ignore_index=True)
-            done = 0
-            for block in blocks_of_words(batch["text"]):
-                part = batch.iloc[done : done + block.documents]
-                done += block.documents
-                starts, anchors, _ = window_anchors(block.hashes, block.ends)
-                first, second = sketch_cells(anchors)
-                starts = starts[(is_set(first) & is_set(second)) == 1]
-                hashes = run_hashes(block.hashes, WINDOW)[starts] if len(starts) else block.hashes[:0]
-                order = np.argsort(hashes, kind="stable")
-                leads = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-                lead_of = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
-                doc = np.searchsorted(block.firsts, starts, side="right") - 1
-                offset = starts - block.firsts[doc]
-                ids, versions = part["doc_id"].to_numpy(), part["version"].to_numpy()
-                same = np.cumsum((np.diff(ids, prepend=ids[0]) != 0) | (np.diff(versions, prepend=versions[0]) != 0))
-                asks = np.zeros(len(starts), dtype=bool)
-                asks[order] = leads
-                gone = np.zeros(len(starts), dtype=bool)
-                gone[order] = (same[doc[order]] != same[doc[lead_of]]) | (offset[order] > offset[lead_of])
-                cuts = np.searchsorted(doc, np.arange(block.documents + 1))
+            for number, docs in zip(batch["block"], batch["docs"]):
+                cells, again = _cells_of_block(_unpacked(docs)[1], bits)
+                slices = (cells >> np.uint64(slice_bits)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(slices, prepend=-1))
                 rows = []
-                for k, (doc_id, version, text) in enumerate(zip(ids, versions, part["text"])):
-                    a, b = cuts[k], cuts[k + 1]
-                    n_words = block.firsts[k + 1] - block.firsts[k]
-                    if a == b:
-                        digest = _digest(text.encode("utf-8", "surrogatepass").split())
-                        rows.append((doc_id, version, n_words, digest, None, [], [], []))
-                        continue
-                    ask, lost = asks[a:b], gone[a:b]
-                    rows.append(
-                        (
-                            doc_id, version, n_words, None, text,
-                            hashes[a:b][ask].view(np.int64), offset[a:b][ask], offset[a:b][lost],
-                        )
-                    )
-                names = ["doc_id", "version", "n_words", "kept_sha256", "text", "asked", "asked_at", "gone"]
-                yield pd.DataFrame(rows, columns=names)
+                for a, b in zip(starts, [*starts[1:], len(cells)]):
+                    inside = (cells[a:b] & np.uint64(2**slice_bits - 1)).astype("<u4")
+                    steps = packer.compress(np.diff(inside, prepend=inside[:1]).tobytes())
+                    rows.append((slices[a], number, int(inside[0]), b - a, steps, np.packbits(again[a:b]).tobytes()))
+                if rows:
+                    yield pd.DataFrame(rows, columns=["slice", "block", "first", "size", "steps", "again"])
+
+    return run
+
+
+def _repeated_cells(slice_bits: int) -> callable:
+    """Task that merges slices one after another and answers every block: which of its cells count two or more."""
+
+    def answers(nth: int, parts: list[tuple]) -> pd.DataFrame:
+        unpacker = zstandard.ZstdDecompressor()
+        read = lambda first, steps: first + np.cumsum(np.frombuffer(unpacker.decompress(steps), dtype="<u4"), dtype=np.int64)
+        counts = np.zeros(2**slice_bits, dtype=np.uint8)
+        for _, first, size, steps, again in parts:
+            cells = read(first, steps)
+            more = 1 + np.unpackbits(np.frombuffer(again, dtype=np.uint8), count=size)
+            counts[cells] = np.minimum(counts[cells] + more, 2)
+        rows = [(block, nth, np.packbits(counts[read(first, steps)] > 1).tobytes()) for block, first, _, steps, _ in parts]
+        return pd.DataFrame(rows, columns=["block", "slice", "repeated"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts = None, []
+        for batch in batches:
+            for nth, *part in batch[["slice", "block", "first", "size", "steps", "again"]].itertuples(index=False):
+                if nth != current and parts:
+                    yield answers(current, parts)
+                    parts = []
+                current = nth
+                parts.append(part)
+        if parts:
+            yield answers(current, parts)
+
+    return run
+
+
+def _windows_to_settle(bits: int, slice_bits: int) -> callable:
+    """Task that lists the windows of a block that may occur in others, each once.
+
+    ``also`` has the word numbers where the block repeats the window itself, which settles those.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, docs, answers in zip(batch["block"], batch["docs"], batch["answers"]):
+                frame, block = _unpacked(docs)
+                cells, _ = _cells_of_block(block, bits)
+                sizes = np.bincount((cells >> np.uint64(slice_bits)).astype(np.int64))
+                flags = [
+                    np.unpackbits(np.frombuffer(a["repeated"], dtype=np.uint8), count=sizes[a["slice"]])
+                    for a in sorted(answers, key=lambda a: a["slice"])
+                ]
+                repeated = np.concatenate(flags) > 0
+                starts, anchors, _ = window_anchors(block.hashes, block.ends)
+                first, second = (repeated[np.searchsorted(cells, c)] for c in sketch_cells(anchors, bits))
+                starts = starts[first & second]
+                if len(starts):
+                    yield _first_of_each(number, frame, block, starts)
 
     return run
 
 
+def _first_of_each(number: int, frame: pd.DataFrame, block: WordBlock, starts: np.ndarray) -> pd.DataFrame:
+    hashes, checks = run_hashes(block.hashes, WINDOW)[starts], run_hashes(_rehashed(block.hashes), WINDOW)[starts]
+    doc = np.searchsorted(block.firsts, starts, side="right") - 1
+    offset = starts - block.firsts[doc]
+    ids, versions = frame["doc_id"].to_numpy(), frame["version"].to_numpy()
+    same = np.cumsum((np.diff(ids, prepend=ids[0]) != 0) | (np.diff(versions, prepend=versions[0]) != 0))
+    order = np.lexsort((checks, hashes))  # keeps the order of the text among equal windows
+    leads = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0))
+    lead_of = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    # A copy of the document that the first occurrence is in does not repeat it, and asks for itself.
+    gone = (same[doc[order]] != same[doc[lead_of]]) | (offset[order] > offset[lead_of])
+    asks = order[~gone]
+    row_of_lead = np.cumsum(~gone)[leads] - 1
+    bounds = np.append(np.flatnonzero(leads), len(order))
+    again, also = starts.astype(np.int32)[order], np.full(len(asks), None, dtype=object)
+    for k in np.flatnonzero(np.add.reduceat(gone, bounds[:-1], dtype=np.int64)):
+        part = slice(bounds[k], bounds[k + 1])
+        also[row_of_lead[k]] = again[part][gone[part]]
+    return pd.DataFrame(
+        {
+            "window": hashes[asks].view(np.int64), "check": checks[asks].view(np.int64),
+            "doc_id": ids[doc[asks]], "version": versions[doc[asks]], "offset": offset[asks],
+            "block": number, "start": starts[asks], "also": also,
+        }
+    )
+
+
+def _rehashed(words: np.ndarray) -> np.ndarray:
+    """Word hashes for the second hash of a window, mixed so that it does not depend on the first."""
+    mixed = (words ^ (words >> np.uint64(31))) * np.uint64(0xFF51AFD7ED558CCD)
+    return mixed ^ (mixed >> np.uint64(33))
+
+
+def _digest(words: list[bytes]) -> str:
+    return hashlib.sha256(b" ".join(words)).hexdigest()
+
+
 def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts, removed, digests = [], [], []
-        for text, near, far in zip(batch["text"], batch["gone"], batch["found"]):
-            words = text.encode("utf-8", "surrogatepass").split()
-            depth = np.zeros(len(words) + 1, dtype=np.int64)
-            starts = np.union1d(near, [] if far is None else far).astype(np.int64)
-            depth[starts] += 1
-            np.subtract.at(depth, starts + WINDOW, 1)
-            covered = np.cumsum(depth[:-1]) > 0
-            left = [w for w, cut in zip(words, covered.tolist()) if not cut]
-            texts.append(b" ".join(left).decode("utf-8", "surrogatepass"))
-            removed.append(int(covered.sum()))
-            digests.append(_digest(left))
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": batch["n_words"],
-                "n_removed": removed,
-                "kept_sha256": digests,
-                "kept_text": texts,
-            }
-        )
+        for docs, gone in zip(batch["docs"], batch["gone"]):
+            frame = pa.ipc.open_stream(docs).read_pandas()
+            texts = [t.encode("utf-8", "surrogatepass").split() for t in frame["text"]]
+            firsts = np.concatenate([[0], np.cumsum([len(words) for words in texts])]).astype(np.int64)
+            starts = np.unique(np.asarray([] if gone is None else gone, dtype=np.int64))
+            depth = np.bincount(starts, minlength=firsts[-1] + 1) - np.bincount(starts + WINDOW, minlength=firsts[-1] + 1)
+            covered = np.cumsum(depth) > 0
+            rows = []
+            for doc_id, words, a, b in zip(frame["doc_id"], texts, firsts[:-1], firsts[1:]):
+                cut = covered[a:b]
+                left = [w for w, lost in zip(words, cut.tolist()) if not lost] if cut.any() else words
+                kept = b" ".join(left).decode("utf-8", "surrogatepass") if cut.any() else None
+                rows.append((doc_id, b - a, int(cut.sum()), _digest(left), kept))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -229,33 +291,28 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # A document is known by its id and version together: its text's hash, or the row's own number where there is no id.
     version = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
     texts = ids_and_texts(docs).select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text", version.alias("version"))
-    repeated = spark.sparkContext.broadcast(repeated_cells(texts))
-    schema = (
-        "doc_id long, version long, n_words long, kept_sha256 string, text string, "
-        "asked array<long>, asked_at array<int>, gone array<int>"
-    )
-    folder = fresh_folder(spark, "windows")
-    texts.mapInPandas(_windows_to_settle(repeated), schema).write.option("compression", "zstd").parquet(folder)
-    marked = spark.read.schema(schema).parquet(folder)
-    asked = marked.where(F.size("asked") > 0).select("doc_id", "version", F.inline(F.arrays_zip("asked", "asked_at")))
-    place = F.struct("doc_id", "version", "asked_at")
-    earliest = F.min(place).over(Window.partitionBy("asked"))
-    found = (
-        asked.withColumn("earliest", earliest)
-        .where(place > F.col("earliest"))
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set("asked_at").alias("found"))
-    )
-    rebuilt = (
-        marked.where("text IS NOT NULL")
-        .select("doc_id", "version", "n_words", "text", "gone")
-        .join(found, ["doc_id", "version"], "left")
-        .mapInPandas(
-            _without_repeats, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
-        )
-        .withColumn("kept_text", F.when(F.col("n_removed") > 0, F.col("kept_text")))
+    folder = fresh_folder(spark, "blocks")
+    schema = "block long, chars long, docs binary"
+    texts.mapInPandas(_packed_blocks, schema).write.option("compression", "none").parquet(folder)
+    blocks = spark.read.schema(schema).parquet(folder)
+
+    shape = sketch_shape(blocks.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0])
+    cells = "slice long, block long, first long, size long, steps binary, again binary"
+    partial = blocks.select("block", "docs").mapInPandas(_partial_sketches(*shape), cells)
+    slices = partial.repartition(2 ** (shape[0] - shape[1]), "slice").sortWithinPartitions("slice")
+    answers = slices.mapInPandas(_repeated_cells(shape[1]), "block long, slice long, repeated binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "repeated")).alias("answers"))
+
+    place = F.struct("doc_id", "version", "offset")
+    asked = blocks.select("block", "docs").join(answers, "block").mapInPandas(
+        _windows_to_settle(*shape),
+        "window long, check long, doc_id long, version long, offset int, block long, start int, also array<int>",
     )
-    unchanged = marked.where("text IS NULL").select(
-        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256", F.lit(None).cast("string").alias("kept_text")
+    earliest = F.min(place).over(Window.partitionBy("window", "check"))
+    repeats = F.when(place > earliest, F.concat(F.array("start"), F.coalesce("also", F.array().cast("array<int>"))))
+    found = asked.select("block", F.coalesce(repeats, "also").alias("gone")).where("gone IS NOT NULL")
+    found = found.groupBy("block").agg(F.flatten(F.collect_list("gone")).alias("gone"))  # a block's own words at most
+    kept = blocks.select("block", "docs").join(found, "block", "left").mapInPandas(
+        _without_repeats, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
-    return unchanged.union(rebuilt).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
