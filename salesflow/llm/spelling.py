@@ -22,6 +22,7 @@ An empty table gives an empty result. Only ``text`` is read.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -247,9 +248,11 @@ def near_words(words: DataFrame) -> DataFrame:
     everywhere = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array("own"))
     dealt = dealt.withColumn("share", F.explode(everywhere)).withColumn("held", F.col("share") == F.col("own"))
     group.append("share")
+    # Searching takes far longer than reading, so tasks are as many as blocks, however few bytes they read.
+    tasks = math.ceil(3 * words.count() / BLOCK_WORDS) + 1
     found = (
         dealt.select(*group, "word", "n", "asks", "held")
-        .repartition(*group)
+        .repartition(tasks, *group)
         .sortWithinPartitions(*group)
         .mapInPandas(_near_in_blocks, "word string, near string, near_n long")
     )
