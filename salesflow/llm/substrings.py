@@ -10,13 +10,13 @@ so a count-min sketch first finds those that may repeat:
    equal shingles. The sketch is as large as the corpus needs and merged slice by slice, each in
    a task of its own; the slice then tells each block which of the block's own cells count two or more.
    Counts are never too low, so no repeat is lost, and nothing is broadcast.
-2. Only windows whose estimate is two or more are grouped, by two 64-bit hashes of all
+2. Only windows whose estimate is two or more are grouped, by 95 bits of two hashes of all
    their words. A block settles its own repeats and asks about the first occurrence only, so a
    passage found in a third of all documents gives one row per block.
 3. Blocks with repeated windows are unpacked without them.
 
-Two hashes together are taken for the words themselves: among 10^13 different windows, the chance that
-any two agree in both is below 10^-11.
+Both hashes together are taken for the words themselves: among 10^12 different windows, the chance that
+any two agree in both is about 1 in 80,000.
 
 Edge cases: a NULL text has no words, and neither has an empty one. A text
 shorter than a window is never changed. Rows with a NULL id come after all
@@ -119,8 +119,8 @@ def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def packed() -> pd.DataFrame:
         docs = pd.concat(parts).sort_values(["doc_id", "version"], ignore_index=True)
         batch = pa.RecordBatch.from_pandas(docs[["doc_id", "version", "text"]], preserve_index=False)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
         number = (TaskContext.get().partitionId() << 33) + done
         return pd.DataFrame({"block": [number], "chars": [held], "docs": [sink.getvalue().to_pybytes()]})
@@ -227,7 +227,8 @@ def _windows_to_settle(bits: int, slice_bits: int) -> callable:
 
 
 def _first_of_each(number: int, frame: pd.DataFrame, block: WordBlock, starts: np.ndarray) -> pd.DataFrame:
-    hashes, checks = run_hashes(block.hashes, WINDOW)[starts], run_hashes(_rehashed(block.hashes), WINDOW)[starts]
+    hashes = run_hashes(block.hashes, WINDOW)[starts]
+    checks = run_hashes(_rehashed(block.hashes), WINDOW)[starts] >> np.uint64(33)
     doc = np.searchsorted(block.firsts, starts, side="right") - 1
     offset = starts - block.firsts[doc]
     ids, versions = frame["doc_id"].to_numpy(), frame["version"].to_numpy()
@@ -244,9 +245,11 @@ def _first_of_each(number: int, frame: pd.DataFrame, block: WordBlock, starts: n
     for k in np.flatnonzero(np.add.reduceat(gone, bounds[:-1], dtype=np.int64)):
         part = slice(bounds[k], bounds[k + 1])
         also[row_of_lead[k]] = again[part][gone[part]]
+    in_text = np.argsort(asks)  # neighbours share most of their values, so they pack well in the shuffle
+    asks, also = asks[in_text], also[in_text]
     return pd.DataFrame(
         {
-            "window": hashes[asks].view(np.int64), "check": checks[asks].view(np.int64),
+            "window": hashes[asks].view(np.int64), "check": checks[asks].astype(np.int32),
             "doc_id": ids[doc[asks]], "version": versions[doc[asks]], "offset": offset[asks],
             "block": number, "start": starts[asks], "also": also,
         }
@@ -306,7 +309,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "version", "offset")
     asked = blocks.select("block", "docs").join(answers, "block").mapInPandas(
         _windows_to_settle(*shape),
-        "window long, check long, doc_id long, version long, offset int, block long, start int, also array<int>",
+        "window long, check int, doc_id long, version long, offset int, block long, start int, also array<int>",
     )
     earliest = F.min(place).over(Window.partitionBy("window", "check"))
     repeats = F.when(place > earliest, F.concat(F.array("start"), F.coalesce("also", F.array().cast("array<int>"))))
