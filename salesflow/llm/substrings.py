@@ -304,7 +304,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     partial = blocks.select("block", "docs").mapInPandas(_partial_sketches(*shape), cells)
     slices = partial.repartition(2 ** (shape[0] - shape[1]), "slice").sortWithinPartitions("slice")
     answers = slices.mapInPandas(_repeated_cells(shape[1]), "block long, slice long, repeated binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("slice", "repeated")).alias("answers"))
+    # One bit per anchor. Stored, so that Spark knows their size and moves them to the blocks while they are few.
+    answer_folder = fresh_folder(spark, "answers")
+    answers.groupBy("block").agg(F.collect_list(F.struct("slice", "repeated")).alias("answers")).write.parquet(answer_folder)
+    answers = spark.read.schema("block long, answers array<struct<slice: long, repeated: binary>>").parquet(answer_folder)
 
     place = F.struct("doc_id", "version", "offset")
     asked = blocks.select("block", "docs").join(answers, "block").mapInPandas(
