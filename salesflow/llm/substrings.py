@@ -122,7 +122,7 @@ def _packed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
-        number = (TaskContext.get().partitionId() << 33) + done
+        number = (TaskContext.get().partitionId() << 16) + done
         return pd.DataFrame({"block": [number], "chars": [held], "docs": [sink.getvalue().to_pybytes()]})
 
     parts, held, done = [], 0, 0
@@ -291,8 +291,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     where nothing was removed, as the document then stays as it is.
     """
     spark = docs.sparkSession
-    # A document is known by its id and version together: its text's hash, or the row's own number where there is no id.
-    version = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
+    # A document is known by its id and version together: its text's checksum, or the row's own number where there is
+    # no id. It tells apart only texts under one id, so four bytes do, and every window carries them.
+    checksum = F.crc32(F.col("text").cast("binary"))
+    version = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.coalesce(checksum, F.lit(0)))
     texts = ids_and_texts(docs).select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text", version.alias("version"))
     folder = fresh_folder(spark, "blocks")
     schema = "block long, chars long, docs binary"
