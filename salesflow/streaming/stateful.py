@@ -1,20 +1,16 @@
 """Streams that remember: daily revenue while days are open, and the last version of each sale.
 
 Both expect files to land in the order in which their rows were ingested; rows ingested at one
-moment land together. What they remember is kept in the checkpoint and dropped by watermark, so
-it is bounded by the grace period, or the memory, and not by the age of the stream.
+moment land together. What they remember is kept with the checkpoint and dropped in time, so it is
+bounded by the grace period, or the memory, and not by the age of the stream.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesflow import schemas
 from salesflow.functions.expressions import utc_wall_clock
@@ -93,52 +89,18 @@ def read_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select("store_id", "day", "latest.revenue", "latest.transactions")
 
 
-# What the state function passes through, as text, since pandas can't tell NULL from NaN or keep large NULLable integers.
-_PASSED = [f for f in schemas.SALES.fields if f.name not in ("sale_id", "ingested_at", "load_id")]
 SALE_CHANGES = T.StructType(
     [*schemas.SALES.fields, T.StructField("change", T.StringType()), T.StructField("previous_price", T.DoubleType())]
 )
+_REMEMBERED = "sale_id long, ingested_at timestamp, load_id long, price double, as_of long"
 
 
-def _rank(fields: list) -> list:
-    """Orders rows of one version by their values: NULL lowest, NaN highest, numbers by size."""
-
-    def rank(text: str | None, field: T.StructField) -> tuple:
-        if text is None:
-            return (0,)
-        if isinstance(field.dataType, T.StringType):
-            return (1, text.encode())
-        value = float(text) if isinstance(field.dataType, T.DoubleType) else int(text)
-        return (2,) if math.isnan(value) else (1, value)
-
-    return [rank(text, field) for text, field in zip(fields, _PASSED)]
-
-
-def _changes_of_sale(memory: int) -> callable:
-    """State function: the versions of one sale that are new, each with the one just before it."""
-    at_price = [f.name for f in _PASSED].index("price")
-
-    def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        versions = {}
-        for batch in batches:
-            for at, load, fields in zip(batch["at"].tolist(), batch["load_id"].tolist(), batch["fields"]):
-                there = versions.get((at, load))
-                if there is None or list(there) != list(fields) and _rank(fields) > _rank(there):
-                    versions[at, load] = fields
-        last = state.get if state.exists else None
-        rows = []
-        for (at, load), fields in sorted(versions.items(), key=lambda v: v[0]):
-            known = last is not None and at - last[0] <= memory
-            rows.append((key[0], at, load, list(fields), "correction" if known else "new", last[1] if known else None))
-            last = (at, fields[at_price])
-        state.update(last)
-        state.setTimeoutTimestamp(max(last[0] + memory, state.getCurrentWatermarkMs() * 1000) // 1000 + 1)
-        yield pd.DataFrame(rows, columns=["sale_id", "at", "load_id", "fields", "change", "previous_price"])
-
-    return changes
+def _remembered_before(spark: SparkSession, memory: str, batch_id: int) -> DataFrame:
+    """The last versions that the batch before ``batch_id`` left."""
+    slot = f"{memory}/{(batch_id + 1) % 2}"
+    if batch_id == 0 or not table_exists(spark, slot):
+        return spark.createDataFrame([], _REMEMBERED)
+    return spark.read.schema(_REMEMBERED).parquet(slot).where(F.col("as_of") == batch_id - 1)
 
 
 def stream_sale_changes(
@@ -153,29 +115,52 @@ def stream_sale_changes(
 
     A sale is remembered for ``memory_days`` after its last version; one that comes later
     is new again. Re-sent copies of a version land together with it and give nothing.
+
+    The last versions are a narrow table beside the checkpoint, joined and rewritten by each
+    batch in generated code. Two folders take turns, so a batch that is repeated finds what the batch before it
+    left. As each batch rewrites the memory, batches of an hour or more suit large chains.
     """
-    sales = _source(spark, source, schemas.SALES, max_files_per_trigger)
-    as_text = lambda f: (F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)).cast("string")
-    packed = sales.withWatermark("ingested_at", "1 day").select(
-        "sale_id", "ingested_at", F.unix_micros("ingested_at").alias("at"), "load_id",
-        F.array(*[as_text(f) for f in _PASSED]).alias("fields"),
-    )
-    changes = packed.groupBy("sale_id").applyInPandasWithState(
-        _changes_of_sale(memory_days * 86_400_000_000),
-        "sale_id long, at long, load_id long, fields array<string>, change string, previous_price string",
-        "at long, price string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    values = {"sale_id": F.col("sale_id"), "ingested_at": F.timestamp_micros("at"), "load_id": F.col("load_id")}
-    for nth, field in enumerate(_PASSED):
-        text = F.col("fields")[nth]
-        is_time = isinstance(field.dataType, T.TimestampType)
-        values[field.name] = F.timestamp_micros(text.cast("long")) if is_time else text.cast(field.dataType)
-    unpacked = changes.select(
-        *[values[c].alias(c) for c in schemas.SALES_COLUMNS], "change", F.col("previous_price").cast("double")
+    memory = f"{checkpoint.rstrip('/')}_memory"
+    days = memory_days * 86_400_000_000
+    rest = [c for c in schemas.SALES_COLUMNS if c not in ("sale_id", "ingested_at", "load_id")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        versions = batch.groupBy("sale_id", "ingested_at", "load_id").agg(F.max(F.struct(*rest)).alias("row"))
+        fresh = versions.withColumn("price", F.col("row.price"))
+        known = _remembered_before(session, memory, batch_id).drop("as_of")
+        in_order = Window.partitionBy("sale_id").orderBy("ingested_at", "load_id")
+        before, at = F.lag("ingested_at").over(in_order), F.unix_micros("ingested_at")
+        steps = fresh.unionByName(known, allowMissingColumns=True).select(
+            "*",
+            F.coalesce(at - F.unix_micros(before) <= days, F.lit(False)).alias("corrects"),
+            F.lag("price").over(in_order).alias("price_before"),
+            F.lead("load_id").over(in_order).isNull().alias("is_last"),
+        )
+        steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            values = [F.col(f"row.{c}").alias(c) if c in rest else F.col(c) for c in schemas.SALES_COLUMNS]
+            changes = steps.where("row IS NOT NULL").select(
+                *values,
+                F.when(F.col("corrects"), "correction").otherwise("new").alias("change"),
+                F.when(F.col("corrects"), F.col("price_before")).alias("previous_price"),
+            )
+            _write_batch(changes, sink, batch_id)
+            newest = steps.agg(F.max(at)).first()[0] or 0
+            last = steps.where(F.col("is_last") & (at >= newest - days)).select("sale_id", "ingested_at", "load_id", "price")
+            last = last.withColumn("as_of", F.lit(batch_id).cast("long"))
+            last.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{memory}/{batch_id % 2}")
+        finally:
+            steps.unpersist()
+
+    query = (
+        _source(spark, source, schemas.SALES, max_files_per_trigger)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    _to_batches(unpacked, sink, checkpoint)
+    _drain(query)
 
 
 def read_sale_changes(spark: SparkSession, sink: str) -> DataFrame:
