@@ -31,6 +31,7 @@ from salesflow.operators.quality import latest_sale_versions
 from salesflow.sources.tables import table_exists
 
 BUCKET = "sale_bucket"
+BUCKET_WIDTH = 1_000_000
 NO_ID = -1
 LOG_SCHEMA = f"version bigint, merge string, starts_table boolean, {BUCKET} bigint"
 
@@ -58,8 +59,19 @@ def read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
     return _current(spark, path.rstrip("/")).select(schemas.SALES_COLUMNS)
 
 
+def last_merge(spark: SparkSession, path: str) -> int:
+    """Number of the last logged merge, 0 before the first."""
+    return _log(spark, path).agg(F.max("version")).first()[0] if table_exists(spark, f"{path}/merges") else 0
+
+
+def stored_versions(spark: SparkSession, path: str, sales: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """The table's rows of the sales whose ``sale_id`` is in ``sales``, looked up in their ranges."""
+    wanted = _with_bucket(sales.select("sale_id").distinct(), bucket_width)
+    return _current(spark, path).join(wanted, [BUCKET, "sale_id"], "left_semi").select(schemas.SALES_COLUMNS)
+
+
 def _log_merge(spark: SparkSession, path: str, merge: str, ranges: DataFrame, starts_table: bool) -> None:
-    last = _log(spark, path).agg(F.max("version")).first()[0] if table_exists(spark, f"{path}/merges") else 0
+    last = last_merge(spark, path)
     # The row without a range records a merge that brought no rows at all.
     entries = ranges.unionByName(spark.createDataFrame([(None,)], f"{BUCKET} bigint")).select(
         F.lit(last + 1).cast("bigint").alias("version"),
@@ -75,7 +87,7 @@ def upsert_load(
     path: str,
     rows: DataFrame,
     replace: bool = False,
-    bucket_width: int = 1_000_000,
+    bucket_width: int = BUCKET_WIDTH,
 ) -> DataFrame:
     """Merge the rows of one load into the silver sales table by ``sale_id``.
 
