@@ -163,6 +163,43 @@ def rolling_spend(sales: DataFrame, days: int = 30, rows_per_slice: int = ROWS_P
     )
 
 
+def label_by_purchases(
+    predictions: DataFrame, purchases: DataFrame, days: int = 30, wait_days: int = 60, rows_per_slice: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``predictions`` with ``first_purchase``, the time of the first sale in the ``days`` after each, or NULL.
+
+    ``predictions`` has customer_id, prediction_id and ``at``; ``purchases`` has customer_id, ``at`` and
+    ``ingested``; times are in microseconds. A sale counts for a prediction only if it was
+    ingested within ``wait_days`` of it.
+
+    Prompt sales, ingested so soon that this always holds, need no pairs: only the next one matters.
+    Of the few others, those before a prediction's next prompt sale can still come first. They
+    meet the prediction in a join on that next sale, so a busy customer's rows spread over many small groups.
+    """
+    period, wait = days * DAY, wait_days * DAY
+    # The line runs backwards in time, so the latest value so far is the next sale.
+    back, prompt = (-F.col("at")).alias("back"), F.col("ingested") - F.col("at") <= wait - period
+    sold = purchases.where(F.col("ingested") - F.col("at") < wait).select(
+        "customer_id", back, "ingested", F.when(prompt, F.struct(back)).alias("next"), F.when(prompt, 1).otherwise(2).alias("kind")
+    )
+    asked = predictions.select("customer_id", back, F.struct(*predictions.columns).alias("asked"), F.lit(0).alias("kind"))
+    events = checkpointed(sold.unionByName(asked, allowMissingColumns=True))
+    # At one time predictions come first, so they don't see that time's sales.
+    seen = running_values(events, "customer_id", ["back", "kind"], latest=("next",), rows_per_slice=rows_per_slice)
+    next_at = F.coalesce(-F.col("next.back"), F.lit(2**63 - 1))
+    late = seen.where("kind = 2").select("customer_id", next_at.alias("next_at"), (-F.col("back")).alias("late_at"), "ingested")
+    waiting = seen.where("kind = 0").select("customer_id", next_at.alias("next_at"), "asked")
+    at = F.col("asked.at")
+    in_time = (F.col("late_at") > at) & (F.col("late_at") - period <= at) & (F.col("ingested") - wait <= at)
+    came_late = (
+        waiting.join(late, ["customer_id", "next_at"]).where(in_time)
+        .groupBy("asked.prediction_id").agg(F.min("late_at").alias("late_at"))
+    )
+    next_in_period = F.when(F.col("next_at") - period <= at, F.col("next_at"))
+    found = waiting.select("asked.*", next_in_period.alias("next_at")).join(came_late, "prediction_id", "left")
+    return found.select(*predictions.columns, F.least("next_at", "late_at").alias("first_purchase"))
+
+
 # Reference SQL: each prediction with the last sale before it.
 LAST_SALE_BEFORE_PREDICTION_SQL = f"""
 WITH s AS (SELECT customer_id, sold_at, max({{'id': sale_id, 'model': mobile_model, 'price': price}}) AS last

@@ -75,3 +75,13 @@ def stream_sale_changes(spark: SparkSession, data_dir: str, workspace: str | Non
         spark, table_glob(data_dir, "phone_sales"), f"{workspace}/changes", f"{workspace}/checkpoint"
     )
     return stateful.read_sale_changes(spark, f"{workspace}/changes")
+
+
+def stream_prediction_labels(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Served predictions labelled by the sales stream: did the customer buy within 30 days?"""
+    workspace = (workspace or fresh_folder(spark, "stream_prediction_labels")).rstrip("/")
+    stateful.stream_prediction_labels(
+        spark, table_glob(data_dir, "prediction_log"), table_glob(data_dir, "phone_sales"), f"{workspace}/labels",
+        f"{workspace}/checkpoint",
+    )
+    return stateful.read_prediction_labels(spark, f"{workspace}/labels")

@@ -1,6 +1,7 @@
-"""Streams that remember: daily revenue while days are open, and the last version of each sale.
+"""Streams that remember: daily revenue while days are open, the last version of each sale, and
+predictions that wait for purchases.
 
-Both expect files to land in the order in which their rows were ingested; rows ingested at one
+All expect files to land in the order in which their rows were ingested; rows ingested at one
 moment land together. What they remember is kept with the checkpoint and dropped in time, so it is
 bounded by the grace period, or the memory, and not by the age of the stream.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 from salesflow import schemas
 from salesflow.functions.expressions import utc_wall_clock
+from salesflow.operators.timeline import DAY, label_by_purchases
 from salesflow.sources.tables import table_exists
 from salesflow.streaming.jobs import BATCH, _drain, _source, _write_batch, read_batched
 
@@ -95,12 +97,17 @@ SALE_CHANGES = T.StructType(
 _REMEMBERED = "sale_id long, ingested_at timestamp, load_id long, price double, as_of long"
 
 
-def _remembered_before(spark: SparkSession, memory: str, batch_id: int) -> DataFrame:
-    """The last versions that the batch before ``batch_id`` left."""
+def _remembered_before(spark: SparkSession, memory: str, batch_id: int, schema: str = _REMEMBERED) -> DataFrame:
+    """The rows that the batch before ``batch_id`` left."""
     slot = f"{memory}/{(batch_id + 1) % 2}"
     if batch_id == 0 or not table_exists(spark, slot):
-        return spark.createDataFrame([], _REMEMBERED)
-    return spark.read.schema(_REMEMBERED).parquet(slot).where(F.col("as_of") == batch_id - 1)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(slot).where(F.col("as_of") == batch_id - 1)
+
+
+def _remember(rows: DataFrame, memory: str, batch_id: int) -> None:
+    kept = rows.withColumn("as_of", F.lit(batch_id).cast("long"))
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{memory}/{batch_id % 2}")
 
 
 def stream_sale_changes(
@@ -148,8 +155,7 @@ def stream_sale_changes(
             _write_batch(changes, sink, batch_id)
             newest = steps.agg(F.max(at)).first()[0] or 0
             last = steps.where(F.col("is_last") & (at >= newest - days)).select("sale_id", "ingested_at", "load_id", "price")
-            last = last.withColumn("as_of", F.lit(batch_id).cast("long"))
-            last.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{memory}/{batch_id % 2}")
+            _remember(last, memory, batch_id)
         finally:
             steps.unpersist()
 
@@ -168,6 +174,103 @@ def read_sale_changes(spark: SparkSession, sink: str) -> DataFrame:
     return read_batched(spark, sink, SALE_CHANGES) if table_exists(spark, sink) else spark.createDataFrame([], SALE_CHANGES)
 
 
+PREDICTION_LABELS = T.StructType(
+    [
+        T.StructField("prediction_id", T.LongType()),
+        T.StructField("shopper_id", T.LongType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("purchased", T.IntegerType()),
+        T.StructField("first_purchase_at", T.TimestampType()),
+    ]
+)
+_WAITING = (
+    "customer_id long, at long, ingested long, logged struct<prediction_id: long, model_version: string, score: double>, "
+    "labelled boolean, as_of long"
+)
+
+
+def stream_prediction_labels(
+    spark: SparkSession,
+    predictions: str,
+    sales: str,
+    sink: str,
+    checkpoint: str,
+    days: int = 30,
+    wait_days: int = 60,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Whether customers bought within ``days`` of being scored, from the streams of predictions and sales.
+
+    A prediction is labelled once, when sales ingested more than ``wait_days`` after it have come. Sales that
+    were ingested later than that don't count, so its label is final and the same for any batches.
+
+    Either stream may run ahead. Waiting predictions, and sales later than the oldest prediction that is
+    waiting or may still come, are kept beside the checkpoint, in two folders that take turns. Predictions must
+    land in the order of ``scored_at``. The last ones are remembered after their label, as copies may follow them.
+    """
+    memory, wait = f"{checkpoint.rstrip('/')}_memory", wait_days * DAY
+    scored = _source(spark, predictions, schemas.PREDICTION_LOG, max_files_per_trigger).select(
+        F.col("shopper_id").alias("customer_id"),
+        F.unix_micros("scored_at").alias("at"),
+        F.lit(None).cast("long").alias("ingested"),
+        F.struct("prediction_id", "model_version", "score").alias("logged"),
+    )
+    # Other rows than purchases only tell how far the sales have come; they lose their time of sale.
+    sold = _source(spark, sales, schemas.SALES, max_files_per_trigger).select(
+        "customer_id",
+        F.when(F.col("customer_id").isNotNull() & (F.col("units_sold") > 0), F.unix_micros("sold_at")).alias("at"),
+        F.unix_micros("ingested_at").alias("ingested"),
+        F.lit(None).cast(scored.schema["logged"].dataType).alias("logged"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        held = _remembered_before(session, memory, batch_id, _WAITING).drop("as_of")
+        rows = batch.withColumn("labelled", F.lit(False)).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            asked = rows.where("logged IS NOT NULL").groupBy("logged.prediction_id").agg(
+                F.max(F.struct("customer_id", "at", "logged")).alias("row"), F.max("labelled").alias("labelled")
+            ).select("row.*", "labelled")
+            bought = rows.where("logged IS NULL AND at IS NOT NULL").groupBy("customer_id", "at").agg(F.min("ingested").alias("ingested"))
+            sales_until = rows.agg(F.max("ingested")).first()[0]
+            due = F.coalesce(F.col("at") + wait < F.lit(sales_until).cast("long"), F.lit(False))
+
+            ready = asked.where(due & ~F.col("labelled")).select("customer_id", "at", "logged.*")
+            labels = label_by_purchases(ready, bought, days, wait_days).select(
+                "prediction_id", F.col("customer_id").alias("shopper_id"), "model_version", "score",
+                F.col("first_purchase").isNotNull().cast("int").alias("purchased"),
+                F.timestamp_micros("first_purchase").alias("first_purchase_at"),
+            )
+            _write_batch(labels, sink, batch_id)
+
+            newest, oldest = asked.agg(F.max("at"), F.min(F.when(~due, F.col("at")))).first()
+            needed_after = newest if oldest is None else oldest
+            if needed_after is not None:
+                bought = bought.where(F.col("at") > needed_after)
+            kept = asked.where(~due | (F.col("at") == F.lit(newest).cast("long"))).withColumn("labelled", due)
+            clock = session.createDataFrame([(sales_until,)], "ingested long")
+            _remember(kept.unionByName(bought, True).unionByName(clock, True), memory, batch_id)
+        finally:
+            rows.unpersist()
+
+    query = (
+        scored.unionByName(sold)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+
+
+def read_prediction_labels(spark: SparkSession, sink: str) -> DataFrame:
+    """All labels given out so far."""
+    if not table_exists(spark, sink):
+        return spark.createDataFrame([], PREDICTION_LABELS)
+    return read_batched(spark, sink, PREDICTION_LABELS)
+
+
 # Reference SQL: revenue per store and day, without rows ingested two days or more after the day's end.
 STORE_DAILY_REVENUE_SQL = """
 SELECT store_id, CAST(sold_at AS DATE) AS day,
@@ -191,3 +294,14 @@ SELECT * EXCLUDE (known, before), CASE WHEN known THEN 'correction' ELSE 'new' E
        CASE WHEN known THEN before END AS previous_price
 FROM b
 """
+
+# Reference SQL: predictions at least 60 days older than the last sale, with the first purchase within 30 days.
+PREDICTION_LABELS_SQL = """
+SELECT p.prediction_id, p.shopper_id, p.model_version, p.score,
+       CAST(count(s.sold_at) > 0 AS INTEGER) AS purchased, min(s.sold_at) AS first_purchase_at
+FROM (SELECT DISTINCT * FROM prediction_log) p
+LEFT JOIN phone_sales s ON s.customer_id = p.shopper_id AND s.units_sold > 0 AND s.sold_at > p.scored_at
+  AND s.sold_at <= p.scored_at + INTERVAL 720 HOURS AND s.ingested_at <= p.scored_at + INTERVAL 1440 HOURS
+WHERE p.scored_at + INTERVAL 1440 HOURS < (SELECT max(ingested_at) FROM phone_sales)
+GROUP BY ALL
+"""

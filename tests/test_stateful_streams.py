@@ -1,23 +1,26 @@
 """Streams with state: the same results however the sales are cut into batches, also after a restart."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesflow import schemas
+from salesflow.operators.timeline import DAY, label_by_purchases
 from salesflow.plans import streams
 from salesflow.sources.tables import read_table
 from salesflow.streaming import jobs, stateful
 from tests.helpers import assert_matches_sql, assert_same_bag, spark_rows
 
 
-def landed_in_parts(spark, folder, target, parts, first=0):
-    """Append the sales to ``target`` in the order of ingestion, one file per part, from part ``first`` on."""
-    sales = read_table(spark, folder, "phone_sales")
-    cuts = sales.select(F.unix_micros("ingested_at").alias("t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.001)
+def landed_in_parts(spark, folder, target, parts, first=0, table="phone_sales", time="ingested_at"):
+    """Append the rows of a table to ``target`` in the order of ``time``, one file per part, from part ``first`` on."""
+    sales = read_table(spark, folder, table)
+    cuts = sales.select(F.unix_micros(time).alias("t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.001)
     for nth in range(first, parts):
         low = cuts[nth - 1] if nth else float("-inf")
         high = cuts[nth] if nth < parts - 1 else float("inf")
-        at = F.unix_micros("ingested_at")
+        at = F.unix_micros(time)
         sales.where((at > low) & (at <= high)).coalesce(1).write.mode("append").parquet(target)
         yield nth
 
@@ -28,6 +31,7 @@ def test_one_batch_matches_reference_sql(spark, data_root, duck_small, duck_odd,
     path = f"{data_root}/{folder}"
     assert_matches_sql(streams.stream_store_daily_revenue(spark, path), con, stateful.STORE_DAILY_REVENUE_SQL)
     assert_matches_sql(streams.stream_sale_changes(spark, path), con, stateful.SALE_CHANGES_SQL)
+    assert_matches_sql(streams.stream_prediction_labels(spark, path), con, stateful.PREDICTION_LABELS_SQL)
 
 
 def test_daily_revenue_in_parts(spark, sf0001, duck_small, scratch):
@@ -64,3 +68,49 @@ def test_sale_changes_in_parts_and_after_a_stop(spark, sf0001, duck_small, scrat
         elif nth > 1:
             run()
     assert_matches_sql(stateful.read_sale_changes(spark, f"{scratch}/out"), duck_small, stateful.SALE_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("lead", ["sales", "predictions", "neither"])
+def test_labels_in_parts_and_after_a_stop(spark, odd_dir, duck_odd, scratch, monkeypatch, lead):
+    """Whichever stream runs ahead, and after a batch that wrote its labels but not its memory, each label is given once."""
+    asked, sold = f"{scratch}/predictions", f"{scratch}/sales"
+    run = lambda: stateful.stream_prediction_labels(
+        spark, asked, sold, f"{scratch}/out", f"{scratch}/check", max_files_per_trigger=1
+    )
+    scored = landed_in_parts(spark, odd_dir, asked, 3, table="prediction_log", time="scored_at")
+    ingested = landed_in_parts(spark, odd_dir, sold, 3)
+    order = {"sales": "sspsppr", "predictions": "ppspssr", "neither": "psrpsrpsr"}[lead]
+    next(scored), next(ingested)
+    run()
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        next(scored if order[0] == "p" else ingested)
+        patched.setattr(stateful, "_remember", stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    for step in order[1:]:
+        run() if step == "r" else next(scored if step == "p" else ingested, None)
+    assert_matches_sql(stateful.read_prediction_labels(spark, f"{scratch}/out"), duck_odd, stateful.PREDICTION_LABELS_SQL)
+
+
+@pytest.mark.parametrize("rows_per_slice", [2_000_000, 3])
+def test_labels_with_many_late_sales(spark, rows_per_slice):
+    """Made-up purchases with delays of up to 70 days, against a search through all pairs."""
+    rng = random.Random(5)
+    asked = [(i, rng.choice([1, 1, 2, 3]), rng.randrange(200) * DAY // 2) for i in range(150)]
+    sold = [(rng.choice([1, 1, 1, 2]), at, at + rng.choice([0, 29, 30, 31, 45, 59, 60, 70]) * DAY + rng.randrange(2))
+            for at in (rng.randrange(260) * DAY // 2 for _ in range(200))]
+    expected = {
+        i: min((t for c, t, came in sold if c == customer and at < t <= at + 30 * DAY and came <= at + 60 * DAY), default=None)
+        for i, customer, at in asked
+    }
+    found = label_by_purchases(
+        spark.createDataFrame(asked, "prediction_id long, customer_id long, at long"),
+        spark.createDataFrame(sold, "customer_id long, at long, ingested long"),
+        rows_per_slice=rows_per_slice,
+    )
+    rows = found.collect()
+    assert len(rows) == len(asked) and {r.prediction_id: r.first_purchase for r in rows} == expected
