@@ -7,18 +7,23 @@ earned against the estimates of its longer contexts, so all depths are mixed.
 With frozen counts the mixture is a fixed number for each context and byte; the
 model is therefore a table of log-probabilities and scoring is a lookup.
 
-The table has a fixed size: contexts beyond the most frequent ones are predicted
-by the next shorter context, and their counts are pooled in its weighting.
+Every context that the corpus holds has its place in the model. Those of up to two bytes are
+at most 65,793 and go to all tasks, with the most frequent ones of three bytes. The others, whose
+number grows with the corpus, stay in a table that scoring joins. A context never seen is
+predicted by the next shorter one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-TWO_BYTE_CONTEXTS = 4096
-THREE_BYTE_CONTEXTS = 8192
+from salesflow.session import checkpointed
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -42,6 +47,19 @@ def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(np.maximum(zeros + ones + 1.0, 1.0)) - np.log(np.pi)
 
 
+def _byte_scores(ones: np.ndarray) -> np.ndarray:
+    """log10 of the probability of every byte, from that of a one at each of the 255 choices."""
+    path = np.zeros((len(ones), 1))
+    for size in (1, 2, 4, 8, 16, 32, 64, 128):
+        p = ones[:, size - 1 : 2 * size - 1]
+        path = np.stack([path + np.log10(1 - p), path + np.log10(p)], axis=2).reshape(len(ones), 2 * size)
+    return path.astype(np.float32)
+
+
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
 class ByteModel(NamedTuple):
     """``scores[row, byte]`` is log10 of the byte's probability; the other tables find the row of a context."""
 
@@ -49,72 +67,105 @@ class ByteModel(NamedTuple):
     of_two: np.ndarray
     of_three: np.ndarray
 
-    def score(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text in ``data``; texts begin at ``starts`` and are preceded by zero bytes.
+    def score(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """log10 probability of each text in ``data``, and the byte quadruples that it leaves to be looked up.
 
-        Every text must be followed by three zero bytes, the first of which is scored as its end.
+        Texts begin at ``starts`` and are preceded by zero bytes. Every text must be followed by three
+        zero bytes, the first of which is scored as its end.
         """
         one, two, three = data[2:-1].astype(np.int64), data[1:-2].astype(np.int64), data[:-3].astype(np.int64)
         row = self.of_three[self.of_two[two << 8 | one].astype(np.int64) << 8 | three]
         each = np.zeros(len(data) + 1)
-        np.cumsum(self.scores[row, data[3:]], out=each[4:])
+        np.cumsum(np.where(row < 0, 0, self.scores[row, data[3:]]), out=each[4:])
         ends = np.append(starts[1:], len(data)) - 3
-        return each[ends + 1] - each[starts]
-
-
-def build_byte_model(keys: np.ndarray, counts: np.ndarray) -> ByteModel:
-    """Model from counts of byte quadruples: three context bytes, oldest first, then the byte itself."""
-    keys, counts = keys.astype(np.int64), counts.astype(np.float64)
-    byte = keys & 255
-
-    def table(context: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        names, row = np.unique(context, return_inverse=True)
-        kept = np.sort(np.argsort(-np.bincount(row, counts, len(names)), kind="stable")[:most])
-        place = np.full(len(names), -1)
-        place[kept] = np.arange(len(kept))
-        inside = place[row] >= 0
-        cells = np.bincount(place[row][inside] * 256 + byte[inside], counts[inside], len(kept) * 256)
-        return names[kept], cells.reshape(-1, 256)
-
-    zero = np.bincount(byte, counts, 256).reshape(1, 256)
-    one = np.bincount((keys >> 8 & 255) * 256 + byte, counts, 65536).reshape(256, 256)
-    names2, two = table(keys >> 8 & 0xFFFF, TWO_BYTE_CONTEXTS)
-    row2 = np.full(65536, -1)
-    row2[names2] = np.arange(len(names2))
-    reach = row2[keys >> 8 & 0xFFFF] >= 0  # a context is kept only below a kept one
-    keys, counts, byte = keys[reach], counts[reach], byte[reach]
-    names3, three = table(keys >> 8 & 0xFFFFFF, THREE_BYTE_CONTEXTS)
-
-    levels = [zero, one, two, three]
-    parents = [None, np.zeros(256, dtype=np.int64), names2 & 255, row2[names3 & 0xFFFF]]
-    bits = [bit_counts(level) for level in levels]
-    own = [_block_probability(*b) for b in bits]
-    weighted, stop = [None] * 4, [None] * 4
-    weighted[3] = own[3]
+        at = np.flatnonzero(row < 0)
+        quadruples = three[at] << 24 | two[at] << 16 | one[at] << 8 | data[at + 3]
+        first, last = np.searchsorted(at + 3, starts), np.searchsorted(at + 3, ends, "right")
+        return each[ends + 1] - each[starts], [quadruples[a:b] for a, b in zip(first, last)]
+
+
+def _following(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes found before a pair of bytes, and for each the counts of the byte after the pair."""
+    before, row = np.unique(cells >> 8, return_inverse=True)
+    return before, np.bincount(row * 256 + (cells & 255), n, len(before) * 256).reshape(-1, 256)
+
+
+def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for pair, cells, n in zip(batch["pair"], batch["cells"], batch["n"]):
+            counts = _following(cells, n)[1]
+            rows.append((pair, counts.sum(axis=0).tobytes(), _block_probability(*bit_counts(counts)).sum(axis=0).tobytes()))
+        yield pd.DataFrame(rows, columns=["pair", "counts", "longer"])
+
+
+def _shorter_contexts(pairs: np.ndarray, two: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores in contexts of 0, 1 and 2 bytes, and how those of 3 bytes follow from their pair.
+
+    ``two`` holds the byte counts after each of ``pairs`` and ``longer`` the summed ln probabilities of its longer
+    contexts. With ``a`` and ``b`` returned for a pair, a choice that a longer context estimates at p has probability a + b * p.
+    """
+    one = np.zeros((256, 256))
+    np.add.at(one, pairs & 255, two)
+    parents = [None, np.zeros(256, dtype=np.int64), pairs & 255]
+    bits = [bit_counts(level) for level in (one.sum(axis=0, keepdims=True), one, two)]
+    stop, below = [None] * 3, longer
     for depth in (2, 1, 0):
-        below, left = np.zeros_like(own[depth]), [b.copy() for b in bits[depth]]
-        np.add.at(below, parents[depth + 1], weighted[depth + 1])
-        for rest, seen in zip(left, bits[depth + 1]):
-            np.subtract.at(rest, parents[depth + 1], seen)
-        below += _block_probability(*[np.maximum(rest, 0) for rest in left])
-        weighted[depth] = np.logaddexp(own[depth], below) - np.log(2)
-        stop[depth] = np.exp(own[depth] - np.log(2) - weighted[depth])
-    estimate = [(ones + 0.5) / (zeros + ones + 1) for zeros, ones in bits]
-
-    scores = []
-    for depth in range(4):
-        ones, row = estimate[depth], np.arange(len(levels[depth]))
-        for above in range(depth - 1, -1, -1):
-            row = parents[above + 1][row]
-            ones = stop[above][row] * estimate[above][row] + (1 - stop[above][row]) * ones
-        path = np.zeros((len(ones), 1))
-        for size in (1, 2, 4, 8, 16, 32, 64, 128):
-            p = ones[:, size - 1 : 2 * size - 1]
-            path = np.stack([path + np.log10(1 - p), path + np.log10(p)], axis=2).reshape(len(ones), 2 * size)
-        scores.append(path)
-    at1, at2, at3 = 1, 257, 257 + len(names2)
-    of_two = np.where(row2 >= 0, row2, len(names2) + (np.arange(65536) & 255)).astype(np.int32)
-    default = np.concatenate([at2 + np.arange(len(names2)), at1 + np.arange(256)])
-    of_three = np.repeat(default, 256).astype(np.int32)
-    of_three[row2[names3 & 0xFFFF] * 256 + (names3 >> 16)] = at3 + np.arange(len(names3))
-    return ByteModel(np.concatenate(scores).astype(np.float32), of_two, of_three)
+        own = _block_probability(*bits[depth])
+        weighted = np.logaddexp(own, below) - np.log(2)
+        stop[depth] = np.exp(own - np.log(2) - weighted)
+        if depth:
+            below = np.zeros_like(bits[depth - 1][0])
+            np.add.at(below, parents[depth], weighted)
+    a, b, scores = np.zeros((1, 255)), np.ones((1, 255)), []
+    for depth in range(3):
+        up = parents[depth] if depth else slice(None)
+        own = _estimate(*bits[depth])
+        scores.append(_byte_scores(a[up] + b[up] * own))
+        a, b = a[up] + b[up] * stop[depth] * own, b[up] * (1 - stop[depth])
+    return np.concatenate(scores), a, b
+
+
+def build_byte_model(quadruples: DataFrame, at_hand: int) -> tuple[ByteModel, DataFrame]:
+    """Model from ``key``, a byte quadruple (three context bytes, oldest first, then the byte itself), and its count ``n``.
+
+    Returns the part for all tasks, with the ``at_hand`` most frequent three-byte contexts, and the table of all of them:
+    ``context`` and ``scores`` of the 256 bytes after it.
+    """
+    key = F.col("key")
+    cell = F.shiftright(key, 24) * 256 + key.bitwiseAND(255)
+    # A pair has at most 65,536 cells, so its group is bounded.
+    by_pair = checkpointed(
+        quadruples.groupBy(F.shiftright(key, 8).bitwiseAND(0xFFFF).cast("int").alias("pair"))
+        .agg(F.collect_list(F.struct(cell.alias("cell"), "n")).alias("found"))
+        .select("pair", F.col("found.cell").alias("cells"), F.col("found.n").alias("n"))
+    )
+    sums = by_pair.mapInPandas(_pair_sums, "pair int, counts binary, longer binary").toPandas().sort_values("pair")
+    pairs = sums["pair"].to_numpy(dtype=np.int64)
+    table = lambda column, width: np.frombuffer(b"".join(sums[column]), dtype=np.float64).reshape(-1, width)
+    scores, a, b = _shorter_contexts(pairs, table("counts", 256), table("longer", 255))
+    shared = quadruples.sparkSession.sparkContext.broadcast((pairs, a.astype(np.float32), b.astype(np.float32)))
+
+    def longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, a, b = shared.value
+        for batch in batches:
+            for pair, cells, n in zip(batch["pair"], batch["cells"], batch["n"]):
+                before, counts = _following(cells, n)
+                at = np.searchsorted(names, pair)
+                found = _byte_scores(a[at] + b[at] * _estimate(*bit_counts(counts)))
+                yield pd.DataFrame({"context": before << 16 | pair, "seen": counts.sum(axis=1), "scores": list(found)})
+
+    contexts = checkpointed(by_pair.mapInPandas(longest, "context long, seen double, scores array<float>"))
+    frequent = contexts.orderBy(F.col("seen").desc(), "context").limit(at_hand).toArrow()
+    near = frequent["context"].to_numpy()
+    near_scores = frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, 256)
+
+    place = np.full(65536, -1)
+    place[pairs] = np.arange(len(pairs))
+    of_two = np.where(place >= 0, place, len(pairs) + (np.arange(65536) & 255)).astype(np.int32)
+    of_one = np.where(np.isin(np.arange(256), pairs & 255), 1 + np.arange(256), 0)
+    of_three = np.repeat(np.concatenate([257 + np.arange(len(pairs)), of_one]), 256).astype(np.int32)
+    where = lambda context: place[context & 0xFFFF] * 256 + (context >> 16)
+    of_three[where(contexts.select("context").toArrow()["context"].to_numpy())] = -1  # at most 2^24 contexts
+    of_three[where(near)] = len(scores) + np.arange(len(near))
+    return ByteModel(np.concatenate([scores, near_scores]), of_two, of_three), contexts

@@ -7,8 +7,8 @@ the probability of the whole text under context-tree weighting over bytes (see
 
 One pass counts words and byte quadruples of the training documents. The most
 frequent words, at most ``COMMON_WORDS`` of them, are sent to every task together
-with the byte model; both have a fixed largest size. All other words of a
-document are looked up by a join, so no count is left out.
+with the byte model's most frequent contexts; both have a fixed largest size. All other
+words and contexts of a document are looked up by joins, so no count is left out.
 
 Edge cases: a NULL text counts as empty; an empty text has one token, its end.
 Repeated rows count each and are scored each. Without training documents every
@@ -31,7 +31,7 @@ from salesflow.llm.text import blocks_of_words, ids_and_texts
 from salesflow.session import checkpointed
 
 COMMON_WORDS = 1 << 20
-MOST_QUADRUPLES = 1 << 20
+COMMON_CONTEXTS = 1 << 13
 END_OF_TEXT = -1205034819632174695  # XXH64 of no bytes: no word can have it
 WORDS, BYTES = 0, 1
 TEXTS_AT_ONCE = 4_000_000
@@ -91,10 +91,11 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return key[order], n[order]
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, common_contexts: int = COMMON_CONTEXTS) -> DataFrame:
     """One row per document with its token counts, base score and model score.
 
     ``held_out`` is a condition on ``docs``; the rows for which it is not true are learned from.
+    ``common_contexts`` is the number of three-byte contexts sent to every task; it doesn't change the scores.
     """
     spark = docs.sparkSession
     counts = checkpointed(corpus_counts(docs.where(~F.coalesce(held_out, F.lit(False)))))
@@ -104,7 +105,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))
     ).first()
     common = _most_frequent(words, COMMON_WORDS)
-    model = build_byte_model(*_most_frequent(counts.where(F.col("kind") == BYTES), MOST_QUADRUPLES))
+    model, contexts = build_byte_model(counts.where(F.col("kind") == BYTES), common_contexts)
     shared = spark.sparkContext.broadcast((*common, tuple(model)))
     smoothed = float(total + distinct + 1)
 
@@ -123,25 +124,32 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 found = np.concatenate([[0], np.cumsum(known)])
                 for a, b in zip(block.firsts[:-1], block.firsts[1:]):
                     rows.append((b - a + 1, found[b] - found[a], sums[b] - sums[a], hashes[a:b][~known[a:b]]))
-            scores = [bytes_model.score(*block) for block in _byte_blocks(batch["text"])]
             result = pd.DataFrame(rows, columns=["n_tokens", "n_common", "common_score", "rare"])
-            result["score"] = np.concatenate(scores) if scores else []
+            scored = [bytes_model.score(*block) for block in _byte_blocks(batch["text"])]
+            result["near_score"] = np.concatenate([known for known, _ in scored]) if scored else []
+            result["far"] = [quadruples for _, texts in scored for quadruples in texts]
             yield result.assign(doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, rare array<long>, score double"
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, rare array<long>, "
+        "near_score double, far array<long>"
+    )
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     scored = checkpointed(texts.mapInPandas(score, schema)).withColumn("nth", F.monotonically_increasing_id())
-    rare = scored.select("nth", F.explode("rare").alias("key"))
     count = F.coalesce("n", F.lit(0))
-    looked_up = (
-        rare.join(words.select("key", "n"), "key", "left")
-        .groupBy("nth")
-        .agg(F.sum(F.log10((count + 1) / smoothed)).alias("rare_score"), F.sum((count > 0).cast("long")).alias("n_rare"))
+    rare_words = scored.select("nth", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left").select(
+        "nth", F.log10((count + 1) / smoothed).alias("rare_score"), (count > 0).cast("long").alias("n_rare"), F.lit(0.0).alias("far_score")
+    )
+    far = scored.select("nth", F.explode("far").alias("key")).withColumn("context", F.shiftright("key", 8))
+    far_bytes = far.join(contexts.select("context", "scores"), "context").select(
+        "nth", F.lit(0.0), F.lit(0).cast("long"), F.get("scores", F.col("key").bitwiseAND(255).cast("int")).cast("double")
     )
+    sums = [F.sum(c).alias(c) for c in ("rare_score", "n_rare", "far_score")]
+    looked_up = rare_words.union(far_bytes).groupBy("nth").agg(*sums)
     return scored.join(looked_up, "nth", "left").select(
         "doc_id",
         "held_out",
@@ -149,5 +157,5 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + math.log10((ends + 1) / smoothed)).alias("base_score"),
-        "score",
+        (F.col("near_score") + F.coalesce("far_score", F.lit(0.0))).alias("score"),
     )
