@@ -9,11 +9,11 @@ The last document that fits only partly supplies as many words as are missing.
 
 The running total of words in key order is a prefix sum in two levels: key
 ranges within each source are summed first, so a source that holds most of the
-rows is worked on by many tasks. Keys come from a hash of the id, so reruns agree.
+rows is worked on by many tasks. Keys come from a hash of id, source and text, so reruns agree.
 
 Edge cases: a NULL text has no words and takes none; a NULL source is a source
-of its own and comes last; ties of keys are settled by id; repeated rows count
-each; an empty table gives an empty result. The result has one row per source
+of its own and comes last; different documents under one id, or without one, are drawn each
+by itself; repeated rows count each and are drawn alike; an empty table gives an empty result. The result has one row per source
 name or document, so other columns may have any name.
 """
 
@@ -36,9 +36,14 @@ def quality_weight(text: Column) -> Column:
     return F.lit(1.0) / (1 + 20.0 * symbols / F.greatest(F.length(text), F.lit(1)))
 
 
-def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
-    """Exponential variate with rate ``weight``, fixed by the id and the seed."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(2**53)
+def document_key() -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.xxhash64(F.col("doc_id"), F.col("source").isNull(), F.col("source"), whole_text())
+
+
+def sampling_key(document: Column, weight: Column, seed: int) -> Column:
+    """Exponential variate with rate ``weight``, fixed by the document's key and the seed."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(document, F.lit(seed)), 11) + 0.5) / float(2**53)
     return -F.log(uniform) / weight
 
 
@@ -69,8 +74,9 @@ def mixture_plan(docs: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS,
     drawn = docs.select(
         "doc_id",
         "source",
+        document_key().alias("document"),
         word_count().alias("size"),
-        sampling_key(F.col("doc_id"), quality_weight(whole_text()), seed).alias("sampling_key"),
+        sampling_key(document_key(), quality_weight(whole_text()), seed).alias("sampling_key"),
     )
     sized = checkpointed(drawn.withColumn("key_range", F.floor(F.exp(-F.col("sampling_key")) * KEY_RANGES)))
     targets = source_targets(sized, weights, max_epochs)
@@ -101,6 +107,7 @@ def mixture_plan(docs: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS,
         (epochs * F.col("size") + part).cast("long").alias("taken"),
         "source",
         "sampling_key",
+        "document",
     )
 
 
@@ -111,7 +118,8 @@ def draw_mixture(docs: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS,
     least half of it fits. Documents without words are not drawn.
     """
     plan = mixture_plan(docs, weights, max_epochs, seed).where("taken > 0")
-    copies = plan.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    drawn = rows.join(copies.where("copies > 0"), rows["id"].eqNullSafe(copies["doc_id"]))
+    copies = plan.groupBy(F.col("doc_id").alias("id"), "document").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
+    copies = copies.where("copies > 0").withColumnRenamed("document", "taken_from")
+    drawn = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("document") == F.col("taken_from")))
     return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
