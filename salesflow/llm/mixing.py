@@ -118,8 +118,9 @@ def draw_mixture(docs: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS,
     least half of it fits. Documents without words are not drawn.
     """
     plan = mixture_plan(docs, weights, max_epochs, seed).where("taken > 0")
-    copies = plan.groupBy(F.col("doc_id").alias("id"), "document").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = plan.groupBy(F.col("doc_id").alias("id"), F.col("document").alias("key")).agg(F.max(times).alias("copies"))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    copies = copies.where("copies > 0").withColumnRenamed("document", "taken_from")
-    drawn = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("document") == F.col("taken_from")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("document") == F.col("key"))
+    drawn = rows.join(copies.where("copies > 0"), same)
     return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
