@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.joins import ROWS_PER_TASK, hot_keys
+from salesflow.functions.joins import ROWS_PER_TASK, hot_keys, value_per_key
 from salesflow.operators.quality import LATEST_SALE_VERSIONS_SQL, latest_sale_versions
 from salesflow.session import checkpointed
 
@@ -36,8 +36,7 @@ def time_slices(events: DataFrame, key: str, at: str, rows_per_slice: int = ROWS
     if not many:
         return F.lit(0).cast("bigint"), False
     first, last = events.agg(F.min(at), F.max(at)).first()
-    widths = [F.lit(v) for k, n in many.items() for v in (k, max(1, (last - first) // n))]
-    width = F.create_map(*widths)[F.col(key)]
+    width = value_per_key(events, key, {k: max(1, (last - first) // n) for k, n in many.items()})
     return F.coalesce(F.floor((F.col(at) - F.lit(first)) / width), F.lit(0)).cast("bigint"), True
 
 

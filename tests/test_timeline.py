@@ -56,6 +56,30 @@ def test_edges_of_the_period(spark):
     assert (row.predictions, row.converted, row.purchases) == (4, 4, 8)
 
 
+def test_busy_customer_beside_ids_beyond_32_bits(spark):
+    # Made-up events: customer 1 is cut into slices of time, the other has an id of more than 32 bits.
+    events = spark.createDataFrame([(c, at, 1) for c in (1, 3_000_000_000) for at in range(40 if c == 1 else 3)], "c long, at long, n long")
+    found = timeline.running_values(events, "c", ["at"], sums=("n",), rows_per_slice=5).collect()
+    assert len(found) == 43 and all(r.n == r.at + 1 for r in found)
+
+
+WIDE_IDS = {
+    "last sale": timeline.last_sale_before,
+}
+
+
+@pytest.mark.parametrize("name", WIDE_IDS)
+def test_slices_change_nothing_beside_ids_beyond_32_bits(spark, name):
+    # Made-up sales and predictions: customer 1 is busy, the other has an id of more than 32 bits.
+    day = lambda d: dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=d)
+    who = [1] * 60 + [3_000_000_000] * 3
+    sold = [(i, day(i), day(i), 0, None, c, None, None, "M", 1, 5.0, None, None) for i, c in enumerate(who)]
+    asked = [(i, c, "v1", day(i - 0.5), 0.5, 1, None) for i, c in enumerate(who)]
+    tables = spark.createDataFrame(sold, schemas.SALES), spark.createDataFrame(asked, schemas.PREDICTION_LOG)
+    whole, cut = (sorted(WIDE_IDS[name](*tables, rows_per_slice=n).collect()) for n in (2_000_000, 7))
+    assert whole == cut and whole
+
+
 def test_empty_tables(spark):
     sales, predictions = (spark.createDataFrame([], s) for s in (schemas.SALES, schemas.PREDICTION_LOG))
     assert timeline.last_sale_before(sales, predictions).isEmpty()
