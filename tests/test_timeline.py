@@ -65,6 +65,7 @@ def test_busy_customer_beside_ids_beyond_32_bits(spark):
 
 WIDE_IDS = {
     "last sale": timeline.last_sale_before,
+    "purchases": timeline.purchases_after,
 }
 
 
