@@ -66,6 +66,7 @@ def test_busy_customer_beside_ids_beyond_32_bits(spark):
 WIDE_IDS = {
     "last sale": timeline.last_sale_before,
     "purchases": timeline.purchases_after,
+    "rolling": lambda sales, _, rows_per_slice: timeline.rolling_spend(sales, rows_per_slice=rows_per_slice),
 }
 
 
