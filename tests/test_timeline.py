@@ -82,6 +82,15 @@ def test_slices_change_nothing_beside_ids_beyond_32_bits(spark, name):
     assert whole == cut and whole
 
 
+def test_first_purchases_beside_ids_beyond_32_bits(spark):
+    # Made-up times: customer 1 is busy, the other has an id of more than 32 bits.
+    day, who = timeline.DAY, [1] * 60 + [3_000_000_000] * 3
+    asked = spark.createDataFrame([(c, i, i * day) for i, c in enumerate(who)], "customer_id long, prediction_id long, at long")
+    sold = spark.createDataFrame([(c, i * day + 5, i * day + 6) for i, c in enumerate(who)], "customer_id long, at long, ingested long")
+    found = timeline.label_by_purchases(asked, sold, rows_per_slice=7).collect()
+    assert sorted((r.prediction_id, r.first_purchase) for r in found) == [(i, i * day + 5) for i in range(63)]
+
+
 def test_empty_tables(spark):
     sales, predictions = (spark.createDataFrame([], s) for s in (schemas.SALES, schemas.PREDICTION_LOG))
     assert timeline.last_sale_before(sales, predictions).isEmpty()
