@@ -75,9 +75,18 @@ def not_landed(rows: DataFrame, bronze: str, load_id: int, source: str) -> DataF
     return numbered.join(counted, same, "left").where(F.col("_copy") > F.coalesce("_there", F.lit(0))).select(rows.columns)
 
 
+def _gathered(raw: DataFrame) -> DataFrame:
+    """Raw rows under the raw schema, those of one load together.
+
+    A writer task then sorts a bounded share of few loads, not all loads of a whole input split. With
+    adaptive execution a large load is split over several tasks and small ones share a task.
+    """
+    return conform(raw, schemas.SALES).hint("rebalance", "load_id")
+
+
 def load_bronze(raw: DataFrame, bronze: str) -> DataFrame:
     """Replace bronze with every raw row, unchanged, under the raw schema."""
-    _by_load(conform(raw, schemas.SALES)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(bronze)
+    _by_load(_gathered(raw)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(bronze)
     return read_bronze(raw.sparkSession, bronze)
 
 

@@ -24,6 +24,14 @@ def test_bronze_load_equals_raw_and_rerun_is_stable(spark, sf001, duck, scratch)
     assert again.schema == schemas.SALES
 
 
+def test_bronze_writers_gather_the_rows_of_a_load(spark, sf0001, scratch):
+    mixed = read_table(spark, sf0001, "phone_sales").where("load_id < 5").repartition(6)
+    for name, write in (("loaded", bronze_table.load_bronze),):
+        assert_same_bag(spark_rows(write(mixed, f"{scratch}/{name}")), spark_rows(mixed))
+        loads = mixed.select("load_id").distinct().count()
+        assert tables.data_file_row_counts(spark, f"{scratch}/{name}").count() == loads  # one file each, not one per task
+
+
 def test_bronze_create_if_absent_leaves_existing_table(spark, sf001, sf0001, duck, scratch):
     target = f"{scratch}/bronze"
     assert_matches_sql(bronze_jobs.bronze_create_if_absent(spark, sf001, bronze=target), duck, RAW)
