@@ -96,7 +96,7 @@ def create_bronze_if_absent(raw: DataFrame, bronze: str) -> DataFrame:
     Save mode ``ignore`` leaves an existing table untouched, whatever it
     holds.
     """
-    _by_load(conform(raw, schemas.SALES)).mode("ignore").parquet(bronze)
+    _by_load(_gathered(raw)).mode("ignore").parquet(bronze)
     return read_bronze(raw.sparkSession, bronze)
 
 

@@ -26,7 +26,7 @@ def test_bronze_load_equals_raw_and_rerun_is_stable(spark, sf001, duck, scratch)
 
 def test_bronze_writers_gather_the_rows_of_a_load(spark, sf0001, scratch):
     mixed = read_table(spark, sf0001, "phone_sales").where("load_id < 5").repartition(6)
-    for name, write in (("loaded", bronze_table.load_bronze),):
+    for name, write in (("loaded", bronze_table.load_bronze), ("created", bronze_table.create_bronze_if_absent)):
         assert_same_bag(spark_rows(write(mixed, f"{scratch}/{name}")), spark_rows(mixed))
         loads = mixed.select("load_id").distinct().count()
         assert tables.data_file_row_counts(spark, f"{scratch}/{name}").count() == loads  # one file each, not one per task
