@@ -1,22 +1,23 @@
 """A context-tree-weighted model of bytes, frozen after counting.
 
-A byte is eight binary choices. In each context (the last 0 to 3 bytes) and at
+A byte is eight binary choices. In each context (the last 0 to 5 bytes) and at
 each choice, a Krichevsky-Trofimov estimate predicts the next bit from counts.
 Context-tree weighting gives each context the weight that its own estimate
 earned against the estimates of its longer contexts, so all depths are mixed.
-With frozen counts the mixture is a fixed number for each context and byte; the
-model is therefore a table of log-probabilities and scoring is a lookup.
+A choice that a context has never met is left to the next shorter one.
 
-Every context that the corpus holds has its place in the model. Those of up to two bytes are
-at most 65,793 and go to all tasks, with the most frequent ones of three bytes. The others, whose
-number grows with the corpus, stay in a table that scoring joins. A context never seen is
-predicted by the next shorter one.
+With frozen counts the mixture is a fixed number for each context and byte. The model is
+therefore a table with the log-probability of every byte in every context that the texts hold,
+and scoring is a lookup.
+
+The tree is weighed in two parts. Contexts that share their last three bytes are weighed
+together in one task; what they add up to for contexts of two bytes and fewer is at most
+65,536 times 255 sums, which the driver weighs and sends back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,147 +26,117 @@ from pyspark.sql import functions as F
 
 from salesflow.session import checkpointed
 
+DEPTH = 5
+CELLS_AT_ONCE = 1 << 17
+
+
+def byte_keys(data: np.ndarray) -> np.ndarray:
+    """Each byte after the first ``DEPTH`` with its context: the byte before it first, itself last."""
+    key = np.zeros(max(len(data) - DEPTH, 0), dtype=np.int64)
+    for back in (*range(1, DEPTH + 1), 0):
+        key = key << 8 | data[DEPTH - back : len(data) - back]
+    return key
+
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """ln Gamma(x) for x >= 0.5, by Stirling's series after shifting x by 6."""
-    shift = sum(np.log(x + k) for k in range(6))
+    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
     y = x + 6.0
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def bit_counts(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 255 binary choices, from counts per byte."""
-    tree = np.zeros((len(byte_counts), 512))
-    tree[:, 256:] = byte_counts
-    for size in (128, 64, 32, 16, 8, 4, 2, 1):
-        tree[:, size : 2 * size] = tree[:, 2 * size : 4 * size : 2] + tree[:, 2 * size + 1 : 4 * size : 2]
-    return tree[:, 2:512:2], tree[:, 3:512:2]
-
-
 def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of all bits seen."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(np.maximum(zeros + ones + 1.0, 1.0)) - np.log(np.pi)
-
-
-def _byte_scores(ones: np.ndarray) -> np.ndarray:
-    """log10 of the probability of every byte, from that of a one at each of the 255 choices."""
-    path = np.zeros((len(ones), 1))
-    for size in (1, 2, 4, 8, 16, 32, 64, 128):
-        p = ones[:, size - 1 : 2 * size - 1]
-        path = np.stack([path + np.log10(1 - p), path + np.log10(p)], axis=2).reshape(len(ones), 2 * size)
-    return path.astype(np.float32)
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return (ones + 0.5) / (zeros + ones + 1)
+def _choices(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Binary choices behind counted bytes: their names, zeros and ones, and for each byte its eight choices and bits.
 
+    A name is the context followed by the bits already known, after a leading one.
+    """
+    known = np.arange(8)[:, None]
+    name, row = np.unique(key >> 8 << 8 | 1 << known | (key & 255) >> (8 - known), return_inverse=True)
+    row, bit = row.reshape(8, -1), key >> (7 - known) & 1
+    ones = np.bincount(row.ravel(), (bit * n).ravel(), len(name))
+    return name, np.bincount(row.ravel(), np.tile(n, 8), len(name)) - ones, ones, row, bit
 
-class ByteModel(NamedTuple):
-    """``scores[row, byte]`` is log10 of the byte's probability; the other tables find the row of a context."""
 
-    scores: np.ndarray
-    of_two: np.ndarray
-    of_three: np.ndarray
+def _weigh(name: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None) -> tuple[list[tuple], tuple]:
+    """Weigh three depths of contexts, the longest first, and add up what the next shorter contexts need.
 
-    def score(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """log10 probability of each text in ``data``, and the byte quadruples that it leaves to be looked up.
+    ``longer`` holds the summed ln probabilities of still longer contexts. Each depth is given by its counts,
+    the weight of its own estimates and the row of each choice in the next shorter depth.
+    """
+    depths = []
+    for _ in range(3):
+        own = _block_probability(zeros, ones)
+        weighted = own if longer is None else np.logaddexp(own, longer) - np.log(2)
+        shorter, up = np.unique(name >> 16 << 8 | name & 255, return_inverse=True)
+        depths.append((zeros, ones, np.exp(own - np.log(2) - weighted), up))
+        name, (zeros, ones, longer) = shorter, (np.bincount(up, v, len(shorter)) for v in (zeros, ones, weighted))
+    return depths, (name, zeros, ones, longer)
 
-        Texts begin at ``starts`` and are preceded by zero bytes. Every text must be followed by three
-        zero bytes, the first of which is scored as its end.
-        """
-        one, two, three = data[2:-1].astype(np.int64), data[1:-2].astype(np.int64), data[:-3].astype(np.int64)
-        row = self.of_three[self.of_two[two << 8 | one].astype(np.int64) << 8 | three]
-        each = np.zeros(len(data) + 1)
-        np.cumsum(np.where(row < 0, 0, self.scores[row, data[3:]]), out=each[4:])
-        ends = np.append(starts[1:], len(data)) - 3
-        at = np.flatnonzero(row < 0)
-        quadruples = three[at] << 24 | two[at] << 16 | one[at] << 8 | data[at + 3]
-        first, last = np.searchsorted(at + 3, starts), np.searchsorted(at + 3, ends, "right")
-        return each[ends + 1] - each[starts], [quadruples[a:b] for a, b in zip(first, last)]
 
+def _predict(depths: list[tuple], p: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of a one at each choice of the longest contexts in ``depths``.
 
-def _following(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes found before a pair of bytes, and for each the counts of the byte after the pair."""
-    before, row = np.unique(cells >> 8, return_inverse=True)
-    return before, np.bincount(row * 256 + (cells & 255), n, len(before) * 256).reshape(-1, 256)
+    ``p`` is that probability in the next shorter contexts. With their ``a`` and ``b``, a choice that
+    a longer context estimates at q has probability a + b * q.
+    """
+    for zeros, ones, stop, up in reversed(depths):
+        own = (ones + 0.5) / (zeros + ones + 1)
+        p = np.where(zeros + ones > 0, a[up] + b[up] * own, p[up])
+        a, b = a[up] + b[up] * stop * own, b[up] * (1 - stop)
+    return p, a, b
 
 
-def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and counts in larger parts; keys that share their last three context bytes stay together."""
+    parts, held, enough = [], 0, CELLS_AT_ONCE
     for batch in batches:
-        rows = []
-        for pair, cells, n in zip(batch["pair"], batch["cells"], batch["n"]):
-            counts = _following(cells, n)[1]
-            rows.append((pair, counts.sum(axis=0).tobytes(), _block_probability(*bit_counts(counts)).sum(axis=0).tobytes()))
-        yield pd.DataFrame(rows, columns=["pair", "counts", "longer"])
-
-
-def _shorter_contexts(pairs: np.ndarray, two: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scores in contexts of 0, 1 and 2 bytes, and how those of 3 bytes follow from their pair.
-
-    ``two`` holds the byte counts after each of ``pairs`` and ``longer`` the summed ln probabilities of its longer
-    contexts. With ``a`` and ``b`` returned for a pair, a choice that a longer context estimates at p has probability a + b * p.
-    """
-    one = np.zeros((256, 256))
-    np.add.at(one, pairs & 255, two)
-    parents = [None, np.zeros(256, dtype=np.int64), pairs & 255]
-    bits = [bit_counts(level) for level in (one.sum(axis=0, keepdims=True), one, two)]
-    stop, below = [None] * 3, longer
-    for depth in (2, 1, 0):
-        own = _block_probability(*bits[depth])
-        weighted = np.logaddexp(own, below) - np.log(2)
-        stop[depth] = np.exp(own - np.log(2) - weighted)
-        if depth:
-            below = np.zeros_like(bits[depth - 1][0])
-            np.add.at(below, parents[depth], weighted)
-    a, b, scores = np.zeros((1, 255)), np.ones((1, 255)), []
-    for depth in range(3):
-        up = parents[depth] if depth else slice(None)
-        own = _estimate(*bits[depth])
-        scores.append(_byte_scores(a[up] + b[up] * own))
-        a, b = a[up] + b[up] * stop[depth] * own, b[up] * (1 - stop[depth])
-    return np.concatenate(scores), a, b
-
-
-def build_byte_model(quadruples: DataFrame, at_hand: int) -> tuple[ByteModel, DataFrame]:
-    """Model from ``key``, a byte quadruple (three context bytes, oldest first, then the byte itself), and its count ``n``.
-
-    Returns the part for all tasks, with the ``at_hand`` most frequent three-byte contexts, and the table of all of them:
-    ``context`` and ``scores`` of the 256 bytes after it.
+        parts.append(batch.to_numpy())
+        held += len(batch)
+        if held >= enough:
+            table = np.concatenate(parts)
+            cut = np.searchsorted(table[:, 0], table[-1, 0] >> 24 << 24)
+            if cut:
+                yield table[:cut, 0], table[:cut, 1]
+            parts, held = [table[cut:]], len(table) - cut
+            enough = 2 * held + CELLS_AT_ONCE
+    if held:
+        table = np.concatenate(parts)
+        yield table[:, 0], table[:, 1]
+
+
+def _shorter_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for key, n in _whole_contexts(batches):
+        _, sums = _weigh(*_choices(key, n)[:3], None)
+        yield pd.DataFrame(dict(zip(("name", "zeros", "ones", "longer"), sums)))
+
+
+def byte_scores(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``score``, log10 of the probability of each byte in its context.
+
+    ``key`` is a byte with its context (see ``byte_keys``) and ``n`` its count. A count of 0 asks for the score of
+    a byte that the model hasn't learned there.
     """
-    key = F.col("key")
-    cell = F.shiftright(key, 24) * 256 + key.bitwiseAND(255)
-    # A pair has at most 65,536 cells, so its group is bounded.
-    by_pair = checkpointed(
-        quadruples.groupBy(F.shiftright(key, 8).bitwiseAND(0xFFFF).cast("int").alias("pair"))
-        .agg(F.collect_list(F.struct(cell.alias("cell"), "n")).alias("found"))
-        .select("pair", F.col("found.cell").alias("cells"), F.col("found.n").alias("n"))
-    )
-    sums = by_pair.mapInPandas(_pair_sums, "pair int, counts binary, longer binary").toPandas().sort_values("pair")
-    pairs = sums["pair"].to_numpy(dtype=np.int64)
-    table = lambda column, width: np.frombuffer(b"".join(sums[column]), dtype=np.float64).reshape(-1, width)
-    scores, a, b = _shorter_contexts(pairs, table("counts", 256), table("longer", 255))
-    shared = quadruples.sparkSession.sparkContext.broadcast((pairs, a.astype(np.float32), b.astype(np.float32)))
-
-    def longest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, a, b = shared.value
-        for batch in batches:
-            for pair, cells, n in zip(batch["pair"], batch["cells"], batch["n"]):
-                before, counts = _following(cells, n)
-                at = np.searchsorted(names, pair)
-                found = _byte_scores(a[at] + b[at] * _estimate(*bit_counts(counts)))
-                yield pd.DataFrame({"context": before << 16 | pair, "seen": counts.sum(axis=1), "scores": list(found)})
-
-    contexts = checkpointed(by_pair.mapInPandas(longest, "context long, seen double, scores array<float>"))
-    frequent = contexts.orderBy(F.col("seen").desc(), "context").limit(at_hand).toArrow()
-    near = frequent["context"].to_numpy()
-    near_scores = frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, 256)
-
-    place = np.full(65536, -1)
-    place[pairs] = np.arange(len(pairs))
-    of_two = np.where(place >= 0, place, len(pairs) + (np.arange(65536) & 255)).astype(np.int32)
-    of_one = np.where(np.isin(np.arange(256), pairs & 255), 1 + np.arange(256), 0)
-    of_three = np.repeat(np.concatenate([257 + np.arange(len(pairs)), of_one]), 256).astype(np.int32)
-    where = lambda context: place[context & 0xFFFF] * 256 + (context >> 16)
-    of_three[where(contexts.select("context").toArrow()["context"].to_numpy())] = -1  # at most 2^24 contexts
-    of_three[where(near)] = len(scores) + np.arange(len(near))
-    return ByteModel(np.concatenate([scores, near_scores]), of_two, of_three), contexts
+    together = F.shiftright("key", 24)
+    cells = checkpointed(counts.select("key", "n").repartition(together).sortWithinPartitions("key"))
+    sums = cells.mapInPandas(_shorter_sums, "name long, zeros double, ones double, longer double")
+    shorter = sums.groupBy("name").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toPandas().sort_values("name")
+    name = shorter["name"].to_numpy()
+    depths, (root, *_) = _weigh(name, *(shorter[c].to_numpy() for c in ("zeros", "ones", "longer")))
+    start = np.zeros(len(root))
+    shared = counts.sparkSession.sparkContext.broadcast((name, *_predict(depths, start + 0.5, start, start + 1)))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, *shorter = shared.value
+        for key, n in _whole_contexts(batches):
+            name, zeros, ones, row, bit = _choices(key, n)
+            depths, (pairs, *_) = _weigh(name, zeros, ones, None)
+            at = np.searchsorted(names, pairs)
+            p = _predict(depths, *(v[at] for v in shorter))[0][row]
+            yield pd.DataFrame({"key": key, "n": n, "score": np.log10(np.where(bit == 1, p, 1 - p)).sum(axis=0)})
+
+    return cells.mapInPandas(score, "key long, n long, score float")

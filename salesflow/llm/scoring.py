@@ -5,10 +5,10 @@ single words with add-one smoothing, exact for every word. The model score is
 the probability of the whole text under context-tree weighting over bytes (see
 ``byte_model``).
 
-One pass counts words and byte quadruples of the training documents. The most
-frequent words, at most ``COMMON_WORDS`` of them, are sent to every task together
-with the byte model's most frequent contexts; both have a fixed largest size. All other
-words and contexts of a document are looked up by joins, so no count is left out.
+One pass counts the words of the training documents, and each byte with the bytes before it. The
+most frequent words, at most ``COMMON_WORDS`` of them, are sent to every task together with the scores of
+the most frequent bytes in their contexts, at most ``COMMON_BYTES``. All other words and bytes of a
+document are looked up by joins, so no count is left out.
 
 Edge cases: a NULL text counts as empty; an empty text has one token, its end.
 Repeated rows count each and are scored each. Without training documents every
@@ -26,57 +26,87 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.byte_model import build_byte_model
-from salesflow.llm.text import blocks_of_words, ids_and_texts
+from salesflow.llm.byte_model import DEPTH, byte_keys, byte_scores
+from salesflow.llm.text import blocks_of_words
 from salesflow.session import checkpointed
 
 COMMON_WORDS = 1 << 20
-COMMON_CONTEXTS = 1 << 13
+COMMON_BYTES = 1 << 21
 END_OF_TEXT = -1205034819632174695  # XXH64 of no bytes: no word can have it
 WORDS, BYTES = 0, 1
-TEXTS_AT_ONCE = 4_000_000
+TEXTS_AT_ONCE = 1_000_000
+COUNTS_AT_ONCE = 1 << 21
+GAP = bytes(DEPTH)
 
 
-def _byte_blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts as bytes, each after three zero bytes, with their starts; ended by three more."""
-    parts, starts, at = [b"\0\0\0"], [], 3
+def _byte_blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts as byte keys, with the first and last key of each; a text ends with one zero byte."""
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = np.array([len(part) for part in parts])
+        firsts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
+        return byte_keys(np.frombuffer(GAP + GAP.join(parts) + GAP, dtype=np.uint8)), firsts, firsts + lengths
+
+    parts, held = [], 0
     for text in texts:
-        data = text.encode("utf-8", "surrogatepass")
-        parts += [data, b"\0\0\0"]
-        starts.append(at)
-        at += len(data) + 3
-        if at >= TEXTS_AT_ONCE:
-            yield np.frombuffer(b"".join(parts), dtype=np.uint8), np.array(starts)
-            parts, starts, at = [b"\0\0\0"], [], 3
-    if starts:
-        yield np.frombuffer(b"".join(parts), dtype=np.uint8), np.array(starts)
+        parts.append(text.encode("utf-8", "surrogatepass"))
+        held += len(parts[-1])
+        if held >= TEXTS_AT_ONCE:
+            yield block()
+            parts, held = [], 0
+    if parts:
+        yield block()
+
+
+def _scored_keys(texts: pd.Series) -> Iterator[np.ndarray]:
+    """Keys of all bytes and ends of the texts, without the zeros that only lead up to the next text."""
+    for keys, firsts, lasts in _byte_blocks(texts):
+        steps = np.zeros(len(keys) + 1, dtype=np.int8)
+        steps[firsts] += 1
+        steps[lasts + 1] -= 1
+        yield keys[np.cumsum(steps[:-1], dtype=np.int8) > 0]
+
+
+def _added_up(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    key, row = np.unique(np.concatenate([key for key, _ in tables]), return_inverse=True)
+    return key, np.bincount(row, np.concatenate([n for _, n in tables]), len(key)).astype(np.int64)
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     table = lambda kind, key, n: pd.DataFrame({"kind": np.int8(kind), "key": key, "n": n})
+    found, held = [], 0
     for batch in batches:
-        for block in blocks_of_words(batch["text"], fold_case=True):
+        learned = batch["text"][~batch["held_out"]]
+        for block in blocks_of_words(learned, fold_case=True):
             key, n = np.unique(block.hashes, return_counts=True)
             yield table(WORDS, key.view(np.int64), n)
             yield table(WORDS, np.array([END_OF_TEXT]), np.array([block.documents]))
-        for data, starts in _byte_blocks(batch["text"]):
-            quad = data.astype(np.uint32)
-            quad = quad[:-3] << 24 | quad[1:-2] << 16 | quad[2:-1] << 8 | quad[3:]
-            ends = np.append(starts[1:], len(data)) - 3
-            scored = np.ones(len(quad), dtype=bool)
-            scored[ends - 2] = scored[ends - 1] = False  # the zeros after an end only lead up to the next text
-            key, n = np.unique(quad[scored], return_counts=True)
-            yield table(BYTES, key.astype(np.int64), n)
-
-
-def corpus_counts(training: DataFrame) -> DataFrame:
-    """Counts over all training texts: ``kind``, ``key`` (word hash or byte quadruple) and ``n``."""
-    counted = ids_and_texts(training).select("text").mapInPandas(_counts, "kind byte, key long, n long")
+        for texts, weight in ((learned, 1), (batch["text"][batch["held_out"]], 0)):
+            for keys in _scored_keys(texts):
+                key, n = np.unique(keys, return_counts=True)
+                found.append((key, n * weight))
+                held += len(key)
+                if held > COUNTS_AT_ONCE:
+                    found = [_added_up(found)]
+                    held = len(found[0][0])
+                    if held > COUNTS_AT_ONCE // 2:
+                        yield table(BYTES, *found[0])
+                        found, held = [], 0
+    if found:
+        yield table(BYTES, *_added_up(found))
+
+
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """Counts over the texts that are not ``held_out``: ``kind``, ``key`` (word hash or byte key) and ``n``.
+
+    Byte keys that only held-out texts have are there too, with a count of 0.
+    """
+    counted = docs.select("text", "held_out").mapInPandas(_counts, "kind byte, key long, n long")
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the most frequent rows, at most ``most``, by key; equal counts are in or out together."""
+def _most_frequent(counts: DataFrame, most: int, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the most frequent rows, at most ``most``, by key; equal counts are in or out together."""
     at_least, held = None, 0
     for n, rows in counts.groupBy("n").agg(F.count(F.lit(1))).orderBy(F.col("n").desc()).toLocalIterator():
         held += rows
@@ -85,68 +115,79 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         at_least = n
     if at_least is None:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    found = counts.where(F.col("n") >= at_least).select("key", "n").toArrow()
-    key, n = found["key"].to_numpy(), found["n"].to_numpy()
+    found = counts.where(F.col("n") >= at_least).select("key", F.col(value).alias("value")).toArrow()
+    key, values = found["key"].to_numpy(), found["value"].to_numpy()
     order = np.argsort(key)
-    return key[order], n[order]
+    return key[order], values[order]
+
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and which of them are there."""
+    at = np.searchsorted(keys, wanted)
+    return at, np.append(keys, 0)[at] == np.where(at < len(keys), wanted, 1)
 
-def score_documents(docs: DataFrame, held_out: Column, common_contexts: int = COMMON_CONTEXTS) -> DataFrame:
+
+def score_documents(docs: DataFrame, held_out: Column, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """One row per document with its token counts, base score and model score.
 
     ``held_out`` is a condition on ``docs``; the rows for which it is not true are learned from.
-    ``common_contexts`` is the number of three-byte contexts sent to every task; it doesn't change the scores.
+    ``common_bytes`` is the number of byte scores sent to every task; it doesn't change the scores.
     """
     spark = docs.sparkSession
-    counts = checkpointed(corpus_counts(docs.where(~F.coalesce(held_out, F.lit(False)))))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+    )
+    counts = checkpointed(corpus_counts(texts))
     words = counts.where(F.col("kind") == WORDS)
     is_end = F.col("key") == END_OF_TEXT
     total, distinct, ends = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))
     ).first()
     common = _most_frequent(words, COMMON_WORDS)
-    model, contexts = build_byte_model(counts.where(F.col("kind") == BYTES), common_contexts)
-    shared = spark.sparkContext.broadcast((*common, tuple(model)))
+    byte_table = checkpointed(byte_scores(counts.where(F.col("kind") == BYTES)))
+    shared = spark.sparkContext.broadcast((*common, *_most_frequent(byte_table, common_bytes, "score")))
     smoothed = float(total + distinct + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, n, tables = shared.value
-        bytes_model = type(model)(*tables)
+        keys, n, byte_names, byte_logs = shared.value
+        byte_logs = np.append(byte_logs, 0)
         logs = np.log10((np.append(n, 0) + 1) / smoothed)
         for batch in batches:
             rows = []
             for block in blocks_of_words(batch["text"], fold_case=True):
                 hashes = block.hashes.view(np.int64)
-                at = np.searchsorted(keys, hashes)
-                known = np.append(keys, 0)[at] == hashes
-                known &= at < len(keys)
+                at, known = _find(keys, hashes)
                 sums = np.concatenate([[0.0], np.cumsum(np.where(known, logs[at], 0.0))])
                 found = np.concatenate([[0], np.cumsum(known)])
                 for a, b in zip(block.firsts[:-1], block.firsts[1:]):
                     rows.append((b - a + 1, found[b] - found[a], sums[b] - sums[a], hashes[a:b][~known[a:b]]))
             result = pd.DataFrame(rows, columns=["n_tokens", "n_common", "common_score", "rare"])
-            scored = [bytes_model.score(*block) for block in _byte_blocks(batch["text"])]
-            result["near_score"] = np.concatenate([known for known, _ in scored]) if scored else []
-            result["far"] = [quadruples for _, texts in scored for quadruples in texts]
+            near, far = [], []
+            for wanted, firsts, lasts in _byte_blocks(batch["text"]):
+                different, row = np.unique(wanted, return_inverse=True)
+                at, known = _find(byte_names, different)
+                sums = np.concatenate([[0.0], np.cumsum(np.where(known, byte_logs[at], 0.0)[row])])
+                near.append(sums[lasts + 1] - sums[firsts])
+                missing = np.flatnonzero(~known[row])
+                ends = np.searchsorted(missing, lasts, "right")
+                far += [wanted[missing[a:b]] for a, b in zip(np.searchsorted(missing, firsts), ends)]
+            result["near_score"] = np.concatenate(near) if near else []
+            result["far"] = far
             yield result.assign(doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, rare array<long>, "
         "near_score double, far array<long>"
     )
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(held_out, F.lit(False)).alias("held_out"),
-    )
     scored = checkpointed(texts.mapInPandas(score, schema)).withColumn("nth", F.monotonically_increasing_id())
     count = F.coalesce("n", F.lit(0))
     rare_words = scored.select("nth", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left").select(
         "nth", F.log10((count + 1) / smoothed).alias("rare_score"), (count > 0).cast("long").alias("n_rare"), F.lit(0.0).alias("far_score")
     )
-    far = scored.select("nth", F.explode("far").alias("key")).withColumn("context", F.shiftright("key", 8))
-    far_bytes = far.join(contexts.select("context", "scores"), "context").select(
-        "nth", F.lit(0.0), F.lit(0).cast("long"), F.get("scores", F.col("key").bitwiseAND(255).cast("int")).cast("double")
+    far_bytes = scored.select("nth", F.explode("far").alias("key")).join(byte_table.select("key", "score"), "key").select(
+        "nth", F.lit(0.0), F.lit(0).cast("long"), F.col("score").cast("double")
     )
     sums = [F.sum(c).alias(c) for c in ("rare_score", "n_rare", "far_score")]
     looked_up = rare_words.union(far_bytes).groupBy("nth").agg(*sums)
