@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.expressions import utc_month
 from salesflow.operators.unified import UNIFIED_SALES_SQL
+from salesflow.session import checkpointed
 
 DIMENSIONS = {"region": "all_regions", "brand": "all_brands", "month": "all_months"}
 
@@ -14,8 +18,9 @@ DIMENSIONS = {"region": "all_regions", "brand": "all_brands", "month": "all_mont
 def sales_subtotals(sales: DataFrame, stores: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue and distinct customers for each subset of region, brand and UTC month.
 
-    Sales are summed per customer, store, model and month before anything is joined or repeated for
-    the eight groupings, so a large customer has few rows by then. A total has NULL and a true ``all_`` flag where a
+    Sales are summed per customer, store, model and month before anything is joined, so a large customer
+    has few rows by then. Each of the eight groupings then has its own tasks: one that repeats every row for all of
+    them would hold eight times the customers in memory. A total has NULL and a true ``all_`` flag where a
     sale without a region, brand or month has NULL and false.
     """
     per_customer = sales.groupBy("store_id", "model_id", utc_month(sales, "sold_at").alias("month"), "customer_id").agg(
@@ -23,14 +28,19 @@ def sales_subtotals(sales: DataFrame, stores: DataFrame, catalog: DataFrame) ->
     )
     regions = stores.groupBy("store_id").agg(F.min("region").alias("region"))
     brands = catalog.groupBy("model_id").agg(F.min("brand").alias("brand"))
-    placed = per_customer.join(regions, "store_id", "left").join(brands, "model_id", "left")
-    flags = [F.grouping(d).cast("boolean").alias(flag) for d, flag in DIMENSIONS.items()]
-    totals = placed.cube(*DIMENSIONS).agg(
-        *flags,
-        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    return totals.select(*DIMENSIONS, *DIMENSIONS.values(), "revenue", "customers")
+    placed = checkpointed(per_customer.join(regions, "store_id", "left").join(brands, "model_id", "left"))
+
+    def totals(kept: tuple[str, ...]) -> DataFrame:
+        left_out = [F.lit(None).cast(placed.schema[d].dataType).alias(d) for d in DIMENSIONS if d not in kept]
+        keys = [*DIMENSIONS, *DIMENSIONS.values()]
+        flags = [F.lit(d not in kept).alias(flag) for d, flag in DIMENSIONS.items()]
+        grouped = placed.select(*kept, *left_out, *flags, "customer_id", "revenue")
+        once = grouped.groupBy(*keys, "customer_id").agg(F.sum("revenue").alias("revenue"))
+        return once.groupBy(*keys).agg(
+            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"), F.count("customer_id").alias("customers")
+        )
+
+    return reduce(DataFrame.union, [totals(kept) for size in range(4) for kept in combinations(DIMENSIONS, size)])
 
 
 # Reference SQL: the eight groupings of the silver sales table.

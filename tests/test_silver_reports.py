@@ -4,6 +4,7 @@ import bisect
 import re
 import unicodedata
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ def test_subtotals(spark, data_root, duck, duck_odd, folder):
     assert_matches_sql(silver.sales_subtotals(spark, f"{data_root}/{folder}"), con, subtotals.SALES_SUBTOTALS_SQL)
 
 
+def test_subtotals_do_not_repeat_rows_per_grouping(spark):
+    sales = spark.createDataFrame(
+        [(1, 1, datetime(2024, 1, 5), 7, 10.0), (1, 2, datetime(2024, 2, 5), 7, 5.0), (2, 1, None, 8, 1.0), (None, 1, datetime(2024, 1, 9), None, 2.0)],
+        "store_id long, model_id long, sold_at timestamp, customer_id long, price double",
+    )
+    stores = spark.createDataFrame([(1, "North"), (2, "South")], "store_id long, region string")
+    catalog = spark.createDataFrame([(1, "Aurelo"), (2, "Norvik")], "model_id long, brand string")
+    found = subtotals.sales_subtotals(sales, stores, catalog)
+    assert "Expand" not in found._jdf.queryExecution().toString()
+    rows = {tuple(r)[:6]: (r.revenue, r.customers) for r in found.collect()}
+    assert rows[None, None, None, True, True, True] == (18.0, 2)
+    assert rows["North", None, None, False, True, True] == (15.0, 1)
+    assert rows[None, None, None, False, True, True] == (2.0, 0)
+    assert subtotals.sales_subtotals(sales.limit(0), stores, catalog).count() == 0
+
+
 def test_range_profiles_are_close_to_exact(spark, sf001):
     sales = read_table(spark, sf001, "phone_sales").select("load_id", "customer_id", "price").toPandas()
     rows = silver.load_range_profile(spark, sf001).collect()
