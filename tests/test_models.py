@@ -87,6 +87,13 @@ def test_cross_validate_shape(labelled):
     assert all(r.mean_auc is None or 0.0 <= r.mean_auc <= 1.0 for r in rows)
 
 
+def test_forest_remembers_nodes_and_keeps_its_trees(labelled):
+    forest = models.random_forest(num_trees=5, max_depth=6)
+    assert forest.getCacheNodeIds()
+    trees = [models.fit(labelled, f).stages[-1].toDebugString.split("\n", 1)[1] for f in (forest, forest.copy().setCacheNodeIds(False))]
+    assert trees[0] == trees[1]
+
+
 def test_record_run_metrics_appends_and_saves(spark, labelled, scratch):
     table = f"{scratch}/runs"
     scored = spark.createDataFrame([(0.9, 1), (0.6, 1), (0.6, 0), (0.3, 1), (0.1, 0)], "score double, actual int")
