@@ -87,6 +87,20 @@ def test_cross_validate_shape(labelled):
     assert all(r.mean_auc is None or 0.0 <= r.mean_auc <= 1.0 for r in rows)
 
 
+def test_cross_validate_prepares_each_fold_once(labelled, monkeypatch):
+    seen, expected = [], []
+    check = models.require_two_classes
+    with monkeypatch.context() as m:
+        m.setattr(models, "require_two_classes", lambda rows, *label: (seen.append(rows), check(rows, *label)))
+        row = models.cross_validate(labelled, folds=2, trees=(3,), depths=(2, 3)).where("max_depth = 3").first()
+    assert len(seen) == 2
+    fold = F.floor(models.hash_unit_interval(42, "customer_id") * 2)
+    for k in range(2):
+        model = models.fit(labelled.where(fold != k), models.random_forest(3, 3))
+        expected.append(models.holdout_auc(model, labelled.where(fold == k)))
+    assert row.mean_auc == pytest.approx(sum(expected) / 2, abs=1e-12)
+
+
 def test_forest_remembers_nodes_and_keeps_its_trees(labelled):
     forest = models.random_forest(num_trees=5, max_depth=6)
     assert forest.getCacheNodeIds()
