@@ -113,7 +113,7 @@ def coalesce_partitions(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
 def repartition_by_key(
     spark: SparkSession, data_dir: str, n: int = 16, cols: tuple[str, ...] = ("customer_id",)
 ) -> DataFrame:
-    """The sales rows hash-partitioned into ``n`` partitions by key."""
+    """The sales rows in ``n`` partitions of even size, those of equal keys together."""
     return tables.repartition_by_key(read_table(spark, data_dir, "phone_sales"), n, list(cols))
 
 

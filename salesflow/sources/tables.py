@@ -7,6 +7,7 @@ whose result is read back lazily, so a caller gets exactly what was stored.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 from salesflow import schemas
 
+GROUPS_PER_PARTITION = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named table inside a data folder."""
@@ -203,13 +206,26 @@ def coalesce_partitions(df: DataFrame, n: int = 2) -> DataFrame:
 
 
 def repartition_by_key(df: DataFrame, n: int, cols: list[str]) -> DataFrame:
-    """Hash-partition rows into ``n`` partitions so equal keys share one.
+    """Deal rows into ``n`` partitions of even size so that equal keys share one.
 
+    A hash of the key puts it into one of many small groups. The groups are counted, and
+    each, the largest first, goes to the partition with the fewest rows so far: a key
+    with a large share of the rows then has few others beside it.
     Adds ``partition_id``, the partition holding the row.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return df.repartition(n, *cols).withColumn("partition_id", F.spark_partition_id())
+    group, target = "_key_group", "_key_partition"
+    grouped = df.withColumn(group, F.pmod(F.xxhash64(*cols), F.lit(GROUPS_PER_PARTITION * n)))
+    filled = [(0, p) for p in range(n)]  # a heap of row counts and partitions
+    places = []
+    for row in grouped.groupBy(group).count().orderBy(F.desc("count"), group).collect():  # one row per group
+        rows, p = filled[0]
+        heapq.heapreplace(filled, (rows + row["count"], p))
+        places.append((row[group], p))
+    lookup = df.sparkSession.createDataFrame(places, f"{group} long, {target} int")
+    placed = grouped.join(F.broadcast(lookup), group, "left").repartitionById(n, target)
+    return placed.select(*df.columns, F.spark_partition_id().alias("partition_id"))
 
 
 def compact_table(df: DataFrame, target: str, rows_per_file: int) -> DataFrame:

@@ -114,6 +114,17 @@ def test_coalesce_and_repartition(spark, sf001, duck):
     assert_matches_sql(rep.drop("partition_id"), duck, RAW)
 
 
+def test_repartition_keeps_other_keys_away_from_a_large_one(spark):
+    keys = F.when(F.col("id") < 1000, 7).when(F.col("id") < 1050, None).otherwise(F.col("id") % 900 + 100)
+    df = spark.range(10_000).select(keys.alias("k"), F.col("id").cast("string").alias("v"))
+    out = tables.repartition_by_key(df, 16, ["k"])
+    assert out.rdd.getNumPartitions() == 16
+    assert sorted(map(str, out.select("k", "v").collect())) == sorted(map(str, df.collect()))
+    assert out.groupBy("k").agg(F.countDistinct("partition_id").alias("parts")).where("parts > 1").count() == 0
+    sizes = sorted(r["count"] for r in out.groupBy("partition_id").count().collect())
+    assert sizes[-1] <= 1050 and sizes[-2] <= 700  # 1,000 rows of one key, 600 in each other partition
+
+
 def test_compact_many_small_files(spark, sf001, duck, scratch):
     src = f"{scratch}/small"
     read_table(spark, sf001, "phone_sales").repartition(40).write.parquet(src)
