@@ -45,6 +45,15 @@ def _log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/merges")
 
 
+def _in_ranges(stored: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows of the listed ranges.
+
+    The list has one row per range and goes to all tasks. A shuffle would gather each range,
+    and often several of them, in a single task.
+    """
+    return stored.join(F.broadcast(ranges), keys, "left_semi")
+
+
 def _current(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows with their range, each range from the last merge that wrote it."""
     log = _log(spark, path)
@@ -52,7 +61,7 @@ def _current(spark: SparkSession, path: str) -> DataFrame:
     owners = log.where(F.col("version") >= start).groupBy(BUCKET).agg(F.max_by("merge", "version").alias("merge"))
     places = [T.StructField("merge", T.StringType()), T.StructField(BUCKET, T.LongType())]
     stored = T.StructType([*schemas.SALES.fields, *places])
-    return spark.read.schema(stored).parquet(f"{path}/rows").join(owners, ["merge", BUCKET], "left_semi")
+    return _in_ranges(spark.read.schema(stored).parquet(f"{path}/rows"), owners, ["merge", BUCKET])
 
 
 def read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +109,7 @@ def upsert_load(
     incoming = _with_bucket(rows.select(schemas.SALES_COLUMNS), bucket_width)
     starts_table = replace or not table_exists(spark, f"{path}/merges")
     if not starts_table:
-        stored = _current(spark, path).join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+        stored = _in_ranges(_current(spark, path), incoming.select(BUCKET).distinct(), [BUCKET])
         brought = incoming.where("sale_id IS NULL").select("load_id").distinct()
         kept = stored.where("sale_id IS NULL").join(brought, "load_id", "left_anti")
         incoming = incoming.unionByName(stored.where("sale_id IS NOT NULL").select(incoming.columns)).unionByName(

@@ -201,6 +201,17 @@ def test_upsert_merge_idempotent(spark, sf0001, scratch):
     assert_same_bag(once, spark_rows(latest_sale_versions(rows.where("load_id between 36 and 41"))))
 
 
+def test_stored_sales_are_not_shuffled_to_find_their_ranges(spark, sf0001, scratch):
+    path = f"{scratch}/silver"
+    upsert.upsert_load(spark, path, read_table(spark, sf0001, "phone_sales"), bucket_width=40)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were too large to send around
+    try:
+        plan = upsert.read_silver_sales(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_upsert_survives_a_stop_before_its_log_entry(spark, sf0001, scratch, monkeypatch):
     rows = read_table(spark, sf0001, "phone_sales")
     path, load = f"{scratch}/silver_sales", rows.where("load_id = 41")
