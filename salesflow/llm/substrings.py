@@ -250,8 +250,8 @@ def _first_of_each(number: int, frame: pd.DataFrame, block: WordBlock, starts: n
     return pd.DataFrame(
         {
             "window": hashes[asks].view(np.int64), "check": checks[asks].astype(np.int32),
+            "block": number, "first": block.firsts[doc[asks]], "also": also,
             "doc_id": ids[doc[asks]], "version": versions[doc[asks]], "offset": offset[asks],
-            "block": number, "start": starts[asks], "also": also,
         }
     )
 
@@ -309,13 +309,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     answers.groupBy("block").agg(F.collect_list(F.struct("slice", "repeated")).alias("answers")).write.parquet(answer_folder)
     answers = spark.read.schema("block long, answers array<struct<slice: long, repeated: binary>>").parquet(answer_folder)
 
-    place = F.struct("doc_id", "version", "offset")
     asked = blocks.select("block", "docs").join(answers, "block").mapInPandas(
         _windows_to_settle(*shape),
-        "window long, check int, doc_id long, version long, offset int, block long, start int, also array<int>",
+        "window long, check int, block long, first int, also array<int>, doc_id long, version long, offset int",
     )
-    earliest = F.min(place).over(Window.partitionBy("window", "check"))
-    repeats = F.when(place > earliest, F.concat(F.array("start"), F.coalesce("also", F.array().cast("array<int>"))))
+    # Windows are most of what is shuffled. Besides its hashes only the offset, given once and last, differs
+    # from the window before, so that a row packs into few bytes.
+    place = F.struct("doc_id", "version", "offset").alias("place")
+    asked = asked.select("window", "check", "block", "first", "also", place)
+    earliest = F.min("place").over(Window.partitionBy("window", "check"))
+    start = F.array(F.col("first") + F.col("place.offset"))
+    repeats = F.when(F.col("place") > earliest, F.concat(start, F.coalesce("also", F.array().cast("array<int>"))))
     found = asked.select("block", F.coalesce(repeats, "also").alias("gone")).where("gone IS NOT NULL")
     found = found.groupBy("block").agg(F.flatten(F.collect_list("gone")).alias("gone"))  # a block's own words at most
     kept = blocks.select("block", "docs").join(found, "block", "left").mapInPandas(
