sales_subtotals: stop shuffling customers for every subtotal

Symptom: the report shuffled 829 MB for 0.09 GB of input tables.
Evidence: each of the eight groupings shuffled nearly all customer rows again to count distinct customers, about 60 MB each time.
Fix: sales are summed per customer, region, brand and month, shuffled once by customer, and each customer is marked once per group there; the subtotals add up small sums.
Effect: at 1 GB of input CPU 1639 -> 1186 s, shuffle 8.32 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 4.24 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7875 -> 5032 s, shuffle 52.35 -> 25.47 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 26.08 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 1350 -> 1114 s, shuffle 7.37 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 3.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.expressions import utc_month
@@ -13,31 +14,63 @@ from salesflow.operators.unified import UNIFIED_SALES_SQL
 from salesflow.session import checkpointed
 
 DIMENSIONS = {"region": "all_regions", "brand": "all_brands", "month": "all_months"}
+# Orders to sort by, each with the groupings it serves: those that keep its first n dimensions.
+SORTED_GROUPINGS = {
+    ("region", "brand", "month"): (0, 1, 2),
+    ("brand", "month", "region"): (1, 2),
+    ("month", "region", "brand"): (1, 2),
+}
+
+
+def _customers(kept: tuple[str, ...]) -> str:
+    """Column with the customers counted for the grouping that keeps these dimensions."""
+    return "_".join(["customers", *(d for d in DIMENSIONS if d in kept)])
+
+
+def _group_sums(per_customer: DataFrame) -> DataFrame:
+    """Per region, brand and month, figures that add up to those of every grouping.
+
+    For each grouping, only the first of a customer's rows in a group counts the customer, so sums count nobody
+    twice. ``per_customer`` is read again for each order, which keeps every task to one sort.
+    """
+    in_all = F.count("customer_id").alias(_customers(tuple(DIMENSIONS)))
+    sums = [per_customer.groupBy(*DIMENSIONS).agg(F.sum("revenue").alias("revenue"), in_all)]
+    for order, sizes in SORTED_GROUPINGS.items():
+        marked = per_customer.where("customer_id IS NOT NULL").select("customer_id", *order)
+        for n in sizes:
+            in_group = Window.partitionBy("customer_id", *order[:n]).orderBy(*order[n:])
+            marked = marked.withColumn(_customers(order[:n]), F.row_number().over(in_group) == 1)
+        columns = [_customers(order[:n]) for n in sizes]
+        sums.append(marked.groupBy(*DIMENSIONS).agg(*[F.count_if(c).alias(c) for c in columns]))
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), sums)
 
 
 def sales_subtotals(sales: DataFrame, stores: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue and distinct customers for each subset of region, brand and UTC month.
 
-    Sales are summed per customer, store, model and month before anything is joined, so a large customer
-    has few rows by then. Each of the eight groupings then has its own tasks: one that repeats every row for all of
-    them would hold eight times the customers in memory. A total has NULL and a true ``all_`` flag where a
-    sale without a region, brand or month has NULL and false.
+    Sales are summed per customer, region, brand and month, so a large customer has no more rows than the report has
+    groups. These rows are then held by customer: all groupings find a customer's rows in one place, and only
+    small sums are moved for them. A total has NULL and a true ``all_`` flag where a sale without
+    a region, brand or month has NULL and false.
     """
-    per_customer = sales.groupBy("store_id", "model_id", utc_month(sales, "sold_at").alias("month"), "customer_id").agg(
-        F.sum(F.col("price").try_cast("decimal(18,2)")).alias("revenue")
-    )
     regions = stores.groupBy("store_id").agg(F.min("region").alias("region"))
     brands = catalog.groupBy("model_id").agg(F.min("brand").alias("brand"))
-    placed = checkpointed(per_customer.join(regions, "store_id", "left").join(brands, "model_id", "left"))
+    placed = sales.join(regions, "store_id", "left").join(brands, "model_id", "left")
+    per_customer = placed.groupBy("region", "brand", utc_month(sales, "sold_at").alias("month"), "customer_id").agg(
+        F.sum(F.col("price").try_cast("decimal(18,2)")).alias("revenue")
+    )
+    held = per_customer.repartition("customer_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums = checkpointed(_group_sums(held))
+    finally:
+        held.unpersist()
 
     def totals(kept: tuple[str, ...]) -> DataFrame:
-        left_out = [F.lit(None).cast(placed.schema[d].dataType).alias(d) for d in DIMENSIONS if d not in kept]
-        keys = [*DIMENSIONS, *DIMENSIONS.values()]
+        keys = [(F.col(d) if d in kept else F.lit(None).cast(sums.schema[d].dataType)).alias(d) for d in DIMENSIONS]
         flags = [F.lit(d not in kept).alias(flag) for d, flag in DIMENSIONS.items()]
-        grouped = placed.select(*kept, *left_out, *flags, "customer_id", "revenue")
-        once = grouped.groupBy(*keys, "customer_id").agg(F.sum("revenue").alias("revenue"))
-        return once.groupBy(*keys).agg(
-            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"), F.count("customer_id").alias("customers")
+        return sums.groupBy(*keys, *flags).agg(
+            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(F.sum(_customers(kept)), F.lit(0)).alias("customers"),
         )
 
     return reduce(DataFrame.union, [totals(kept) for size in range(4) for kept in combinations(DIMENSIONS, size)])

@@ -1,6 +1,8 @@
 """Subtotals against SQL, summaries against exact figures, and name matching against all pairs."""
 
 import bisect
+import itertools
+import random
 import re
 import unicodedata
 from collections import defaultdict
@@ -38,6 +40,32 @@ def test_subtotals_do_not_repeat_rows_per_grouping(spark):
     assert subtotals.sales_subtotals(sales.limit(0), stores, catalog).count() == 0
 
 
+def test_subtotals_count_each_customer_once_per_group(spark):
+    """Made-up sales, some without a customer, store, model or time, against sets of customers."""
+    rng = random.Random(3)
+    rows = [
+        (rng.choice([1, 2, 3, 9, None]), rng.choice([1, 2, 3, 9, None]), rng.choice([None, datetime(2024, 1, 5), datetime(2024, 2, 5)]),
+         rng.choice([None, *range(12), 2**40]), rng.choice([None, float("nan"), 1.25, -3.0]))
+        for _ in range(300)
+    ]
+    regions, brands = {1: "North", 2: "South", 3: None}, {1: "Aurelo", 2: "Norvik", 3: "Aurelo"}
+    found = subtotals.sales_subtotals(
+        spark.createDataFrame(rows * 2, "store_id long, model_id long, sold_at timestamp, customer_id long, price double"),
+        spark.createDataFrame(list(regions.items()), "store_id long, region string"),
+        spark.createDataFrame(list(brands.items()), "model_id long, brand string"),
+    )
+    expected = defaultdict(lambda: [0.0, set()])
+    for store, model, sold_at, customer, price in rows:
+        place = (regions.get(store), brands.get(model), sold_at and f"{sold_at:%Y-%m}")
+        for summed in itertools.product([False, True], repeat=3):
+            group = expected[(*(None if s else p for p, s in zip(place, summed)), *summed)]
+            group[0] += 2 * price if price and price == price else 0
+            group[1] |= {customer} - {None}
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in found.collect()} == {k: (v, len(c)) for k, (v, c) in expected.items()}
+    # The groupings are made from sums, without moving the customers again.
+    assert "customer_id" not in found._jdf.queryExecution().toString()
+
+
 def test_range_profiles_are_close_to_exact(spark, sf001):
     sales = read_table(spark, sf001, "phone_sales").select("load_id", "customer_id", "price").toPandas()
     rows = silver.load_range_profile(spark, sf001).collect()
