stream_prediction_labels: sort the events of customers once

Symptom: labelling shuffled four times its input, and the same stages ran again and again.
Evidence: three stages each shuffled and sorted all 3.6 million sales and predictions by customer, 242 MB in all; the waiting predictions were grouped three times.
Fix: after the one sort, only predictions and late sales are stored, and the later steps read those; grouped predictions are kept for the batch, and events carry fewer columns.
Effect: at 1 GB of input CPU 849 -> 792 s, shuffle 4.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 4027 -> 2856 s, shuffle 28.58 -> 16.15 GB, spill 1.43 -> 0.36 GB, read 36.29 -> 27.79 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 856 -> 708 s, shuffle 4.41 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -52,7 +52,7 @@ def running_values(
 
     ``order`` names the time (an integer) and further columns that order events of one
     time. Each event sees those before it and those equal to it in ``order``.
-    ``sums`` are added up. Columns in ``latest`` are structs that begin with their time; the
+    ``sums`` are added up. Columns in ``latest`` are times, or structs that begin with their time; the
     latest one so far is kept.
     """
     at = order[0]
@@ -179,23 +179,27 @@ def label_by_purchases(
     # The line runs backwards in time, so the latest value so far is the next sale.
     back, prompt = (-F.col("at")).alias("back"), F.col("ingested") - F.col("at") <= wait - period
     sold = purchases.where(F.col("ingested") - F.col("at") < wait).select(
-        "customer_id", back, "ingested", F.when(prompt, F.struct(back)).alias("next"), F.when(prompt, 1).otherwise(2).alias("kind")
+        "customer_id", back, F.when(~prompt, F.col("ingested")).alias("ingested"), F.when(prompt, back).alias("next"),
+        F.when(prompt, 1).otherwise(2).alias("kind"),
     )
-    asked = predictions.select("customer_id", back, F.struct(*predictions.columns).alias("asked"), F.lit(0).alias("kind"))
+    details = F.struct(*[c for c in predictions.columns if c not in ("customer_id", "at")])
+    asked = predictions.select("customer_id", back, details.alias("asked"), F.lit(0).alias("kind"))
     events = checkpointed(sold.unionByName(asked, allowMissingColumns=True))
     # At one time predictions come first, so they don't see that time's sales.
     seen = running_values(events, "customer_id", ["back", "kind"], latest=("next",), rows_per_slice=rows_per_slice)
-    next_at = F.coalesce(-F.col("next.back"), F.lit(2**63 - 1))
-    late = seen.where("kind = 2").select("customer_id", next_at.alias("next_at"), (-F.col("back")).alias("late_at"), "ingested")
-    waiting = seen.where("kind = 0").select("customer_id", next_at.alias("next_at"), "asked")
-    at = F.col("asked.at")
+    next_at = F.coalesce(-F.col("next"), F.lit(2**63 - 1)).alias("next_at")
+    # Prompt sales have done their part. The rest is read three times, so it is stored instead of sorting all events again.
+    rest = checkpointed(seen.where("kind <> 1").select("customer_id", next_at, "back", "ingested", "asked"))
+    late = rest.where("asked IS NULL").select("customer_id", "next_at", (-F.col("back")).alias("late_at"), "ingested")
+    waiting = rest.where("asked IS NOT NULL").select("customer_id", "next_at", (-F.col("back")).alias("at"), "asked.*")
+    at = F.col("at")
     in_time = (F.col("late_at") > at) & (F.col("late_at") - period <= at) & (F.col("ingested") - wait <= at)
     came_late = (
         waiting.join(late, ["customer_id", "next_at"]).where(in_time)
-        .groupBy("asked.prediction_id").agg(F.min("late_at").alias("late_at"))
+        .groupBy("prediction_id").agg(F.min("late_at").alias("late_at"))
     )
     next_in_period = F.when(F.col("next_at") - period <= at, F.col("next_at"))
-    found = waiting.select("asked.*", next_in_period.alias("next_at")).join(came_late, "prediction_id", "left")
+    found = waiting.withColumn("next_at", next_in_period).join(came_late, "prediction_id", "left")
     return found.select(*predictions.columns, F.least("next_at", "late_at").alias("first_purchase"))
 
 

@@ -228,10 +228,10 @@ def stream_prediction_labels(
         session = batch.sparkSession
         held = _remembered_before(session, memory, batch_id, _WAITING).drop("as_of")
         rows = batch.withColumn("labelled", F.lit(False)).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
+        asked = rows.where("logged IS NOT NULL").groupBy("logged.prediction_id").agg(
+            F.max(F.struct("customer_id", "at", "logged")).alias("row"), F.max("labelled").alias("labelled")
+        ).select("row.*", "labelled").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            asked = rows.where("logged IS NOT NULL").groupBy("logged.prediction_id").agg(
-                F.max(F.struct("customer_id", "at", "logged")).alias("row"), F.max("labelled").alias("labelled")
-            ).select("row.*", "labelled")
             bought = rows.where("logged IS NULL AND at IS NOT NULL").groupBy("customer_id", "at").agg(F.min("ingested").alias("ingested"))
             sales_until = rows.agg(F.max("ingested")).first()[0]
             due = F.coalesce(F.col("at") + wait < F.lit(sales_until).cast("long"), F.lit(False))
@@ -252,6 +252,7 @@ def stream_prediction_labels(
             clock = session.createDataFrame([(sales_until,)], "ingested long")
             _remember(kept.unionByName(bought, True).unionByName(clock, True), memory, batch_id)
         finally:
+            asked.unpersist()
             rows.unpersist()
 
     query = (

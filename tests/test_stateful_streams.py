@@ -114,3 +114,16 @@ def test_labels_with_many_late_sales(spark, rows_per_slice):
     )
     rows = found.collect()
     assert len(rows) == len(asked) and {r.prediction_id: r.first_purchase for r in rows} == expected
+
+
+def test_labels_sort_the_events_once(spark):
+    """Repeated purchases, a prediction without a customer and one without purchases; the labels start from stored events."""
+    asked = spark.createDataFrame([(1, 7, 0), (2, None, 0), (3, 8, 0), (4, 7, 5 * DAY)], "prediction_id long, customer_id long, at long")
+    sold = [(7, 5 * DAY, 5 * DAY), (7, 9 * DAY, 9 * DAY), (7, 3 * DAY, 50 * DAY), (7, 3 * DAY, 61 * DAY), (8, 31 * DAY, 31 * DAY)]
+    bought = spark.createDataFrame(sold * 2, "customer_id long, at long, ingested long")
+    found = label_by_purchases(asked, bought)
+    assert "Window" not in found._jdf.queryExecution().toString()
+    assert {r.prediction_id: r.first_purchase for r in found.collect()} == {1: 3 * DAY, 2: None, 3: None, 4: 9 * DAY}
+    assert found.count() == 4
+    assert label_by_purchases(asked.limit(0), bought).count() == 0
+    assert label_by_purchases(asked, bought.limit(0)).where("first_purchase IS NULL").count() == 4
